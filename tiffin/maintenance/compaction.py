@@ -1,6 +1,6 @@
 """Rewriting a landed table of many small files into few."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin import catalog
@@ -47,6 +47,16 @@ def compact(
     return written
 
 
+def folder_inventory(landed: DataFrame, *figures: Column) -> DataFrame:
+    """Each hour folder's ``row_count``, further ``figures``, ``last_event`` and ``file_count``."""
+    return landed.withColumn("file", F.input_file_name()).groupBy(*CALENDAR).agg(
+        F.count("*").alias("row_count"),
+        *figures,
+        F.max("timestamp").alias("last_event"),
+        F.count_distinct("file").alias("file_count"),
+    )
+
+
 def _folder_sizes(rows: DataFrame, file_bytes: int) -> DataFrame:
     """Rows, bytes and files of each new folder. An old file's bytes are shared out by rows."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))

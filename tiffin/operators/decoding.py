@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from tiffin import catalog
 from tiffin.functions.times import calendar_columns
 
+_FLAW = "_flawed_payload"
 _JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": _FLAW,
     # ISO-8601. Without a pattern Spark would take the quoted number "2024" for a year.
     "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
     "timeZone": "UTC",
@@ -46,10 +48,16 @@ def checked(field: T.StructField, parsed: Column) -> Column:
 
 def with_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the payload's fields as columns."""
+    parsed = parse_payload(T.StructType([*schema, T.StructField(_FLAW, catalog.TEXT)]))
+    # Spark reports a payload that breaks off inside a nested value like one with a wrongly typed
+    # field, and keeps what came before. The few flawed payloads are read again to tell them apart.
+    is_whole = F.col("_parsed")[_FLAW].isNull() | payload_entries().isNotNull()
     # Filters are not pushed through a generator, so a later filter on a field does not parse the
     # payload a second time.
-    parsed = messages.select("*", F.inline(F.array(parse_payload(schema))))
-    return parsed.withColumns({field.name: checked(field, F.col(field.name)) for field in schema})
+    fields = F.inline(F.array(F.when(is_whole, F.col("_parsed"))))
+    events = messages.withColumn("_parsed", parsed).select(*messages.columns, fields).drop(_FLAW)
+    times = [field for field in schema if field.dataType == catalog.TIME]
+    return events.withColumns({field.name: checked(field, F.col(field.name)) for field in times})
 
 
 def decode(

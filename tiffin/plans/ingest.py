@@ -1,5 +1,6 @@
 """Streaming the message log into landed tables. Each job returns what it reads back from them."""
 
+import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -13,11 +14,12 @@ from tiffin.functions.times import CALENDAR
 from tiffin.operators.decoding import flatten_points
 from tiffin.operators.rows import stack
 from tiffin.reports import DeliveryReport, OrderReport, Report, ReviewReport, as_section
+from tiffin.settings import setup_from
 from tiffin.sources.messages import Start
 from tiffin.sources.tables import read_landed
 from tiffin.streaming.ingest import start_ingest, start_preview
 from tiffin.streaming.replay import replay, replay_setup
-from tiffin.streaming.runtime import Queries, StreamSetup, supervise
+from tiffin.streaming.runtime import Queries, StreamSetup, running, supervise
 
 
 def _land(
@@ -39,7 +41,10 @@ def _together(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all 17 topics, and count the rows and the filled fields of each topic and hour."""
+    """Land all 17 topics, and count the rows and the filled fields of each topic and hour.
+
+    This is one pass of ``tiffin ingest``, which takes its source and folders from the environment.
+    """
 
     def fill(topic: str, table: DataFrame) -> DataFrame:
         fields = catalog.schema_of(topic).names
@@ -143,6 +148,30 @@ def ingest_from_latest(
     )
 
 
+def ingest_from_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest as a standing service, and say what each topic's table holds when it stops.
+
+    With ``KAFKA_ADDRESS`` set, the service is configured from the environment and runs without
+    end. Without it there is no broker to reach, and this is a rehearsal: the same service polls
+    the archived log and is stopped once it has caught up.
+    """
+    if "KAFKA_ADDRESS" in os.environ:
+        setup = setup_from(os.environ)
+        supervise(start_ingest(spark, setup))
+    else:
+        setup = replace(replay_setup(spark, data_dir), trigger="1 second")
+        with running(start_ingest(spark, setup)) as queries:
+            for query in queries:
+                query.processAllAvailable()
+    times = stack(
+        read_landed(spark, setup.output(topic), topic).select(F.lit(topic).alias("topic"), "timestamp")
+        for topic in catalog.TOPICS
+    )
+    return times.groupBy("topic").agg(
+        F.count("*").alias("row_count"), F.max("timestamp").alias("last_event")
+    )
+
+
 def stream_preview(spark: SparkSession, data_dir: str, topic: str = catalog.PLACED) -> DataFrame:
     """Land a topic while printing the first rows of each micro-batch."""
 

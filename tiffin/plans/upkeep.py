@@ -12,7 +12,7 @@ from tiffin.maintenance.price_history import PriceHistory
 from tiffin.maintenance.replay import backfill_orders, daily_batches
 from tiffin.operators.decoding import decode, with_calendar
 from tiffin.sinks.events import append_batch
-from tiffin.sources.tables import read_events, read_landed, read_log, within
+from tiffin.sources.tables import read_events, read_log, read_period
 from tiffin.storage import new_work_folder
 
 
@@ -23,9 +23,9 @@ def scan_time_range(
     end: datetime = datetime(2024, 12, 2, 6, 15, tzinfo=UTC),
 ) -> DataFrame:
     """Store all orders by the hour, and load one time range without opening the other folders."""
-    path = new_work_folder(spark, catalog.PLACED)
-    append_batch(with_calendar(read_events(spark, data_dir, catalog.PLACED)), path, CALENDAR)
-    return within(read_landed(spark, path, catalog.PLACED), start, end).select(
+    topic, root = catalog.PLACED, new_work_folder(spark, "by_hour")
+    append_batch(with_calendar(read_events(spark, data_dir, topic)), f"{root}/{topic}", CALENDAR)
+    return read_period(spark, root, topic, start, end).select(
         "timestamp", "orderId", "restaurantId", "totalAmount", *CALENDAR
     )
 

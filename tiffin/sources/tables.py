@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,7 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_events(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """A topic's Parquet table under ``root``, with exactly the declared fields."""
-    schema = catalog.schema_of(topic)
-    return spark.read.schema(schema).parquet(table_path(spark, root, topic)).drop(*CALENDAR)
+    return _read_with_folders(spark, root, topic).drop(*CALENDAR)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -43,22 +42,45 @@ def read_landed(
     return file_format_named(file_format).read(spark, path, schema)
 
 
-def within(landed: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows of a landed table from ``start`` up to but excluding ``end``.
+def read_period(
+    spark: SparkSession,
+    root: str,
+    topic: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """A topic's events from ``start`` up to but excluding ``end``, with their folders' columns.
 
-    A filter on the time alone would open every folder, so the calendar columns are filtered too.
+    A filter on the time alone would open every folder, so calendar folders are filtered too,
+    whether or not they have a year level.
     """
-    if start.tzinfo is None or end.tzinfo is None:
+    if any(moment is not None and moment.tzinfo is None for moment in (start, end)):
         raise ValueError("start and end need a time zone")
-    first, last = (
-        _folder_number(*moment.astimezone(UTC).timetuple()[:4])
-        for moment in (start, end - timedelta.resolution)
-    )
-    folder = _folder_number(*(F.col(name).cast("long") for name in CALENDAR))
-    time = F.col("timestamp")
-    return landed.where(folder.between(first, last) & (time >= start) & (time < end))
-
-
-def _folder_number(year, month, day, hour):
-    """An hour as the number YYYYMMDDHH, from integers or from columns."""
-    return ((year * 100 + month) * 100 + day) * 100 + hour
+    events = _read_with_folders(spark, root, topic)
+    levels = [name for name in CALENDAR if name in events.columns]
+    first, last = (start, end and end - timedelta.resolution)
+    after_first = before_last = F.lit(True)
+    if first is not None:
+        events = events.where(F.col("timestamp") >= first)
+        after_first = _folder_offset(levels, first) >= 0
+    if last is not None:
+        events = events.where(F.col("timestamp") <= last)
+        before_last = _folder_offset(levels, last) <= 0
+    if "year" in levels:
+        return events.where(after_first & before_last)
+    # Without a year level the folders form a cycle, and a period may wrap around its end.
+    new_years = first and last and last.astimezone(UTC).year - first.astimezone(UTC).year
+    within = {0: after_first & before_last, 1: after_first | before_last}
+    return events.where(within.get(new_years, F.lit(True)))
+
+
+def _read_with_folders(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    return spark.read.schema(catalog.schema_of(topic)).parquet(table_path(spark, root, topic))
+
+
+def _folder_offset(levels: list[str], moment: datetime) -> Column:
+    """Negative for folders before that of ``moment``, zero for its own, positive for later ones."""
+    offset = F.lit(0).cast("long")
+    for name in levels:
+        offset = offset * 100 + F.col(name).cast("int") - getattr(moment.astimezone(UTC), name)
+    return offset

@@ -99,15 +99,15 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
         yield started
 
 
-def supervise(queries: Iterable[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
-    """Run queries to their end, or ``until`` says so. If one fails, stop all and raise its error."""
+def supervise(queries: Iterable[StreamingQuery]) -> None:
+    """Run queries until all have ended. If one fails, stop the others and raise its error."""
     with running(queries) as started:
         while True:
             active = [query for query in started if query.isActive]
             for query in started:
                 if (error := query.exception()) is not None:
                     raise error
-            if not active or until():
+            if not active:
                 return
             active[0].awaitTermination(_POLL_SECONDS)
 
