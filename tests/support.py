@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -127,3 +128,18 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and give the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def undo_commit(log: Path) -> None:
+    """Remove the last entry of a commit log, as if the job had died just before writing it."""
+    last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+    for entry in log.iterdir():
+        if entry.name.lstrip(".").partition(".")[0] == str(last):
+            entry.unlink()
+
+
+def kernel_density(values: np.ndarray) -> np.ndarray:
+    """The Gaussian kernel density, by Scott's rule, at 200 points from minimum to maximum."""
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    z = (np.linspace(values.min(), values.max(), 200)[:, None] - values) / bandwidth
+    return np.exp(-z * z / 2).mean(axis=1) / (bandwidth * math.sqrt(math.tau))

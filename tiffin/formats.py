@@ -50,9 +50,11 @@ def _nested(schema: T.StructType) -> list[str]:
     return [each.name for each in schema if isinstance(each.dataType, T.StructType)]
 
 
+# RFC 4180, with none of the trimming and normalising that Spark does by default.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -24,14 +24,17 @@ def daily_batches(messages: DataFrame, topic: str) -> Iterator[DataFrame]:
         yield decode(messages.where(that_day), topic)
 
 
-def backfill_orders(messages: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def backfill_orders(messages: DataFrame, path: str) -> None:
     """Add to the order table at ``path`` the first message of each order that it lacks.
 
     What is missing is always judged against the table itself, so a rerun inserts no order twice.
-    ``partition_by`` names the table's calendar folders, if it has any.
+    New rows go into the same kind of calendar folders as the old ones, if there are any.
     """
     schema = catalog.schema_of(catalog.PLACED)
+    table = messages.sparkSession.read.schema(schema).parquet(path)
     logged = decode(messages, catalog.PLACED, keep=_ARRIVAL_ORDER).dropna(subset="orderId")
-    landed = messages.sparkSession.read.schema(schema).parquet(path).select("orderId").distinct()
-    missing = smallest_row(logged, ["orderId"], _ARRIVAL_ORDER).join(landed, "orderId", "left_anti")
-    append_batch(with_calendar(missing).select(*schema.names, *partition_by), path, partition_by)
+    missing = smallest_row(logged, ["orderId"], _ARRIVAL_ORDER).join(
+        table.select("orderId").distinct(), "orderId", "left_anti"
+    )
+    folders = [name for name in table.columns if name not in schema.names]
+    append_batch(with_calendar(missing).select(*table.columns), path, folders)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.measures import clamp, finite, pearson, sample_stddev
+from tiffin.functions.measures import finite, pearson, sample_stddev
 from tiffin.operators import quantiles
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import labels, numbered_copies, stack

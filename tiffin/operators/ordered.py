@@ -46,15 +46,15 @@ def running(
 ) -> Calculation:
     """An ``aggregate`` up to and including the row, whose partial results ``combine`` merges."""
 
+    def carry(part: Column, slices: WindowSpec) -> Column:
+        earlier = slices.rowsBetween(*_BEFORE)
+        return F.when(F.count(part).over(earlier) > 0, aggregate(part).over(earlier))
+
     def finish(carried: Column, rows: WindowSpec) -> Column:
         own = aggregate(value).over(rows.rowsBetween(*_SO_FAR))
         return F.coalesce(combine(carried, own), carried, own)
 
-    return Calculation(
-        lambda position: aggregate(value),
-        lambda part, slices: aggregate(part).over(slices.rowsBetween(*_BEFORE)),
-        finish,
-    )
+    return Calculation(lambda position: aggregate(value), carry, finish)
 
 
 def running_sum(value: ColumnOrName) -> Calculation:
