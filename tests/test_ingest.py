@@ -8,12 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import MIDNIGHT, assert_same_rows, at, data_files, events, message, undo_commit
+from tests.support import (
+    MIDNIGHT,
+    assert_same_rows,
+    at,
+    data_files,
+    events,
+    message,
+    rows_of,
+    undo_commit,
+)
 from tiffin import catalog
 from tiffin.sinks.events import append_batch
 from tiffin.sources.messages import Start
-from tiffin.sources.tables import read_events, read_landed
-from tiffin.streaming.ingest import start_ingest, start_preview
+from tiffin.sources.tables import LOG_TABLE, read_events, read_landed, read_log
+from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import running, supervise
 from tiffin.streaming.validation import read_accepted, read_quarantine, start_validation
 
@@ -157,6 +166,17 @@ def test_any_text_reads_back_unchanged(spark, archive, setup, file_format):
     assert all(file.name.endswith(file_format) for file in data_files(setup.output_root))
 
 
+def test_the_archive_can_be_read_in_batch_and_replayed(spark, archive, setup):
+    archive.deliver(PLACED, order("a"))
+    archive.deliver("heartbeat", None)
+    supervise(start_archive(spark, setup))
+    archived = read_log(spark, setup.output_root)
+    assert_same_rows(archived, rows_of(spark.read.parquet(str(archive.path))))
+
+    land(spark, replace(setup, source=replace(setup.source, path=setup.output(LOG_TABLE))))
+    assert landed_ids(spark, setup) == ["a"]
+
+
 def test_appending_behind_a_streams_back_is_refused(spark, archive, setup):
     archive.deliver(PLACED, order("a"))
     land(spark, setup)

@@ -30,16 +30,15 @@ def prices(spark, *rows):
     return events(spark, catalog.MENU_ITEMS, announced)
 
 
-def fail_at_second_write(monkeypatch, work):
-    upsert, done = KeyedTable.upsert, []
+def fail_after_first_write(monkeypatch, work):
+    upsert = KeyedTable.upsert
 
-    def upsert_once(table, rows):
-        if done:
-            raise OSError("the job was killed")
-        done.append(upsert(table, rows))
+    def upsert_and_die(table, rows):
+        upsert(table, rows)
+        raise OSError("the job was killed")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(KeyedTable, "upsert", upsert_once)
+        patched.setattr(KeyedTable, "upsert", upsert_and_die)
         work()
 
 
@@ -125,7 +124,7 @@ def test_late_announcements_split_and_join_price_versions(spark, tmp_path):
 
 def test_an_interrupted_price_merge_is_completed_by_a_rerun(spark, tmp_path, monkeypatch):
     history, news = PriceHistory(spark, str(tmp_path)), prices(spark, ("soup", 0, 5.0))
-    fail_at_second_write(monkeypatch, lambda: history.merge(news))
+    fail_after_first_write(monkeypatch, lambda: history.merge(news))
     history.merge(news)
     history.merge(prices(spark, ("soup", 9, 6.0)))
     assert history.read().count() == 2
@@ -137,7 +136,7 @@ def test_a_revenue_increment_rewrites_only_its_dates_and_counts_once(spark, tmp_
     files = data_files(tmp_path)
 
     increment = orders(spark, ("late", at(-9), 2.5), ("late", at(-9), 2.5), ("b", at(5), None))
-    fail_at_second_write(monkeypatch, lambda: revenue.apply(increment))
+    fail_after_first_write(monkeypatch, lambda: revenue.apply(increment))
     revenue.apply(increment)
     assert {file.parent.name for file in data_files(tmp_path) - files} == {"order_date=2024-12-31"}
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from tiffin.operators import ordered, quantiles
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -45,7 +45,7 @@ def test_scans_are_exact_when_groups_span_slices(spark, share_of_nulls):
         for position in dice.sample(range(10_000), 1000)
     ]
     result = ordered.scan(
-        frame(spark, "key string, position int, x int", rows),
+        frame(spark, "key string, position int, x int", rows).repartition(4),
         ["key"],
         ["position"],
         so_far=ordered.running_sum("x"),
@@ -67,6 +67,14 @@ def test_a_single_group_is_spread_over_tasks(spark):
     assert max(right_per_task) < 40_000
 
 
+def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "shuffle_partitions", lambda session: 2000)
+    scanned = ordered.scan(spark.range(150_000), [], ["id"], before=ordered.previous("id"))
+    wrong = scanned.where(~F.col("before").eqNullSafe(F.col("id") - 1))
+    assert wrong.collect() == [(0, None)]
+    assert len(final_plan(wrong)) < 20_000
+
+
 def test_an_as_of_join_takes_the_latest_change_at_or_before(spark):
     changes = frame(spark, "id string, time int, price int", [("a", 10, 1), ("a", 20, 2), ("b", 0, 3)])
     facts = [("a", 9, 0), ("a", 10, 1), ("a", 10, 2), ("a", 19, 3), ("a", 99, 4), ("c", 50, 5)]

@@ -18,10 +18,11 @@ from tiffin.session import build_session
 from tiffin.settings import setup_from
 from tiffin.sources.tables import read_period
 from tiffin.streaming import couriers, orders, restaurants, validation
-from tiffin.streaming.ingest import start_ingest, start_preview
+from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import supervise
 
 _LIVE_VIEWS = {
+    "archive": start_archive,
     "validation": validation.start_validation,
     "hourly_orders": orders.start_hourly_orders,
     "unique_orders": orders.start_unique_orders,

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from tiffin.functions import ColumnOrName
 
 
+def is_ascii(text: ColumnOrName) -> Column:
+    """Whether every character takes a single byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """Text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def id_list(text: ColumnOrName) -> Column:
     """The ids in ``["a","b"]`` or ``a, b`` as an array, repeats included."""
-    return F.array_remove(F.split(F.translate(text, '[]" ', ""), ","), "")
+    for decoration in '[]" ':
+        text = F.replace(text, F.lit(decoration))
+    return F.array_remove(F.split(text, ","), "")
 
 
 def payment_method(text: ColumnOrName) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.measures import money_total
 from tiffin.functions.times import utc_date
 from tiffin.operators.joins import lookup
-from tiffin.sinks.events import clustered
+from tiffin.sinks.events import append_batch, clustered
 from tiffin.sinks.keyed import KeyedTable, TableSpec
-from tiffin.storage import materialize
+from tiffin.storage import exists, materialize
 
 DAILY_REVENUE = TableSpec(
     "daily_revenue",
@@ -16,11 +16,9 @@ DAILY_REVENUE = TableSpec(
     ("order_date",),
     partition_by=("order_date",),
 )
-_COUNTED_ORDERS = TableSpec(
-    "counted_orders",
-    "order_date date, orderId string, timestamp timestamp, restaurantId string, totalAmount double",
-    ("order_date", "orderId", "timestamp", "restaurantId", "totalAmount"),
-    partition_by=("order_date",),
+# Rows that are equal in all of these are the same order event.
+_LEDGER_COLUMNS = (
+    "orderId string, timestamp timestamp, restaurantId string, totalAmount double, order_date date"
 )
 
 
@@ -32,8 +30,9 @@ class DailyRevenue:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._totals = KeyedTable(spark, root, DAILY_REVENUE)
-        self._ledger = KeyedTable(spark, root, _COUNTED_ORDERS)
+        self._ledger = f"{root}/counted_orders"
 
     def read(self) -> DataFrame:
         """One row per date and restaurant."""
@@ -41,26 +40,27 @@ class DailyRevenue:
 
     def apply(self, placed: DataFrame) -> None:
         """Take in order events. Applying the same ones again changes nothing."""
-        identity = _COUNTED_ORDERS.keys
-        arrived = materialize(
+        fresh = to_total = materialize(
             placed.dropna(subset=["orderId", "timestamp"])
-            .withColumn("order_date", utc_date("timestamp"))
-            .select(*identity)
+            .select("orderId", "timestamp", "restaurantId", "totalAmount")
             .distinct()
+            .withColumn("order_date", utc_date("timestamp"))
         )
-        fresh = materialize(lookup(arrived, self._counted_on_dates_of(arrived), identity, "left_anti"))
+        if exists(self._spark, self._ledger):
+            counted = self._spark.read.schema(_LEDGER_COLUMNS).parquet(self._ledger)
+            known = _on_dates_of(fresh, counted)
+            fresh = materialize(lookup(fresh, known, fresh.columns, "left_anti"))
+            to_total = _on_dates_of(fresh, counted).unionByName(fresh)
         if fresh.isEmpty():
             return
-        totals = (
-            self._counted_on_dates_of(fresh)
-            .unionByName(fresh)
-            .groupBy("order_date", "restaurantId")
-            .agg(F.count("*").alias("order_count"), money_total("totalAmount").alias("revenue"))
+        totals = to_total.groupBy("order_date", "restaurantId").agg(
+            F.count("*").alias("order_count"), money_total("totalAmount").alias("revenue")
         )
         # The ledger goes last, so a rerun after a failure between the two does the work again.
         self._totals.upsert(clustered(totals, ["order_date"]))
-        self._ledger.upsert(clustered(fresh, ["order_date"]))
+        append_batch(fresh, self._ledger, ["order_date"])
+
 
-    def _counted_on_dates_of(self, orders: DataFrame) -> DataFrame:
-        dates = [row.order_date for row in orders.select("order_date").distinct().collect()]
-        return self._ledger.read().where(F.col("order_date").isin(dates))
+def _on_dates_of(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    dates = [row.order_date for row in orders.select("order_date").distinct().collect()]
+    return ledger.where(F.col("order_date").isin(dates))

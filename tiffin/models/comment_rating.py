@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import clamp
-from tiffin.functions.text import ascii_lower
+from tiffin.storage import materialize
 
 _LOWEST, _HIGHEST = 1.0, 5.0
 # A word of any script, or a single symbol such as an emoji.
@@ -20,7 +20,7 @@ _PRIOR_REVIEWS = 100
 
 def with_terms(reviews: DataFrame) -> DataFrame:
     """Add ``terms``: the distinct words and pairs of neighbouring words of the whole comment."""
-    words = F.regexp_extract_all(ascii_lower(F.coalesce("comment", F.lit(""))), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(F.lower(F.coalesce("comment", F.lit(""))), F.lit(_WORD), 0)
     pairs = F.zip_with(
         "terms",
         F.slice("terms", 2, F.size("terms")),
@@ -42,10 +42,9 @@ class CommentRatingModel:
         cls, reviews: DataFrame, vocabulary_size: int = 2000, min_reviews: int = 5
     ) -> "CommentRatingModel":
         """Learn from reviews with a ``comment`` and a finite ``overallRating``."""
-        examples = with_terms(reviews).select(
-            "terms", F.col("overallRating").cast("double").alias("label")
-        )
-        mean = examples.agg(F.coalesce(F.avg("label"), F.lit((_LOWEST + _HIGHEST) / 2))).first()[0]
+        label = F.col("overallRating").cast("double").alias("label")
+        examples = materialize(with_terms(reviews).select("terms", label))
+        count, mean = examples.agg(F.count("*"), F.avg("label")).first()
         common = (
             examples.select(F.explode("terms").alias("term"))
             .groupBy("term")
@@ -55,9 +54,9 @@ class CommentRatingModel:
         )
         vocabulary = [row.term for row in common.take(vocabulary_size)]
         if not vocabulary:
-            return cls(None, mean)
+            return cls(None, mean if count else (_LOWEST + _HIGHEST) / 2)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        learner = LinearRegression(regParam=max(_PRIOR_REVIEWS / examples.count(), 1e-4))
+        learner = LinearRegression(regParam=max(_PRIOR_REVIEWS / count, 1e-4))
         return cls(PipelineModel([encoder, learner.fit(encoder.transform(examples))]), mean)
 
     def predict(self, reviews: DataFrame) -> DataFrame:

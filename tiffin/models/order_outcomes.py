@@ -20,6 +20,8 @@ _PAYMENT_METHODS = ("card", "cash", "wallet", "voucher")
 _PROFILE_NUMBERS = ("prepTime", "minPrepTime", "avgPrepTime", "pickupEfficiency", "capacity")
 # A longer distance comes from a wrong point, and is treated as unknown.
 _LONGEST_RIDE_KM = 50
+# The ridge penalty, as the number of orders that the belief in no effect is worth.
+_PRIOR_ORDERS = 100
 # What is predicted before there is a single order to learn from.
 _DEFAULT_MINUTES = 40.0
 
@@ -108,9 +110,7 @@ class CancellationModel:
         base_rate = (cancelled + 1) / (total + 2)
         if cancelled in (0, total):
             return cls(None, base_rate)
-        # A lasso penalty of about one standard error drops the features that fit only noise.
-        penalty = math.sqrt(base_rate * (1 - base_rate) / total)
-        learner = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-4)
+        learner = LogisticRegression(regParam=_PRIOR_ORDERS / total, maxIter=12, tol=1e-4)
         examples = orders.select("features", F.col("cancelled").cast("double").alias("label"))
         return cls(learner.fit(examples), base_rate)
 

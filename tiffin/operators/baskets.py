@@ -49,24 +49,16 @@ def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int)
 
 
 def _pairs(contents: DataFrame, block_size: int) -> DataFrame:
-    """Pair the items of each basket, block against block, so that every array stays short."""
+    """Pair what is left of each basket. A large one is paired block by block, in many tasks."""
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    own, other = F.col("own_block"), F.col("other_block")
-    meetings = (
-        numbered_copies(contents, "other_block", blocks)
-        .withColumn("own_block", F.pmod(F.xxhash64("item"), blocks))
-        .groupBy("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-        .agg(
-            F.collect_list(F.when(own <= other, F.col("item"))).alias("low_items"),
-            F.collect_list(F.when(own >= other, F.col("item"))).alias("high_items"),
-        )
-    )
-    return (
-        meetings.withColumn("one", F.explode("low_items"))
-        .withColumn("two", F.explode("high_items"))
-        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("two")))
-        .select(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
-    )
+    contents = materialize(contents.select("basket", "item", blocks.alias("blocks")))
+    in_own_block = contents.select("basket", F.pmod(F.xxhash64("item"), "blocks"), "item")
+    in_all_blocks = numbered_copies(contents, "block", F.col("blocks"))
+    firsts = in_own_block.toDF("basket", "block", "item_a")
+    seconds = in_all_blocks.select("basket", "block", F.col("item").alias("item_b"))
+    # A broadcast join would leave all blocks of a basket to the task that happens to hold them.
+    pairs = firsts.join(seconds.hint("merge"), ["basket", "block"])
+    return pairs.where(F.col("item_a") < F.col("item_b"))
 
 
 def _with_skipped_baskets(found: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:

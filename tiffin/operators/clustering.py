@@ -87,23 +87,23 @@ def _fit_summary(cells: pd.DataFrame, *, k: int) -> pd.DataFrame:
     """Weighted k-means on one group's summary, begun from heavy cells that lie far apart."""
     cells = cells.sort_values(["lat", "lon"])
     spots, weights = cells[["lat", "lon"]].to_numpy(), cells["weight"].to_numpy(dtype=float)
-    scale = np.array([1.0, cells["scale"].iloc[0]])
+    scale = cells["scale"].iloc[0]
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return (((spots[:, None] - centres[None]) * scale) ** 2).sum(axis=2)
+        north, east = spots[:, 0] - centres[:, :1], (spots[:, 1] - centres[:, 1:]) * scale
+        return north * north + east * east
 
     centres = spots[[weights.argmax()]]
     while len(centres) < min(k, len(spots)):
-        pull = weights * squared_distances(centres).min(axis=1)
+        pull = weights * squared_distances(centres).min(axis=0)
         centres = np.vstack([centres, spots[pull.argmax()]])
     owners = None
     for _ in range(_MAX_STEPS):
-        before, owners = owners, squared_distances(centres).argmin(axis=1)
+        before, owners = owners, squared_distances(centres).argmin(axis=0)
         if np.array_equal(before, owners):
             break
-        for owner in np.unique(owners):
-            shares = weights[owners == owner] / weights[owners == owner].sum()
-            centres[owner] = shares @ spots[owners == owner]
+        mass, *moments = (np.bincount(owners, each) for each in (weights, *(spots.T * weights)))
+        centres = np.column_stack(moments)[mass > 0] / mass[mass > 0, None]
     first_rows = cells.drop(columns="weight").head(len(centres))
     return first_rows.assign(lat=centres[:, 0], lon=centres[:, 1])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.geo import cartesian_km, distance_km
 from tiffin.operators.joins import lookup
 from tiffin.operators.ranking import top_k
+from tiffin.session import shuffle_partitions
 from tiffin.storage import materialize
 
 _AXES = ("x", "y", "z")
@@ -36,7 +37,12 @@ def nearest_sites(
         .select(F.col("id").alias("site"), F.col("point").alias("site_point"))
         .withColumns(cartesian_km("site_point"))
     )
-    seekers = seekers.select(F.col("id").alias("seeker"), "point").withColumns(cartesian_km("point"))
+    # Each seeker fans out into many candidates, so their partitions must not be merged by size.
+    seekers = (
+        seekers.select(F.col("id").alias("seeker"), "point")
+        .repartition(shuffle_partitions(seekers.sparkSession), "seeker")
+        .withColumns(cartesian_km("point"))
+    )
 
     edge = top_edge
     candidates = _cubes_in_reach(seekers, edge)

@@ -1,10 +1,10 @@
 """Running totals, lags and leads over groups of any size.
 
-A window function sends a whole group to one task. ``scan`` instead cuts the sorted table into
-slices of about equal size, wherever the groups begin and end, and runs the window inside each
-slice. A group that spans slices is completed with a value carried over from its other slices.
-Only the first and the last group of a slice can do so, which bounds the carried values at two
-rows per slice.
+A window function sends a whole group to one task. ``scan`` first finds the groups that are too
+large for that in a sample, and cuts them into consecutive slices. The window then runs inside each
+slice, and is completed with a value carried over from the group's other slices. There are about
+four slices per shuffle partition at most, which bounds what is broadcast. Without large groups,
+only the plain window runs.
 """
 
 import operator
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from tiffin.functions import ColumnOrName, as_column
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import stack
+from tiffin.session import shuffle_partitions
 from tiffin.storage import materialize
 
 _SLICE = "_slice"
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 16
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -118,50 +121,78 @@ def scan(
 
     ``order`` must tell a group's rows apart: rows that tie cannot be put into different slices.
     """
-    # The slice boundaries come from a sample, so they are fixed by a checkpoint before two
-    # branches of the plan, or a retried task, rely on them.
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
-    if sliced.rdd.getNumPartitions() > 1:
-        carries = _carries(sliced, keys, order, calculations)
-        sliced = lookup(sliced, F.broadcast(carries), [_SLICE, *keys])
+    if not keys:
+        whole = frame.withColumn("_all", F.lit(True))
+        return scan(whole, ["_all"], order, **calculations).drop("_all")
+    rows = materialize(frame)
+    position = F.struct(*order)
+    cuts = _cut_large_groups(rows, keys, position)
+    if cuts is None:
+        within = Window.partitionBy(*keys)
+        carried = dict.fromkeys(calculations, F.lit(None))
     else:
-        sliced = sliced.withColumns({_carried(name): F.lit(None) for name in calculations})
-    rows = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+        within = Window.partitionBy(*keys, _SLICE)
+        carried = {name: F.col(name) for name in calculations}
+        carries = _carries(cuts.slice(rows, "inner"), keys, position, calculations)
+        rows = lookup(cuts.slice(rows, "left"), F.broadcast(carries), [*keys, _SLICE])
     results = [
-        calculation.finish(F.col(_carried(name)), rows).alias(name)
+        calculation.finish(carried[name], within.orderBy(*order)).alias(name)
         for name, calculation in calculations.items()
     ]
-    return sliced.select(*frame.columns, *results)
+    return rows.select(*frame.columns, *results)
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+@dataclass(frozen=True)
+class _Cuts:
+    """For each large group, the sorted positions at which a slice ends."""
+
+    table: DataFrame
+    longest: int
+    keys: Sequence[str]
+    position: Column
+
+    def slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add each row's slice: the number of cuts before it, found by binary search.
+
+        Do not filter on the slice. Spark would push the filter down through every step of the
+        search, and it would double in size at each.
+        """
+        rows = lookup(rows, F.broadcast(self.table), self.keys, how).withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(self.longest.bit_length())):
+            is_beyond = F.get("_cuts", F.col(_SLICE) + (2**power - 1)) < self.position
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_beyond, 2**power).otherwise(0))
+        return rows.drop("_cuts")
+
+
+def _cut_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
+    """Where to cut the large groups; None if there are none."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return None
+    sample_size = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
+    sample = rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
+    ends_a_slice = F.filter(F.sort_array("sampled"), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0)
+    # Any cuts give the same result, but every task must see the same ones.
+    table = materialize(
+        sample.groupBy(*keys)
+        .agg(F.collect_list(position).alias("sampled"))
+        .where(F.size("sampled") > _SAMPLES_PER_SLICE)
+        .select(*keys, ends_a_slice.alias("_cuts"))
+    )
+    longest = table.agg(F.max(F.size("_cuts"))).first()[0]
+    return _Cuts(table, longest, keys, position) if longest else None
 
 
 def _carries(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    calculations: dict[str, Calculation],
+    sliced: DataFrame, keys: Sequence[str], position: Column, calculations: dict[str, Calculation]
 ) -> DataFrame:
-    """What the first and the last group of each slice need to know about the other slices."""
-    if keys:
-        group = F.struct(*keys)
-        edges = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-        sliced = sliced.join(F.broadcast(edges), _SLICE).where(
-            (group == F.col("_first")) | (group == F.col("_last"))
-        )
-    position = F.struct(*order)
-    summaries = sliced.groupBy(_SLICE, *keys).agg(
-        *(each.summarise(position).alias(_carried(name)) for name, each in calculations.items())
+    """What each slice needs to know about the other slices of its group."""
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *(each.summarise(position).alias(name) for name, each in calculations.items())
     )
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    return summaries.withColumns({
-        _carried(name): each.carry(F.col(_carried(name)), slices)
-        for name, each in calculations.items()
-    })
+    return summaries.withColumns(
+        {name: each.carry(F.col(name), slices) for name, each in calculations.items()}
+    )
 
 
 def as_of_join(

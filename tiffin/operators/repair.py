@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tiffin.functions.text import is_ascii
+
 # What follows the backslash in an escape of one character, and what the escape stands for.
 _SIMPLE_ESCAPES = {
     "\\": "\\", "'": "'", '"': '"', "a": "\a", "b": "\b", "f": "\f", "n": "\n", "r": "\r",
@@ -60,7 +62,7 @@ def _restored(text: Column, encoding: str) -> Column:
         return restore(F.try_validate_utf8(text))
     # Most text is ASCII without a backslash. It restores to itself, so Python is sent a null.
     text = F.try_validate_utf8(text)
-    plain = (F.octet_length(text) == F.length(text)) & ~text.contains("\\")
+    plain = is_ascii(text) & ~text.contains("\\")
     return F.when(plain, text).otherwise(restore(F.when(~plain, text)))
 
 

@@ -138,6 +138,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = [F.substring_index("date", "-", parts) for parts in (3, 2, 1)]
     return (
         daily.agg(F.count("*").alias("orders"), F.sum(finite("totalAmount")).alias("amount"))
+        # A customer has one row per date and method by now. With these rows in one task, the eight
+        # cells that each of them counts in are told apart without shuffling eight copies.
+        .repartition("customerId")
         .withColumn("period", F.explode(F.array(*periods, F.lit("all"))))
         .dropna(subset="period")
         .withColumn("payment", F.explode(F.array("method", F.lit(None))))

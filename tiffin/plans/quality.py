@@ -65,20 +65,28 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             .otherwise("missing")
         )
 
-    # Most messages of a topic have the same pattern, so patterns are counted before fields are.
-    classes = F.zip_with(_declared_fields(), F.coalesce(*map(decodable, catalog.TOPICS)), classify)
+    # Most messages decode in full and need no second look. The others fall into few patterns, so
+    # patterns are counted before fields are.
+    is_complete = ~F.array_contains("decodable", False)
+    classes = F.zip_with(_declared_fields(), "decodable", classify)
     patterns = (
         _catalog_messages(spark, data_dir)
-        .withColumn("entries", payload_entries())
-        .groupBy("topic", F.when(F.col("entries").isNotNull(), classes).alias("class"))
+        .withColumn("decodable", F.coalesce(*map(decodable, catalog.TOPICS)))
+        .withColumn("entries", F.when(~is_complete, payload_entries()))
+        .groupBy(
+            "topic",
+            is_complete.alias("is_complete"),
+            F.when(F.col("entries").isNotNull(), classes).alias("classes"),
+        )
         .count()
     )
-    every_topic = labels(spark, ["topic", "count"], [(topic, 0) for topic in catalog.TOPICS])
-    fields = stack([patterns, every_topic]).withColumn("field", _declared_fields()).select(
-        "topic", "count", "class", F.posexplode("field").alias("position", "field")
+    every_topic = labels(spark, ["topic"], [[topic] for topic in catalog.TOPICS])
+    fields = stack([patterns, every_topic]).select(
+        "*", F.posexplode(_declared_fields()).alias("position", "field")
     )
+    own_class = F.when(F.col("is_complete"), "valid").otherwise(F.get("classes", "position"))
     return fields.groupBy("topic", "field").agg(*(
-        F.sum(F.when(F.get("class", "position") == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
+        F.sum(F.when(own_class == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
         for name in ("missing", "null", "wrong_type", "valid")
     ))
 
@@ -163,28 +171,35 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the landed tables, how many of its ids lead nowhere."""
+    return stack(_audit_links(spark, data_dir, *links) for links in _LINKS.items())
 
-    def ids(topic: str, column: str, target: str) -> DataFrame:
-        events = read_events(spark, data_dir, topic)
-        return events.select(F.lit(target).alias("target"), F.col(column).alias("id"))
 
-    links = [(*source, target) for (target, _), sources in _LINKS.items() for source in sources]
-    names = [f"{topic}.{column}" for topic, column, _ in links]
-    known = stack(ids(topic, column, topic) for topic, column in _LINKS).distinct()
-    used = (
-        stack(ids(*link).withColumn("reference", F.lit(name)) for link, name in zip(links, names))
-        .groupBy("reference", "target", "id")
-        .count()
-        .join(known.withColumn("known", F.lit(True)), ["target", "id"], "left")
+def _audit_links(
+    spark: SparkSession, data_dir: str, target: tuple[str, str], sources: list[tuple[str, str]]
+) -> DataFrame:
+    """Check all columns that refer to one target, by counting each id's uses in each of them."""
+    columns = [target, *sources]
+    ids = stack(
+        read_events(spark, data_dir, topic).select(F.col(name).alias("id"), F.lit(n).alias("n"))
+        for n, (topic, name) in enumerate(columns)
     )
-    every_link = labels(spark, ["reference", "count"], [(name, 0) for name in names])
-    is_orphan = F.col("id").isNotNull() & F.col("known").isNull()
-    return stack([used, every_link]).groupBy("reference").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("id").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(is_orphan, F.col("count")).otherwise(0)).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_ids"),
+    counted = ids.groupBy("id").agg(
+        *(F.count_if(F.col("n") == n).alias(f"uses_{n}") for n in range(len(columns)))
     )
+    is_orphan = F.col("id").isNotNull() & (F.col("uses_0") == 0)
+
+    def audit(n: int) -> Column:
+        uses = F.col(f"uses_{n}")
+        conditions = dict(row_count=uses > 0, null_count=F.isnull("id"), orphan_rows=is_orphan)
+        rows = [
+            F.coalesce(F.sum(F.when(condition, uses)), F.lit(0)).alias(name)
+            for name, condition in conditions.items()
+        ]
+        orphan_ids = F.count_if(is_orphan & (uses > 0)).alias("orphan_ids")
+        return F.struct(F.lit(".".join(columns[n])).alias("reference"), *rows, orphan_ids)
+
+    audits = F.array(*map(audit, range(1, len(columns))))
+    return counted.agg(audits.alias("audits")).select(F.inline("audits"))
 
 
 def repair_text(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.sinks.keyed import KeyedTable, TableSpec
-from tiffin.storage import exists
+from tiffin.storage import exists, is_file
 
 _START_POSITIONS = TableSpec(
     "start_positions", "topic string, partition_no int, position long", ("topic", "partition_no")
@@ -52,6 +52,8 @@ class BrokerSource:
             **wanted,
             "startingOffsets": str(self.start),
             "failOnDataLoss": "false",
+            # Messages are keyed, so one partition can be hot; it is then read by several tasks.
+            "maxRecordsPerPartition": "500000",
             **self.options,
         }
 
@@ -89,7 +91,7 @@ def sasl_options(username: str, password: str, mechanism: str = "PLAIN") -> dict
 
 @dataclass(frozen=True)
 class ArchiveSource:
-    """The log as Parquet: one file, or a folder that new files keep arriving in.
+    """The log as Parquet: one file, or a growing folder, which may have ``topic=`` subfolders.
 
     The latest position of a partition is its greatest offset sent before ``subscribed_at``, by
     default its greatest offset of all. ``batch_bytes`` cuts a long backlog into micro-batches.
@@ -102,10 +104,10 @@ class ArchiveSource:
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str) -> DataFrame:
         # A file stream accepts a single file only if it is given as a pattern.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(catalog.MESSAGE)
-        reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        messages = _of_topics(reader.parquet(f"{parent}{slash}{{{name}}}"), topics)
+        parent, slash, name = self.path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
+        reader = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        messages = _of_topics(reader.schema(catalog.MESSAGE).parquet(path), topics)
 
         positions = KeyedTable(spark, checkpoint, _START_POSITIONS)
         is_new = not positions.exists() and not exists(spark, f"{checkpoint}/metadata")

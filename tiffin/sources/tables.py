@@ -27,7 +27,8 @@ def read_events(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """The archived raw messages under ``root``."""
-    return spark.read.schema(catalog.MESSAGE).parquet(table_path(spark, root, LOG_TABLE))
+    log = spark.read.schema(catalog.MESSAGE).parquet(table_path(spark, root, LOG_TABLE))
+    return log.select(*catalog.MESSAGE.names)
 
 
 def read_landed(

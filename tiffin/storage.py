@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that hold ``file_name``."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{file_name}")

@@ -8,6 +8,7 @@ from tiffin import catalog
 from tiffin.functions.times import CALENDAR, MINUTE
 from tiffin.operators.decoding import decode, with_calendar
 from tiffin.sinks.events import file_sink
+from tiffin.sources.tables import LOG_TABLE
 from tiffin.streaming.runtime import ALLOWED_DELAY, Queries, StreamSetup
 
 
@@ -30,6 +31,15 @@ def start_ingest(
         yield setup.start(spark, topic, sink)
 
 
+def start_archive(spark: SparkSession, setup: StreamSetup) -> Queries:
+    """Keep the raw messages of all topics beyond the broker's retention, for audits and replays.
+
+    Each topic gets a folder, so a reader of one topic does not have to read past the others.
+    """
+    sink = file_sink(setup.messages(spark, LOG_TABLE), setup.output(LOG_TABLE), ["topic"])
+    yield setup.start(spark, LOG_TABLE, sink)
+
+
 def start_preview(
     spark: SparkSession, setup: StreamSetup, topics: Sequence[str], rows: int = 20
 ) -> Queries:
