@@ -37,7 +37,8 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 300) -> None:
     log = []
     for topic, schema in catalog.SCHEMAS.items():
         rows = [_event(dice, schema) for _ in range(size)]
-        write_table(folder / f"{topic}.parquet", schema, rows + rows[:20] + [rows[0]] * 30 + [{}] * 3)
+        repeats = rows[:20] + [rows[0]] * 30
+        write_table(folder / f"{topic}.parquet", schema, rows + repeats + [{}] * 3)
         payloads = [_payload(dice, _event(dice, schema)) for _ in range(size)]
         payloads += [_payload(dice, row) for row in rows[:20]] + payloads[:20] + _NO_OBJECTS
         log += _messages(dice, topic, payloads)

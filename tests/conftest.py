@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import Archive
+from tests.support import AS_IF_LARGE, Archive
 from tiffin.session import build_session, default_settings
 from tiffin.sources.messages import ArchiveSource, Start
 from tiffin.streaming.runtime import AVAILABLE_NOW, StreamSetup
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # The tests compile many short-lived queries, for which the quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, to expose anything that depends on the session's zone.
@@ -52,12 +54,7 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs like large ones: no merging of partitions and no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, AS_IF_LARGE):
         yield
 
 

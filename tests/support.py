@@ -18,8 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiffin import catalog
 
+Payload = dict | bytes | None
+
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=UTC)
 
+# Small inputs are planned like large ones when partitions are not merged and nothing is broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(minutes: float) -> datetime:
     """The instant so many minutes into 2025."""
@@ -44,12 +52,12 @@ def write_table(path: Path, schema: T.StructType, rows: Sequence[dict]) -> None:
 
 
 def message(
-    topic: str, offset: int, payload: dict | bytes | None, sent: datetime = MIDNIGHT, partition: int = 0
+    topic: str, offset: int, payload: Payload, sent: datetime = MIDNIGHT, partition: int = 0
 ) -> dict:
     """A row of the message log."""
     if isinstance(payload, dict):
         payload = json.dumps(payload, default=datetime.isoformat).encode()
-    return dict(topic=topic, partition_no=partition, offset_no=offset, broker_time=sent, value=payload)
+    return dict(zip(catalog.MESSAGE.names, (topic, partition, offset, sent, None, payload)))
 
 
 class Archive:
@@ -60,7 +68,7 @@ class Archive:
         self.path = path
         self._offset = 0
 
-    def deliver(self, topic: str, *payloads: dict | bytes | None, sent: datetime = MIDNIGHT) -> None:
+    def deliver(self, topic: str, *payloads: Payload, sent: datetime = MIDNIGHT) -> None:
         """Add messages at the next offsets."""
         rows = [message(topic, self._offset + n, each, sent) for n, each in enumerate(payloads)]
         self._offset += len(rows)
@@ -77,8 +85,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in their order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
-        [cell.astimezone(UTC) if isinstance(cell, datetime) else cell for cell in column.to_pylist()]
-        for column in table.columns
+        [cell.astimezone(UTC) if isinstance(cell, datetime) else cell for cell in cells]
+        for cells in map(pa.ChunkedArray.to_pylist, table.columns)
     ]
     return list(zip(*columns))
 
@@ -93,7 +101,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
 
 
 def _about(cell):
-    return pytest.approx(cell, rel=1e-9, abs=1e-12, nan_ok=True) if isinstance(cell, float) else cell
+    if isinstance(cell, float):
+        return pytest.approx(cell, rel=1e-9, abs=1e-12, nan_ok=True)
+    return cell
 
 
 def _sort_key(row: tuple) -> tuple:

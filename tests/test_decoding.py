@@ -23,7 +23,8 @@ SAMPLE_VALUES = {
 
 
 def log_of(spark, topic, payloads):
-    return frame(spark, catalog.MESSAGE, [message(topic, n, each) for n, each in enumerate(payloads)])
+    rows = [message(topic, offset, payload) for offset, payload in enumerate(payloads)]
+    return frame(spark, catalog.MESSAGE, rows)
 
 
 def filled_fields(spark, payloads, topic=catalog.PLACED):

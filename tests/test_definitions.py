@@ -1,22 +1,30 @@
 """Every exact job returns what its SQL definition says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tiffin.plans.definitions import defined_jobs, definition_of
 from tiffin.plans.registry import JOBS
-
-pytestmark = pytest.mark.parametrize("job", defined_jobs())
+from tiffin.session import default_settings
 
 
-def test_on_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(JOBS[job](spark, sample_tables), sample_tables, definition_of(job))
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """Each selected job's outcome. On small tables jobs mostly wait, so several run at once."""
+    tables = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.path == request.path]
+    selected = {test.callspec.params["job"] for test in tests}
 
+    def compare(job: str) -> None:
+        assert_matches_sql(JOBS[job](spark, tables), tables, definition_of(job))
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables(spark, awkward_tables, job):
-    assert_matches_sql(JOBS[job](spark, awkward_tables), awkward_tables, definition_of(job))
+    settings = AS_IF_LARGE if request.param == "awkward_tables" else {}
+    with default_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in sorted(selected)}
 
 
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(JOBS[job](spark, empty_tables), empty_tables, definition_of(job))
+@pytest.mark.parametrize("job", defined_jobs())
+def test_job_matches_its_definition(comparisons, job):
+    comparisons[job].result()

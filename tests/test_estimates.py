@@ -57,7 +57,9 @@ def test_measure_summaries(spark, tables):
 
 
 def test_weekly_delivery_percentiles(spark, tables):
-    rides = fetch(tables, "SELECT date_trunc('week', timestamp)::DATE w, minutes FROM timed_deliveries")
+    rides = fetch(
+        tables, "SELECT date_trunc('week', timestamp)::DATE AS w, minutes FROM timed_deliveries"
+    )
     weeks = dict(list(rides.dropna().groupby("w").minutes))
     rows = deliveries.delivery_percentiles_approx(spark, tables).collect()
     assert sorted(row.week_start for row in rows) == sorted(weeks)
@@ -130,16 +132,18 @@ def test_adjusted_ratings(spark, tables):
                foodRating::DOUBLE AS score
         FROM review_events WHERE subject IS NOT NULL AND rater IS NOT NULL AND isfinite(score)
     """)
-    result = restaurants.adjusted_restaurant_ratings(spark, tables).toPandas().set_index("restaurantId")
+    result = restaurants.adjusted_restaurant_ratings(spark, tables).toPandas()
+    result = result.set_index("restaurantId")
     assert result.review_count.to_dict() == Counter(scores.subject)
-    assert result.raw_mean.to_dict() == pytest.approx(scores.groupby("subject").score.mean().to_dict())
+    assert result.raw_mean.to_dict() == pytest.approx(dict(scores.groupby("subject").score.mean()))
     assert result.adjusted.to_dict() == pytest.approx(solved_directly(scores), rel=1e-3)
 
 
 def test_effects_converge_when_one_rater_dominates_one_subject(spark):
     dice = np.random.default_rng(4)
     rows = [("hot", "fan", 5.0)] * 3000 + [("a", "fan", 2.0)] * 500
-    rows += [(f"s{dice.integers(9)}", f"r{dice.integers(5)}", dice.uniform(1, 5)) for _ in range(2000)]
+    for _ in range(2000):
+        rows.append((f"s{dice.integers(9)}", f"r{dice.integers(5)}", dice.uniform(1, 5)))
     scores = pd.DataFrame(rows, columns=["subject", "rater", "score"])
     result = adjusted_means(frame(spark, "subject string, rater string, score double", rows), 5.0)
     adjusted = dict(result.select("subject", "adjusted").collect())

@@ -155,7 +155,9 @@ def test_any_text_reads_back_unchanged(spark, archive, setup, file_format):
     dice = random.Random(1)
     comments = [None, "", "long " * 20_000]
     comments += ["".join(dice.choices(pieces, k=dice.randint(1, 6))) for _ in range(5000)]
-    reviews = [{"eventType": text, "comment": text, "deliveryTime": n} for n, text in enumerate(comments)]
+    reviews = [
+        {"deliveryTime": n, "eventType": text, "comment": text} for n, text in enumerate(comments)
+    ]
     archive.deliver(catalog.REVIEWS, *reviews, None)
     supervise(start_ingest(spark, setup, [catalog.REVIEWS], file_format))
 

@@ -1,5 +1,6 @@
 """Live views give the same result however the messages are cut into batches and runs."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tiffin.plans.definitions import definition_of
 from tiffin.sinks.keyed import KeyedTable
 from tiffin.sources.tables import read_events
 from tiffin.streaming import couriers, orders, restaurants
-from tiffin.streaming.runtime import StreamSetup, supervise
+from tiffin.streaming.runtime import supervise
 
 
 def table(spec):
@@ -41,7 +42,7 @@ VIEWS = {
 
 
 @pytest.mark.parametrize("job", VIEWS)
-def test_shuffled_instalments_and_a_crash_change_nothing(spark, archive, setup, awkward_tables, job):
+def test_instalments_and_a_crash_change_nothing(spark, archive, setup, awkward_tables, job):
     start, read = VIEWS[job]
     options = {"profile_root": awkward_tables} if job == "stream_enrich_orders" else {}
     if job == "upsert_restaurant_profiles":
@@ -74,7 +75,8 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_closing(spark,
     def alerts_after(topic, payload, minute):
         archive.deliver(topic, payload, sent=at(minute))
         supervise(orders.start_overdue_orders(spark, setup))
-        return {row.orderId for row in orders.read_overdue_orders(spark, setup.output_root).collect()}
+        alerts = orders.read_overdue_orders(spark, setup.output_root)
+        return {row.orderId for row in alerts.collect()}
 
     assert alerts_after(catalog.PLACED, {"orderId": "a", "timestamp": at(0)}, 60) == set()
     assert alerts_after(catalog.CANCELLATIONS, None, 90) == {"a"}
@@ -86,7 +88,8 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_closing(spark,
 
 def test_a_late_ping_joins_two_sessions(spark, archive, setup):
     def sessions_after(*minutes):
-        archive.deliver(catalog.LOCATIONS, *({"partnerId": "p", "timestamp": at(m)} for m in minutes))
+        pings = [{"partnerId": "p", "timestamp": at(minute)} for minute in minutes]
+        archive.deliver(catalog.LOCATIONS, *pings)
         supervise(couriers.start_courier_sessions(spark, setup))
         return sorted(rows_of(setup.table(spark, couriers.COURIER_SESSIONS).read()))
 
@@ -94,7 +97,7 @@ def test_a_late_ping_joins_two_sessions(spark, archive, setup):
     assert len(sessions_after()) == 3
     assert sessions_after(40) == [("p", at(0), at(0), 1, 0), ("p", at(30), at(50), 3, 0)]
 
-    amnesiac = StreamSetup(setup.source, setup.output_root, f"{setup.checkpoint_root}2", setup.trigger)
+    amnesiac = replace(setup, checkpoint_root=f"{setup.checkpoint_root}-new")
     with pytest.raises(StreamingQueryException, match="not written from this checkpoint"):
         supervise(couriers.start_courier_sessions(spark, amnesiac))
 

@@ -5,7 +5,16 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import MIDNIGHT, assert_same_rows, at, data_files, events, frame, message, rows_of
+from tests.support import (
+    MIDNIGHT,
+    assert_same_rows,
+    at,
+    data_files,
+    events,
+    frame,
+    message,
+    rows_of,
+)
 from tiffin import catalog
 from tiffin.functions.times import CALENDAR
 from tiffin.maintenance.compaction import compact, folder_inventory
@@ -26,7 +35,7 @@ def orders(spark, *rows):
 
 
 def prices(spark, *rows):
-    announced = [{"id": dish, "timestamp": at(minute), "price": price} for dish, minute, price in rows]
+    announced = [dict(id=dish, timestamp=at(minute), price=price) for dish, minute, price in rows]
     return events(spark, catalog.MENU_ITEMS, announced)
 
 
@@ -44,7 +53,8 @@ def fail_after_first_write(monkeypatch, work):
 
 def test_daily_batches_follow_the_broker_date(spark):
     sent = [at(0), at(-0.01), at(1439.9), at(3000)]
-    log = frame(spark, catalog.MESSAGE, [message(PLACED, n, None, time) for n, time in enumerate(sent)])
+    rows = [message(PLACED, offset, None, time) for offset, time in enumerate(sent)]
+    log = frame(spark, catalog.MESSAGE, rows)
     assert [batch.count() for batch in daily_batches(log, PLACED)] == [1, 2, 1]
 
 
@@ -91,7 +101,8 @@ def test_a_period_opens_only_its_own_folders(spark, tmp_path, folders):
     append_batch(with_calendar(orders(spark, *rows)), str(tmp_path / PLACED), folders)
 
     def ids(start, end):
-        return {row.orderId for row in read_period(spark, str(tmp_path), PLACED, start, end).collect()}
+        period = read_period(spark, str(tmp_path), PLACED, start, end)
+        return {row.orderId for row in period.collect()}
 
     assert ids(at(60), None) == {"60", "200"}
     assert ids(None, at(-31)) == {"old", "-200"}

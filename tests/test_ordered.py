@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def by_hand(rows):
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+    in_order = sorted(rows, key=lambda row: (str(row[0]), row[1]))
+    for _, group in groupby(in_order, lambda row: row[0]):
         group = list(group)
         values = [value for _, _, value in group]
 
@@ -41,8 +42,8 @@ def test_scans_are_exact_when_groups_span_slices(spark, share_of_nulls):
     dice = random.Random(5)
     keys = ["hot"] * 60 + [None] * 30 + [f"k{n}" for n in range(40)]
     rows = [
-        (dice.choice(keys), position, None if dice.random() < share_of_nulls else dice.randint(-9, 99))
-        for position in dice.sample(range(10_000), 1000)
+        (dice.choice(keys), n, None if dice.random() < share_of_nulls else dice.randint(-9, 99))
+        for n in dice.sample(range(10_000), 1000)
     ]
     result = ordered.scan(
         frame(spark, "key string, position int, x int", rows).repartition(4),
@@ -61,7 +62,8 @@ def test_scans_are_exact_when_groups_span_slices(spark, share_of_nulls):
 def test_a_single_group_is_spread_over_tasks(spark):
     one_group = spark.range(80_000).withColumn("key", F.lit("hot"))
     scanned = ordered.scan(one_group, ["key"], ["id"], rank=ordered.running_sum(F.lit(1)))
-    loads = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rank") == F.col("id") + 1))
+    is_right = F.col("rank") == F.col("id") + 1
+    loads = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
     right_per_task = [count for _, count in loads.collect()]
     assert sum(right_per_task) == 80_000
     assert max(right_per_task) < 40_000
@@ -76,7 +78,8 @@ def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, monk
 
 
 def test_an_as_of_join_takes_the_latest_change_at_or_before(spark):
-    changes = frame(spark, "id string, time int, price int", [("a", 10, 1), ("a", 20, 2), ("b", 0, 3)])
+    prices = [("a", 10, 1), ("a", 20, 2), ("b", 0, 3)]
+    changes = frame(spark, "id string, time int, price int", prices)
     facts = [("a", 9, 0), ("a", 10, 1), ("a", 10, 2), ("a", 19, 3), ("a", 99, 4), ("c", 50, 5)]
     joined = ordered.as_of_join(
         frame(spark, "id string, time int, n int", facts), changes, "id", "time", "price", ["n"]

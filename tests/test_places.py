@@ -94,7 +94,8 @@ def test_delivery_zones_are_settled(spark, request, tables):
 
 def test_degenerate_towns_get_all_the_zones_they_can_and_always_the_same(spark):
     dice = random.Random(9)
-    rows = [("one spot", 10.123456789, 20.1)] * 50 + [("two spots", 1.0, 1.0), ("two spots", 1.0, 2.0)]
+    rows = [("one spot", 10.123456789, 20.1)] * 50
+    rows += [("two spots", 1.0, 1.0), ("two spots", 1.0, 2.0)]
     rows += [("one house", 5.0 + n * 1e-7, 5.0) for n in range(6)]
     rows += [("lopsided", 7.0, 7.0)] * 999 + [("lopsided", 7.0, 7.0 + n * 1e-4) for n in (1, 2, 3)]
     rows += [("continent", dice.uniform(30, 60), dice.uniform(-20, 40)) for _ in range(2000)]

@@ -79,7 +79,8 @@ def test_comment_ratings_beat_the_mean(spark, tables):
 def test_recommendations_beat_popularity(spark, tables):
     visits = fetch(tables, f"""
         SELECT DISTINCT customerId, restaurantId, timestamp < {CUTOFF} AS is_past
-        FROM order_placed_events WHERE COLUMNS(['customerId', 'restaurantId', 'timestamp']) IS NOT NULL
+        FROM order_placed_events
+        WHERE customerId IS NOT NULL AND restaurantId IS NOT NULL AND timestamp IS NOT NULL
     """)
     tried, later = (
         part.groupby("customerId").restaurantId.agg(set)
@@ -108,7 +109,7 @@ def test_the_forecast_beats_each_towns_mean(spark, tables):
     ahead = (hours.hour_start - predictions.CUTOFF) / pd.Timedelta(hours=1)
     means = hours[ahead.between(-696, -1)].groupby("town").orders.sum() / 696
     forecast = predictions.forecast_hourly_orders(spark, tables).toArrow().to_pandas()
-    assert forecast.groupby("town").hour_start.nunique().to_dict() == dict.fromkeys(means.index, 168)
+    assert dict(forecast.groupby("town").hour_start.nunique()) == dict.fromkeys(means.index, 168)
     actual = forecast.merge(hours, how="left").orders.fillna(0)
     assert forecast.actual_orders.tolist() == actual.tolist()
     error = ((actual - forecast.predicted_orders) ** 2).sum()
@@ -167,7 +168,8 @@ def test_later_outcomes_do_not_affect_predictions(
         query = self_contained(without_outcomes) if name == table else f"FROM {name}"
         pq.write_table(run_sql(sample_tables, query), tmp_path / f"{name}.parquet")
     key, column, _, _ = OUTPUTS[job]
-    blind, seeing = (job(spark, folder).orderBy(*key).toPandas() for folder in (tmp_path, sample_tables))
+    blind = job(spark, str(tmp_path)).orderBy(*key).toPandas()
+    seeing = job(spark, sample_tables).orderBy(*key).toPandas()
     assert blind[key].equals(seeing[key])
     np.testing.assert_allclose(blind[column], seeing[column], rtol=1e-6)
 

@@ -16,6 +16,7 @@ PIECES = [
     "\\u00", "\\u0041", "\\u20ac", "\\U00000041", "\\UFFFFFFFF", "\\N{DIGIT ONE}", "\\N{nothing}",
     "\\N{}", "\\N", '"', "\\42", "a", "4", " ", "Ã©", "é", "日",
 ]
+DAMAGED_TEXT = st.lists(st.sampled_from(PIECES), max_size=4).map("".join)
 
 
 def repaired(spark, texts, **options):
@@ -54,14 +55,15 @@ def test_stray_bytes_do_not_fail_the_job(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=4).map("".join), min_size=200, max_size=300))
+@given(st.lists(DAMAGED_TEXT, min_size=200, max_size=300))
 def test_escapes_expand_as_in_a_python_literal(spark, texts):
     assert repaired(spark, texts) == [as_python_reads_it(text) for text in texts]
 
 
 def test_the_target_encoding_is_a_setting(spark):
     assert repaired(spark, ["\\x80 5"], encoding="cp1252") == [("€ 5", False)]
-    assert repaired(spark, ["h\0i\0", "odd"], encoding="utf-16-le") == [("hi", False), ("odd", True)]
+    two_bytes_each = repaired(spark, ["h\0i\0", "odd"], encoding="utf-16-le")
+    assert two_bytes_each == [("hi", False), ("odd", True)]
 
 
 def test_strict_mode_fails_only_on_text_beyond_repair(spark):

@@ -96,4 +96,5 @@ def test_delivery_minutes_use_whole_seconds_between_any_two_times(spark):
     }
     deliveries = events(spark, catalog.DELIVERIES, [delivery])
     assert DeliveryReport(deliveries).by_hour().collect() == [(0, 1.0)]
-    assert DeliveryReport(deliveries, start="estimatedDeliveryTime").by_hour().collect() == [(0, -2.0)]
+    lateness = DeliveryReport(deliveries, start="estimatedDeliveryTime")
+    assert lateness.by_hour().collect() == [(0, -2.0)]

@@ -61,7 +61,9 @@ def test_bad_settings_are_refused(environment, complaint):
 
 
 def test_broker_records_get_the_columns_of_the_archive(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = as_messages(frame(spark, columns, [(b"k", b"{}", "t", 2, 7, MIDNIGHT)]))
     assert messages.schema == catalog.MESSAGE
     assert rows_of(messages) == [("t", 2, 7, MIDNIGHT, "k", b"{}")]
@@ -102,7 +104,7 @@ def tiffin(spark, archive, tmp_path, monkeypatch, capsys):
 def test_from_messages_to_a_report_on_the_command_line(spark, tiffin, archive, tmp_path):
     topic, out = catalog.PLACED, tmp_path / "out"
     for restaurant, minute in (("early_bird", 0), ("night_owl", 30)):
-        archive.deliver(topic, {"orderId": "o", "restaurantId": restaurant, "timestamp": at(minute)})
+        archive.deliver(topic, dict(orderId="o", restaurantId=restaurant, timestamp=at(minute)))
         assert restaurant in tiffin("ingest", "--topics", topic, "--preview")
 
     report = tiffin("report", "orders", out, "--since", "2025-01-01T00:10")

@@ -27,7 +27,7 @@ def per_order(*events: DataFrame) -> DataFrame:
 
 
 def latest_profiles(profiles: DataFrame, key: str, *fields: str) -> DataFrame:
-    """``fields`` of the latest row of each id, which is renamed ``key``. Ties go to the greatest."""
+    """``fields`` of each id's latest row, with the id named ``key``. Ties go to the greatest."""
     known = profiles.select(F.col("id").alias(key), "timestamp", *fields).dropna(subset=key)
     return greatest_row(known, [key], ["timestamp", *fields]).drop("timestamp")
 

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def record(**fields: Column | str | float | None) -> Column:
+    """A struct of the given columns and constants. Text is a constant here, not a column name."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

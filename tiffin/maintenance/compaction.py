@@ -22,9 +22,8 @@ def compact(
     """
     schema = catalog.schema_of(topic)
     stored = spark.read.schema(schema).parquet(source)
-    rows = with_calendar(
-        stored.select(*schema.names, "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-    )
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_size", "row_index")]
+    rows = with_calendar(stored.select(*schema.names, *origin))
     folders = as_table(_folder_sizes(rows, file_bytes), "folder_sizes")
     expected, total_bytes = folders.agg(F.sum("row_count"), F.sum("bytes")).fillna(0).first()
 

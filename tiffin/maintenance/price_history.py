@@ -32,8 +32,9 @@ def price_versions(announcements: DataFrame) -> DataFrame:
     changes = compared.where(~F.col("price").eqNullSafe(F.col("old_price"))).select(
         "id", "price", F.col("timestamp").alias("valid_from")
     )
+    numbering = running_sum(F.lit(1))
     return scan(
-        changes, ["id"], ["valid_from"], version=running_sum(F.lit(1)), valid_to=following("valid_from")
+        changes, ["id"], ["valid_from"], version=numbering, valid_to=following("valid_from")
     )
 
 

@@ -25,12 +25,14 @@ def customer_sketches(placed: DataFrame) -> DataFrame:
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimated customers of each date, of the seven days up to it, and of all days up to it."""
+    week_ends = F.array(*(F.date_add("order_date", days) for days in range(7)))
     weeks = (
-        sketches.withColumn("order_date", F.explode(F.sequence("order_date", F.date_add("order_date", 6))))
+        sketches.withColumn("order_date", F.explode(week_ends))
         .groupBy("order_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_customers"))
     )
-    days = scan(sketches, [], ["order_date"], so_far=running("sketch", F.hll_union_agg, F.hll_union))
+    so_far = running("sketch", F.hll_union_agg, F.hll_union)
+    days = scan(sketches, [], ["order_date"], so_far=so_far)
     return days.join(weeks, "order_date").select(
         "order_date",
         "order_count",

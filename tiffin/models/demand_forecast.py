@@ -64,6 +64,7 @@ def _total(counts: str) -> Column:
 
 
 def _share(cycle: str, position: Column) -> Column:
-    own, market = (F.get(name, position) / _total(name) for name in (f"town_{cycle}", f"market_{cycle}"))
+    own = F.get(f"town_{cycle}", position) / _total(f"town_{cycle}")
+    market = F.get(f"market_{cycle}", position) / _total(f"market_{cycle}")
     trust = F.col("evidence") / (F.col("evidence") + _MARKET_WEIGHT)
     return trust * own + (1 - trust) * market

@@ -52,7 +52,8 @@ def with_features(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         features += [F.sin(angle), F.cos(angle)]
     features.append(utc_weekday("timestamp").isin(1, 7))
     features += [F.col("payment") == method for method in _PAYMENT_METHODS]
-    vector = array_to_vector(F.array(*(F.nvl(each.cast("double"), F.lit(0.0)) for each in features)))
+    numbers = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    vector = array_to_vector(F.array(*numbers))
     return (
         lookup(orders, _profiles(restaurants), "restaurantId")
         .withColumns({"km": km, "payment": payment_method("paymentMethod")})

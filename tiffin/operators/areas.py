@@ -2,7 +2,7 @@
 
 Touching cells are first merged within small tiles. The next step sees only the links that cross
 those tiles' borders and merges within large tiles, and the last sees only the links that cross
-these. The tile sizes bound every group at under a million links, even if the whole map is busy.
+these. The tile sizes bound every group at about a million links, even if the whole map is busy.
 """
 
 import pandas as pd

@@ -45,7 +45,8 @@ def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int)
     counts = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
     largest = top_k(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     skipped = largest.groupBy("item").agg(F.collect_list("basket").alias("skipped"))
-    return counts.join(skipped, "item", "left").withColumn("skipped", F.coalesce("skipped", F.array()))
+    items = counts.join(skipped, "item", "left")
+    return items.withColumn("skipped", F.coalesce("skipped", F.array()))
 
 
 def _pairs(contents: DataFrame, block_size: int) -> DataFrame:

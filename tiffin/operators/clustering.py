@@ -27,7 +27,7 @@ _MAX_STEPS = 200
 
 
 def cluster_points(points: DataFrame, key: str, k: int, tolerance: float = 0.0004) -> DataFrame:
-    """Up to ``k`` clusters of the ``lat`` and ``lon`` of each ``key``; fewer only for lack of points.
+    """``k`` clusters of each ``key``'s ``lat`` and ``lon``, or one per distinct point if fewer.
 
     The result has ``cluster``, numbered from 1 in the order of ``centre_lat`` and ``centre_lon``,
     and its ``point_count``. Longitude is scaled by the cosine of the group's mean latitude. A point

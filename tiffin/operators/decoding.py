@@ -74,10 +74,10 @@ def decode(
     topics = [topics] if isinstance(topics, str) else list(topics)
     schema = _common_schema(topics, fields)
 
-    def where_declared(name: str) -> Column:
+    def where_declared(name: str) -> Column | str:
         owners = [topic for topic in topics if name in catalog.schema_of(topic).names]
         if owners == topics:
-            return F.col(name)
+            return name
         return F.when(F.col("topic").isin(owners), F.col(name)).alias(name)
 
     events = with_fields(messages.where(F.col("topic").isin(topics)), schema)

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions import record
 from tiffin.functions.measures import finite, pearson, sample_stddev
 from tiffin.operators import quantiles
 from tiffin.operators.joins import lookup
@@ -170,9 +172,7 @@ def approximate_summary(
             F.count(name), F.avg(name), sample_stddev(name), F.min(name),
             quartiles[0], quartiles[1], quartiles[2], F.max(name),
         )
-        return F.struct(
-            F.lit(name).alias("measure"), *(each.alias(label) for label, each in zip(SUMMARY, values))
-        )
+        return record(measure=name, **dict(zip(SUMMARY, values)))
 
     widened = frame.select(*(finite(name).alias(name) for name in columns))
     return widened.agg(F.array(*map(figures, columns)).alias("rows")).select(F.inline("rows"))
@@ -180,9 +180,6 @@ def approximate_summary(
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ``x`` and ``y`` among ``columns``, from a single pass."""
-    cells = [
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), pearson(*sorted((x, y))).alias("r"))
-        for x in columns
-        for y in columns
-    ]
+    r = {frozenset(pair): pearson(*pair) for pair in combinations_with_replacement(columns, 2)}
+    cells = [record(x=x, y=y, r=r[frozenset((x, y))]) for x in columns for y in columns]
     return frame.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions import record
+
 _RANGE_BLOCK = 65_536
 
 
@@ -16,7 +18,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labels(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """A frame of a few constant rows, built in the plan so that it needs no Python worker."""
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row))) for row in rows]
+    structs = [record(**dict(zip(names, row))) for row in rows]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 

@@ -27,7 +27,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         # The set grows with the calendar, not with the customer's orders.
         .agg(F.collect_set(monday_of(utc_date("timestamp"))).alias("weeks"))
         .select(cohort.alias("cohort_week"), F.explode("weeks").alias("week"))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "week_no")
         .agg(F.count("*").alias("active_count"))
     )
     # Every member is active in week 0, so no week has more.
@@ -61,7 +62,8 @@ def _customer_totals(orders: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_order"),
         F.sum("amount").alias("amount"),
     )
-    preference = F.when(F.col("restaurantId").isNotNull(), F.struct(-F.col("orders"), "restaurantId"))
+    is_named = F.col("restaurantId").isNotNull()
+    preference = F.when(is_named, F.struct(-F.col("orders"), "restaurantId"))
     return visits.groupBy("customerId").agg(
         F.sum("orders").alias("order_count"),
         F.max("last_order").alias("last_order"),

@@ -30,6 +30,13 @@ _REVISION_SECONDS = 60
 _BAND_MINUTES, _FIRST_BAND, _LAST_BAND = 5, -10, 30
 
 
+def delivery_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery event with its ``delivery_time`` in minutes, the measure of the reports."""
+    minutes = delivery_minutes().alias("delivery_time")
+    deliveries = read_events(spark, data_dir, catalog.DELIVERIES)
+    return deliveries.select("orderId", "timestamp", "actualDeliveryTime", minutes)
+
+
 def door_to_door_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait from placing an order to its hand-over, by the hour of day of the placement."""
     orders = per_order(
@@ -68,14 +75,16 @@ def delivery_histogram_by_town(spark: SparkSession, data_dir: str, bins: int = 5
         .groupBy("town")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
-    count, town = F.coalesce(F.col("counts")[F.col("bin")], F.lit(0)), Window.partitionBy("town")
+    count = F.coalesce(F.col("counts")[F.col("bin")], F.lit(0))
+    town = Window.partitionBy("town")
+    share = F.sum(count).over(town.orderBy("bin")) / F.sum(count).over(town)
     return numbered_copies(histograms, "bin", bin_count).select(
         "town",
         F.col("bin").cast("int"),
         low.alias("lo"),
         high.alias("hi"),
         count.alias("delivery_count"),
-        (F.sum(count).over(town.orderBy("bin")) / F.sum(count).over(town)).alias("cumulative_share"),
+        share.alias("cumulative_share"),
     )
 
 

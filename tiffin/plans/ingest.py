@@ -1,4 +1,4 @@
-"""Streaming the message log into landed tables. Each job returns what it reads back from them."""
+"""Streaming the message log into landed tables. Jobs return what they read back from them."""
 
 import os
 from collections.abc import Sequence
@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import catalog
+from tiffin.functions import record
 from tiffin.functions.measures import finite
 from tiffin.functions.times import CALENDAR
-from tiffin.operators.decoding import flatten_points
+from tiffin.operators.decoding import decode, flatten_points, with_calendar
 from tiffin.operators.rows import stack
 from tiffin.reports import DeliveryReport, OrderReport, Report, ReviewReport, as_section
 from tiffin.settings import setup_from
 from tiffin.sources.messages import Start
-from tiffin.sources.tables import read_landed
+from tiffin.sources.tables import read_landed, read_log
 from tiffin.streaming.ingest import start_ingest, start_preview
 from tiffin.streaming.replay import replay, replay_setup
-from tiffin.streaming.runtime import Queries, StreamSetup, running, supervise
+from tiffin.streaming.runtime import Queries, StreamSetup, catch_up, supervise
 
 
 def _land(
     spark: SparkSession, data_dir: str, topics: Sequence[str], file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     setup = replay(spark, data_dir, start_ingest, topics=topics, file_format=file_format)
+    return _read_back(spark, setup, topics, file_format)
+
+
+def _read_back(
+    spark: SparkSession, setup: StreamSetup, topics: Sequence[str], file_format: str = "parquet"
+) -> dict[str, DataFrame]:
     return {topic: read_landed(spark, setup.output(topic), topic, file_format) for topic in topics}
 
 
@@ -40,6 +47,11 @@ def _together(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def parse_events(spark: SparkSession, data_dir: str, topic: str = catalog.PLACED) -> DataFrame:
+    """Decode a topic in batch and write nothing: a dry run that shows what would be landed."""
+    return flatten_points(with_calendar(decode(read_log(spark, data_dir), topic)))
+
+
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all 17 topics, and count the rows and the filled fields of each topic and hour.
 
@@ -47,9 +59,8 @@ def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def fill(topic: str, table: DataFrame) -> DataFrame:
-        fields = catalog.schema_of(topic).names
-        filled = sum(table[name].isNotNull().cast("int") for name in fields)
-        return table.select(F.lit(topic).alias("topic"), *CALENDAR, filled.alias("filled"))
+        filled = " + ".join(f"int({name} IS NOT NULL)" for name in catalog.schema_of(topic).names)
+        return table.selectExpr(f"'{topic}' AS topic", *CALENDAR, f"{filled} AS filled")
 
     rows = stack(fill(*landed) for landed in _land(spark, data_dir, catalog.TOPICS).items())
     return rows.groupBy("topic", *CALENDAR).agg(
@@ -160,12 +171,10 @@ def ingest_from_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
         supervise(start_ingest(spark, setup))
     else:
         setup = replace(replay_setup(spark, data_dir), trigger="1 second")
-        with running(start_ingest(spark, setup)) as queries:
-            for query in queries:
-                query.processAllAvailable()
+        catch_up(start_ingest(spark, setup))
     times = stack(
-        read_landed(spark, setup.output(topic), topic).select(F.lit(topic).alias("topic"), "timestamp")
-        for topic in catalog.TOPICS
+        table.select(F.lit(topic).alias("topic"), "timestamp")
+        for topic, table in _read_back(spark, setup, catalog.TOPICS).items()
     )
     return times.groupBy("topic").agg(
         F.count("*").alias("row_count"), F.max("timestamp").alias("last_event")
@@ -196,10 +205,7 @@ def ingest_then_explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals(report: Report) -> DataFrame:
-    figures = [("rows", report.topic, F.count("*").cast("double"))]
-    figures += [("mean", name, F.avg(finite(name))) for name in report.measures]
-    rows = [
-        F.struct(F.lit(section).alias("section"), F.lit(label).alias("label"), value.alias("value"))
-        for section, label, value in figures
-    ]
+    rows = [record(section="rows", label=report.topic, value=F.count("*").cast("double"))]
+    for name in report.measures:
+        rows.append(record(section="mean", label=name, value=F.avg(finite(name))))
     return report.events.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -13,9 +13,9 @@ from tiffin.streaming.runtime import supervise
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that break the catalog's rules, each with the reason."""
     setup = replay(spark, data_dir, validation.start_validation)
-    return validation.read_quarantine(spark, setup.output_root).select(
-        "topic", "partition_no", "offset_no", "reason", F.octet_length("value").alias("payload_bytes")
-    )
+    size = F.octet_length("value").alias("payload_bytes")
+    quarantine = validation.read_quarantine(spark, setup.output_root)
+    return quarantine.select("topic", "partition_no", "offset_no", "reason", size)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def demand_hotspots(spark: SparkSession, data_dir: str, min_orders: int = 5) ->
         F.floor(F.col(degrees) * _CELLS_PER_DEGREE).cast("int").alias(name)
         for degrees, name in (("lat", "cell_y"), ("lon", "cell_x"))
     ]
-    cells = _delivery_addresses(spark, data_dir).groupBy(*cell).agg(F.count("*").alias("order_count"))
+    addresses = _delivery_addresses(spark, data_dir)
+    cells = addresses.groupBy(*cell).agg(F.count("*").alias("order_count"))
     busy = connected_areas(cells.where(F.col("order_count") >= min_orders))
     areas = busy.groupBy("area_y", "area_x").agg(
         F.count("*").alias("area_cells"), F.sum("order_count").alias("area_orders")

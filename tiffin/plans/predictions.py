@@ -20,7 +20,7 @@ from tiffin.models.order_outcomes import (
 from tiffin.models.recommendations import recommend
 from tiffin.operators.joins import lookup
 from tiffin.operators.ranking import smallest_row
-from tiffin.sources.tables import read_events
+from tiffin.sources.tables import read_events, read_period
 from tiffin.storage import materialize
 
 CUTOFF = datetime(2024, 12, 24, tzinfo=UTC)
@@ -38,17 +38,22 @@ def _orders_with(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> Dat
     return with_features(orders.dropna(subset="timestamp"), restaurants)
 
 
-def predict_delivery_time(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_delivery_time(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The predicted and the actual minutes from placement to hand-over of each later order."""
     deliveries = read_events(spark, data_dir, catalog.DELIVERIES)
     orders = _orders_with(spark, data_dir, deliveries.select("orderId", "actualDeliveryTime"))
-    wait = plausible_wait(elapsed("timestamp", "actualDeliveryTime", MINUTE)).alias("actual_minutes")
-    past, later = _split(orders.select("orderId", "timestamp", "features", wait), cutoff)
+    wait = plausible_wait(elapsed("timestamp", "actualDeliveryTime", MINUTE))
+    examples = orders.select("orderId", "timestamp", "features", wait.alias("actual_minutes"))
+    past, later = _split(examples, cutoff)
     scored = DeliveryTimeModel.fit(past).predict(later)
     return scored.select("orderId", "actual_minutes", "predicted_minutes")
 
 
-def predict_cancellation(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_cancellation(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The predicted risk that each later order is cancelled, and whether it was."""
     cancellations = read_events(spark, data_dir, catalog.CANCELLATIONS)
     flags = cancellations.select("orderId", F.lit(True).alias("cancelled"))
@@ -73,13 +78,17 @@ def predict_rating_from_comment(
     return scored.select("reviewId", "overallRating", "predicted")
 
 
-def recommend_restaurants(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def recommend_restaurants(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Five restaurants for each customer that they had not tried before the cut-off."""
-    return recommend(read_events(spark, data_dir, catalog.PLACED).where(F.col("timestamp") < cutoff))
+    return recommend(read_period(spark, data_dir, catalog.PLACED, end=cutoff))
 
 
-def forecast_hourly_orders(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The predicted and the actual orders of each town in every hour of the week after the cut-off."""
+def forecast_hourly_orders(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Each town's predicted and actual orders in every hour of the week after the cut-off."""
     placed = read_events(spark, data_dir, catalog.PLACED).dropna(subset="timestamp")
     towns = restaurant_towns(read_events(spark, data_dir, catalog.RESTAURANTS))
     hourly = materialize(
@@ -87,6 +96,6 @@ def forecast_hourly_orders(spark: SparkSession, data_dir: str, cutoff: datetime
         .groupBy("town", period_start("timestamp", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("orders"))
     )
-    return forecast_orders(hourly, cutoff).join(hourly, ["town", "hour_start"], "left").select(
-        "town", "hour_start", F.coalesce("orders", F.lit(0)).alias("actual_orders"), "predicted_orders"
-    )
+    actual = F.coalesce("orders", F.lit(0)).alias("actual_orders")
+    compared = forecast_orders(hourly, cutoff).join(hourly, ["town", "hour_start"], "left")
+    return compared.select("town", "hour_start", actual, "predicted_orders")

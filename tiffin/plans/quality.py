@@ -12,7 +12,6 @@ from tiffin.operators.ordered import max_before, previous, scan
 from tiffin.operators.repair import repair_columns
 from tiffin.operators.rows import labels, stack
 from tiffin.sources.tables import read_events, read_log
-from tiffin.storage import materialize
 from tiffin.streaming.runtime import ALLOWED_DELAY
 
 _PARTITION = ["topic", "partition_no"]
@@ -21,7 +20,10 @@ _OFFSETS_PER_BLOCK = 65_536
 # For each column that names things, the columns that refer to it.
 _LINKS = {
     (catalog.USERS, "id"): [(catalog.PLACED, "customerId")],
-    (catalog.RESTAURANTS, "id"): [(catalog.PLACED, "restaurantId"), (catalog.MENU_ITEMS, "restaurantID")],
+    (catalog.RESTAURANTS, "id"): [
+        (catalog.PLACED, "restaurantId"),
+        (catalog.MENU_ITEMS, "restaurantID"),
+    ],
     (catalog.COURIERS, "id"): [(catalog.LOCATIONS, "partnerId")],
     (catalog.PLACED, "orderId"): [(catalog.DELIVERIES, "orderId"), (catalog.REVIEWS, "orderId")],
 }
@@ -53,7 +55,7 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = catalog.schema_of(topic)
         flags = F.transform(
             F.array(parse_payload(schema)),
-            lambda event: F.array(*(checked(each, event[each.name]).isNotNull() for each in schema)),
+            lambda row: F.array(*(checked(each, row[each.name]).isNotNull() for each in schema)),
         )
         return F.when(F.col("topic") == topic, flags[0])
 
@@ -97,7 +99,8 @@ def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ``declared_as`` names the field that a key misspells only in its case.
     """
     undeclared = F.array_except(F.map_keys(payload_entries()), _declared_fields())
-    lookalikes = F.filter(_declared_fields(), lambda name: ascii_lower(name) == ascii_lower("json_key"))
+    folded_key = ascii_lower("json_key")
+    lookalikes = F.filter(_declared_fields(), lambda name: ascii_lower(name) == folded_key)
     return (
         _catalog_messages(spark, data_dir)
         .select("topic", "broker_time", F.explode(undeclared).alias("json_key"))
@@ -151,7 +154,8 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     if a watermark with that delay, kept per partition, would already have passed it.
     """
     keep = [*_PARTITION, "offset_no", "broker_time"]
-    timed = materialize(decode(read_log(spark, data_dir), catalog.TOPICS, ["timestamp"], keep).dropna())
+    events = decode(read_log(spark, data_dir), catalog.TOPICS, ["timestamp"], keep)
+    timed = events.dropna(subset="timestamp")
     lags = quantiles.rank_values(
         scan(timed, _PARTITION, ["offset_no"], newest=max_before("timestamp")),
         ["topic"],
@@ -169,6 +173,45 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each topic's payloads are delivered again, and how much later at most.
+
+    ``longest_delay``, in seconds, is how long a consumer must remember a payload to know it again.
+    """
+    payloads = (
+        read_log(spark, data_dir)
+        .dropna(subset="value")
+        .groupBy("topic", F.unhex(F.sha2("value", 256)).alias("fingerprint"))
+        .agg(
+            F.count("*").alias("copies"),
+            elapsed(F.min("broker_time"), F.max("broker_time"), SECOND).alias("delay"),
+        )
+    )
+    return payloads.groupBy("topic").agg(
+        F.count("*").alias("payload_count"),
+        F.sum(F.col("copies") - 1).alias("redelivery_count"),
+        F.max("copies").alias("most_copies"),
+        F.max(F.when(F.col("copies") > 1, F.col("delay"))).alias("longest_delay"),
+    )
+
+
+def partition_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic is spread over its partitions, and which key weighs most on each."""
+    keys = read_log(spark, data_dir).groupBy(*_PARTITION, "message_key").agg(
+        F.count("*").alias("messages"), F.sum(F.octet_length("value")).alias("bytes")
+    )
+    heaviness = F.struct((-F.col("messages")).alias("falling"), "message_key")
+    heaviest = F.min(F.when(F.col("message_key").isNotNull(), heaviness))
+    partitions = keys.groupBy(*_PARTITION).agg(
+        F.sum("messages").alias("message_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("payload_bytes"),
+        heaviest["message_key"].alias("top_key"),
+        (-heaviest["falling"]).alias("top_key_count"),
+    )
+    in_topic = F.sum("message_count").over(Window.partitionBy("topic"))
+    return partitions.withColumn("topic_share", F.col("message_count") / in_topic)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the landed tables, how many of its ids lead nowhere."""
     return stack(_audit_links(spark, data_dir, *links) for links in _LINKS.items())

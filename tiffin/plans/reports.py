@@ -1,4 +1,4 @@
-"""The exploratory reports on the landed tables: whole, and section by section with typed columns."""
+"""The exploratory reports on the landed tables: whole, and by section with typed columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +115,8 @@ def measure_summaries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of delivery minutes for each hour of day, at plotting accuracy."""
     deliveries = read_events(spark, data_dir, catalog.DELIVERIES)
-    hours = Distribution(deliveries.withColumn("hour", utc_hour("timestamp")), "hour", delivery_minutes())
+    by_hour = deliveries.withColumn("hour", utc_hour("timestamp"))
+    hours = Distribution(by_hour, "hour", delivery_minutes())
     return hours.density(exact=False).drop("x")
 
 

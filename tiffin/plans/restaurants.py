@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.entities import per_order, restaurant_towns
+from tiffin.functions import record
 from tiffin.functions.measures import finite, money_total, pair_count, pearson
 from tiffin.functions.times import utc_date
 from tiffin.operators import quantiles
@@ -74,7 +75,8 @@ def kitchen_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def closings(topic: str, field: str) -> DataFrame:
-        return read_events(spark, data_dir, topic).select("orderId", F.col(field).alias("closed_at"))
+        events = read_events(spark, data_dir, topic)
+        return events.select("orderId", F.col(field).alias("closed_at"))
 
     orders = per_order(
         read_events(spark, data_dir, catalog.PLACED).select("orderId", "restaurantId", "timestamp"),
@@ -83,8 +85,9 @@ def kitchen_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("restaurantId").isNotNull() & (F.col("closed_at") > F.col("timestamp")))
     # An order's reading sorts after all changes of the same instant, so it takes them all in.
     moments = [
-        F.struct(F.col(time).alias("time"), F.lit(change).alias("change"), F.lit(not change).alias("is_reading"))
-        for time, change in (("timestamp", 1), ("closed_at", -1), ("timestamp", 0))
+        record(time=F.col("timestamp"), change=1, is_reading=False),
+        record(time=F.col("timestamp"), change=0, is_reading=True),
+        record(time=F.col("closed_at"), change=-1, is_reading=False),
     ]
     reports = (
         read_events(spark, data_dir, catalog.KITCHEN_STATUS)
@@ -108,12 +111,7 @@ def kitchen_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_correlation_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's correlations between ratings: does food or delivery drive the overall?"""
     pairs = [
-        F.struct(
-            F.lit(x).alias("x"),
-            F.lit(y).alias("y"),
-            pair_count(x, y).alias("pair_count"),
-            pearson(x, y).alias("r"),
-        )
+        record(x=x, y=y, pair_count=pair_count(x, y), r=pearson(x, y))
         for x, y in combinations(catalog.RATINGS, 2)
     ]
     reviews = read_events(spark, data_dir, catalog.REVIEWS).dropna(subset="restaurantId")
@@ -145,7 +143,9 @@ def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adjusted_restaurant_ratings(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
+def adjusted_restaurant_ratings(
+    spark: SparkSession, data_dir: str, penalty: float = 5.0
+) -> DataFrame:
     """Food ratings corrected for harsh or generous customers, and for having few reviews."""
     scores = (
         read_events(spark, data_dir, catalog.REVIEWS)
@@ -154,4 +154,5 @@ def adjusted_restaurant_ratings(spark: SparkSession, data_dir: str, penalty: flo
         .dropna(subset=["subject", "rater", "score"])
         .distinct()
     )
-    return adjusted_means(scores, penalty).toDF("restaurantId", "review_count", "raw_mean", "adjusted")
+    adjusted = adjusted_means(scores, penalty)
+    return adjusted.withColumnsRenamed({"subject": "restaurantId", "score_count": "review_count"})

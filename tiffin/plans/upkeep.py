@@ -57,7 +57,8 @@ def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dish's price versions from the landed menu events, with the logged ones merged in."""
     history = PriceHistory(spark, new_work_folder(spark, "prices"))
     history.merge(read_events(spark, data_dir, catalog.MENU_ITEMS))
-    history.merge(decode(read_log(spark, data_dir), catalog.MENU_ITEMS, ["id", "timestamp", "price"]))
+    log = read_log(spark, data_dir)
+    history.merge(decode(log, catalog.MENU_ITEMS, ["id", "timestamp", "price"]))
     return history.read()
 
 

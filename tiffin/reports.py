@@ -74,7 +74,8 @@ class Report:
         figures = [
             F.col(name).cast("double").alias(label) for name, label in zip(SUMMARY, _SUMMARY_LABELS)
         ]
-        summary = self.summary().select("measure", *figures).unpivot("measure", None, "name", "value")
+        captioned = self.summary().select("measure", *figures)
+        summary = captioned.unpivot("measure", None, "name", "value")
         return stack([
             as_section(summary, "summary", "name", "value", "measure"),
             as_section(self.histogram(), "histogram", "bin", "value_count", "measure"),
@@ -124,7 +125,9 @@ class DeliveryReport(Report):
     topic = catalog.DELIVERIES
     measures = ("delivery_time",)
 
-    def __init__(self, events: DataFrame, start: str = "timestamp", end: str = "actualDeliveryTime"):
+    def __init__(
+        self, events: DataFrame, start: str = "timestamp", end: str = "actualDeliveryTime"
+    ):
         super().__init__(events.withColumn("delivery_time", delivery_minutes(start, end)))
 
     def hourly_means(self) -> DataFrame:

@@ -80,7 +80,8 @@ class KeyedTable:
             "commit", F.substring("commit", 1, _NUMBER_DIGITS).cast("long")
         )
         newest = changes.groupBy(*keys).agg(F.max("commit").alias("commit"))
-        return self._apply(snapshot, lookup(changes, newest, [*keys, "commit"], "left_semi"), newest)
+        last_changes = lookup(changes, newest, [*keys, "commit"], "left_semi")
+        return self._apply(snapshot, last_changes, newest)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and drop the other ``deleted`` keys."""
@@ -92,7 +93,8 @@ class KeyedTable:
             return
         changes = rows.withColumn("deleted", F.lit(False))
         if deleted is not None:
-            changes = stack([changes, deleted.select(*self._spec.keys, F.lit(True).alias("deleted"))])
+            tombstones = deleted.select(*self._spec.keys, F.lit(True).alias("deleted"))
+            changes = stack([changes, tombstones])
         if len(commits) < self._spec.snapshot_every:
             self._write(changes, number, "changes")
             return

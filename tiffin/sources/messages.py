@@ -28,8 +28,8 @@ class Start(StrEnum):
 class MessageSource(Protocol):
     """Anything that messages can be streamed from."""
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str) -> DataFrame:
-        """The messages of ``topics``, or of all topics, for the consumer at ``checkpoint``."""
+    def stream(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        """Messages for the consumer at ``checkpoint``. No ``topics`` means all of them."""
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class BrokerSource:
     start: Start = Start.LATEST
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self, topics: Sequence[str] | None) -> dict[str, str]:
+    def reader_options(self, topics: Sequence[str]) -> dict[str, str]:
         """The connector's options. Expired offsets are skipped instead of failing the job."""
         # The broker's own bookkeeping topics begin with an underscore.
         wanted = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
@@ -57,7 +57,7 @@ class BrokerSource:
             **self.options,
         }
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.reader_options(topics)).load()
         return as_messages(records)
 
@@ -102,7 +102,7 @@ class ArchiveSource:
     subscribed_at: datetime | None = None
     batch_bytes: int = 256 * 2**30
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
         # A file stream accepts a single file only if it is given as a pattern.
         parent, slash, name = self.path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
@@ -122,12 +122,12 @@ class ArchiveSource:
             .drop("position")
         )
 
-    def _latest_positions(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
+    def _latest_positions(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         backlog = _of_topics(spark.read.schema(catalog.MESSAGE).parquet(self.path), topics)
         if self.subscribed_at is not None:
             backlog = backlog.where(F.col("broker_time") < self.subscribed_at)
         return backlog.groupBy("topic", "partition_no").agg(F.max("offset_no").alias("position"))
 
 
-def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+def _of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

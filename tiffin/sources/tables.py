@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.formats import file_format_named
-from tiffin.functions.times import CALENDAR
+from tiffin.functions.times import CALENDAR, calendar_columns
 from tiffin.storage import exists
 
 LOG_TABLE = "topic_messages"
@@ -50,7 +50,7 @@ def read_period(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """A topic's events from ``start`` up to but excluding ``end``, with their folders' columns.
+    """A topic's events from ``start`` up to but excluding ``end``, with their calendar columns.
 
     A filter on the time alone would open every folder, so calendar folders are filtered too,
     whether or not they have a year level.
@@ -58,21 +58,27 @@ def read_period(
     if any(moment is not None and moment.tzinfo is None for moment in (start, end)):
         raise ValueError("start and end need a time zone")
     events = _read_with_folders(spark, root, topic)
-    levels = [name for name in CALENDAR if name in events.columns]
-    first, last = (start, end and end - timedelta.resolution)
-    after_first = before_last = F.lit(True)
-    if first is not None:
+    folders = {name: F.col(name).cast("int") for name in CALENDAR if name in events.columns}
+    events = events.withColumns(calendar_columns() | folders)
+    first = last = None
+    if start is not None:
+        first = start.astimezone(UTC)
         events = events.where(F.col("timestamp") >= first)
-        after_first = _folder_offset(levels, first) >= 0
-    if last is not None:
+    if end is not None:
+        last = end.astimezone(UTC) - timedelta.resolution
         events = events.where(F.col("timestamp") <= last)
-        before_last = _folder_offset(levels, last) <= 0
-    if "year" in levels:
-        return events.where(after_first & before_last)
+    return events.where(_folders_between(list(folders), first, last))
+
+
+def _folders_between(levels: list[str], first: datetime | None, last: datetime | None) -> Column:
+    """Whether a folder with these calendar levels can hold rows from ``first`` to ``last``."""
+    after_first = _folder_offset(levels, first) >= 0 if first else F.lit(True)
+    before_last = _folder_offset(levels, last) <= 0 if last else F.lit(True)
     # Without a year level the folders form a cycle, and a period may wrap around its end.
-    new_years = first and last and last.astimezone(UTC).year - first.astimezone(UTC).year
-    within = {0: after_first & before_last, 1: after_first | before_last}
-    return events.where(within.get(new_years, F.lit(True)))
+    new_years = last.year - first.year if first and last else None
+    if "year" in levels or new_years == 0:
+        return after_first & before_last
+    return after_first | before_last if new_years == 1 else F.lit(True)
 
 
 def _read_with_folders(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -83,5 +89,5 @@ def _folder_offset(levels: list[str], moment: datetime) -> Column:
     """Negative for folders before that of ``moment``, zero for its own, positive for later ones."""
     offset = F.lit(0).cast("long")
     for name in levels:
-        offset = offset * 100 + F.col(name).cast("int") - getattr(moment.astimezone(UTC), name)
+        offset = offset * 100 + F.col(name) - getattr(moment, name)
     return offset

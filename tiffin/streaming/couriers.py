@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin import catalog
@@ -96,7 +96,7 @@ def _add_pings(table: KeyedTable, pings: DataFrame, gap: timedelta) -> None:
 
 def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("partnerId").orderBy("started_at", "ended_at")
-    covered: Column = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("started_at") > shifted(covered, gap))
         .withColumn("session_no", F.count_if("opens").over(in_order))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
-from tiffin.functions.times import CALENDAR, MINUTE
+from tiffin.functions.times import CALENDAR, MINUTE, calendar_columns
 from tiffin.operators.decoding import decode, with_calendar
 from tiffin.sinks.events import file_sink
 from tiffin.sources.tables import LOG_TABLE
@@ -24,8 +24,9 @@ def start_ingest(
     Every message becomes exactly one row, in the folder of its event time. The watermark only
     reports progress: no step holds state, so late rows are landed like all others.
     """
+    calendar = calendar_columns()
     for topic in topics:
-        events = with_calendar(decode(setup.messages(spark, topic, topic), topic))
+        events = decode(setup.messages(spark, topic, topic), topic).withColumns(calendar)
         events = events.withWatermark("timestamp", f"{ALLOWED_DELAY // MINUTE} minutes")
         sink = file_sink(events, setup.output(topic), partition_by, file_format)
         yield setup.start(spark, topic, sink)

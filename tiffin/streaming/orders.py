@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tiffin import catalog
 from tiffin.entities import latest_profiles
@@ -108,14 +109,16 @@ def start_enriched_orders(
 def read_enriched_orders(spark: SparkSession, output_root: str) -> DataFrame:
     """The orders that ``start_enriched_orders`` has landed."""
     position = [catalog.MESSAGE[name] for name in ("partition_no", "offset_no")]
-    details = [T.StructField(name, catalog.TEXT) for name in ("town", "cuisines", "dietRestrictions")]
+    names = ("town", "cuisines", "dietRestrictions")
+    details = [T.StructField(name, catalog.TEXT) for name in names]
     schema = T.StructType([*position, *catalog.schema_of(catalog.PLACED), *details])
     return spark.read.schema(schema).parquet(f"{output_root}/{ENRICHED_ORDERS}")
 
 
-def _land_by_date(setup: StreamSetup, name: str, orders: DataFrame):
+def _land_by_date(setup: StreamSetup, name: str, orders: DataFrame) -> StreamingQuery:
     dated = orders.withColumn("order_date", utc_date("timestamp"))
-    return setup.start(orders.sparkSession, name, file_sink(dated, setup.output(name), ["order_date"]))
+    sink = file_sink(dated, setup.output(name), ["order_date"])
+    return setup.start(orders.sparkSession, name, sink)
 
 
 def start_order_status(spark: SparkSession, setup: StreamSetup) -> Queries:

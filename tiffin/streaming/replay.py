@@ -17,7 +17,9 @@ def replay_setup(spark: SparkSession, data_dir: str) -> StreamSetup:
     return StreamSetup(source, f"{folder}/tables", f"{folder}/checkpoints", AVAILABLE_NOW)
 
 
-def replay(spark: SparkSession, data_dir: str, start: Callable[..., Queries], **options) -> StreamSetup:
+def replay(
+    spark: SparkSession, data_dir: str, start: Callable[..., Queries], **options
+) -> StreamSetup:
     """Run the job ``start`` over the whole log. The setup returned says where it wrote."""
     setup = replay_setup(spark, data_dir)
     supervise(start(spark, setup, **options))

@@ -1,6 +1,7 @@
 """Starting, watching and stopping streaming queries."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiffin.session import default_settings
+from tiffin.session import default_settings, is_local, shuffle_partitions
 from tiffin.sinks.keyed import KeyedTable, TableSpec
 from tiffin.sources.messages import MessageSource
 
@@ -69,8 +70,9 @@ class StreamSetup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.trigger)
-        with default_settings(spark, _STATE_SETTINGS):
-            return writer.start(queryName=self.output(name), checkpointLocation=self.checkpoint(name))
+        writer = writer.option("checkpointLocation", self.checkpoint(name))
+        with default_settings(spark, _STATE_SETTINGS | _state_partitions(spark)):
+            return writer.queryName(self.output(name)).start()
 
     def on_updates(
         self, name: str, aggregate: DataFrame, handle: Callable[[DataFrame], None]
@@ -85,7 +87,15 @@ class StreamSetup:
 
         Changed rows carry totals, not differences, so a replayed batch changes nothing.
         """
-        return self.on_updates(spec.name, aggregate, self.table(aggregate.sparkSession, spec).upsert)
+        table = self.table(aggregate.sparkSession, spec)
+        return self.on_updates(spec.name, aggregate, table.upsert)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """State keeps its first partitioning for good: one per core, and room for a cluster to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    count = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    return {"spark.sql.shuffle.partitions": str(count)}
 
 
 @contextmanager
@@ -112,6 +122,12 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
             active[0].awaitTermination(_POLL_SECONDS)
 
 
+def catch_up(queries: Iterable[StreamingQuery]) -> None:
+    """Run standing queries until each has nothing left to read, and then stop them."""
+    with running(queries) as started, ThreadPoolExecutor() as waiters:
+        list(waiters.map(StreamingQuery.processAllAvailable, started))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while the block uses it more than once."""
