@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import Archive, final_plan
 from tiffin import catalog
 from tiffin.operators.decoding import decode
 from tiffin.operators.joins import lookup
 from tiffin.operators.ranking import top_k
 from tiffin.plans import reports, restaurants
 from tiffin.session import default_settings
-from tiffin.sources.tables import read_events, read_log
+from tiffin.sources.tables import LOG_TABLE, read_events, read_log
 
 
 def test_the_top_ten_reads_one_column_and_sorts_nothing(spark, sample_tables):
@@ -19,12 +19,20 @@ def test_the_top_ten_reads_one_column_and_sorts_nothing(spark, sample_tables):
     assert "TakeOrderedAndProject" in plan and "partial_count" in plan
 
 
-def test_decoding_pushes_the_topic_down_and_parses_typed_fields_once(spark, sample_tables):
-    events = decode(read_log(spark, sample_tables), catalog.PLACED, ["orderId", "timestamp"])
+def test_decoding_pushes_the_topic_down_and_parses_typed_fields_once(spark, tmp_path):
+    Archive(tmp_path / LOG_TABLE).deliver(catalog.PLACED, {"orderId": "o", "timestamp": 1})
+    events = decode(read_log(spark, str(tmp_path)), catalog.PLACED, ["orderId", "timestamp"])
     plan = final_plan(events.where("orderId IS NOT NULL AND timestamp IS NOT NULL"))
     assert f"EqualTo(topic,{catalog.PLACED})" in plan
     assert "ReadSchema: struct<topic:string,value:binary>" in plan
     assert plan.count("from_json(StructField") == 1
+    assert "Exchange" not in plan
+
+
+def test_a_log_of_one_row_group_is_parsed_on_all_cores(spark, sample_tables):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = read_log(spark, sample_tables).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == (cores if cores > 2 else 1)
 
 
 def test_four_tables_are_combined_without_a_join(spark, sample_tables):

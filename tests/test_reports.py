@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import at, events, frame, kernel_density
+from tests.support import assert_same_rows, at, events, frame, kernel_density, rows_of
 from tiffin import catalog
 from tiffin.operators.distribution import Distribution, correlation_matrix
 from tiffin.reports import DeliveryReport, OrderReport
@@ -90,6 +90,11 @@ def test_series_and_rankings_come_in_reading_order(spark):
     assert report.top_restaurants(2).collect() == [("c", 2), ("a", 1)]
 
 
+def test_the_quick_summary_equals_the_exact_one_on_few_rows(spark):
+    report = OrderReport(events(spark, catalog.PLACED, [{"totalAmount": x} for x in AMOUNTS]))
+    assert_same_rows(report.summary(exact=False), rows_of(report.summary()))
+
+
 def test_delivery_minutes_use_whole_seconds_between_any_two_times(spark):
     delivery = {
         "timestamp": at(0.015), "estimatedDeliveryTime": at(3), "actualDeliveryTime": at(1.001)

@@ -83,8 +83,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in JOBS.items():
-        print(f"{name:34}{job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def _session(task: str) -> SparkSession:

@@ -38,7 +38,7 @@ def cluster_points(points: DataFrame, key: str, k: int, tolerance: float = 0.000
     finished = []
     for _ in range(_MAX_STEPS):
         clusters = _assign(lookup(spots, unsettled, key, "inner"), key, k)
-        groups = as_table(_review(clusters, key, k, tolerance), "clusters")
+        groups = as_table(_assess(clusters, key, k, tolerance), "clusters")
         finished.append(groups.where("settled").select(key, F.posexplode("clusters")))
         unsettled = groups.where(~F.col("settled")).select(key, "scale", "centres")
         if unsettled.isEmpty():
@@ -64,14 +64,18 @@ def _squared_distance(one: Column, other: Column) -> Column:
 
 
 def _starting_centres(spots: DataFrame, key: str, k: int) -> DataFrame:
-    middles = spots.groupBy(key).agg(F.struct(_mean("lat"), _mean("lon")).alias("middle"))
+    latitude = F.round(F.sum(F.col("lat") * F.col("weight")) / F.sum("weight"), 9)
+    middles = spots.groupBy(key).agg(
+        F.struct(_mean("lat"), _mean("lon")).alias("middle"),
+        F.cos(F.radians(latitude)).alias("scale"),
+    )
     cell = [
         F.rint(F.asinh((F.col(name) - F.col("middle")[name]) / _GRID_CORE_DEGREES) * _GRID_CELLS)
         for name in ("lat", "lon")
     ]
     summary = (
         lookup(spots, middles, key, "inner")
-        .groupBy(key, F.cos(F.radians("middle.lat")).alias("scale"), *cell)
+        .groupBy(key, "scale", *cell)
         .agg(_mean("lat"), _mean("lon"), F.sum("weight").alias("weight"))
         .select(key, "scale", "lat", "lon", "weight")
     )
@@ -127,7 +131,7 @@ def _assign(spots: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
-def _review(clusters: DataFrame, key: str, k: int, tolerance: float) -> DataFrame:
+def _assess(clusters: DataFrame, key: str, k: int, tolerance: float) -> DataFrame:
     """Per group: its clusters, whether they have settled, and the centres to try next if not."""
     groups = clusters.groupBy(key, "scale").agg(
         F.array_sort(F.collect_list(F.struct("centre", "point_count", "mean", "stray"))).alias(

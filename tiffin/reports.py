@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tiffin import catalog
 from tiffin.entities import delivery_minutes
 from tiffin.functions.times import utc_hour
-from tiffin.operators.distribution import CURVE_POINTS, SUMMARY, Distribution, correlation_matrix
+from tiffin.operators.distribution import (
+    CURVE_POINTS,
+    SUMMARY,
+    Distribution,
+    approximate_summary,
+    correlation_matrix,
+)
 from tiffin.operators.rows import stack
 from tiffin.sources.tables import read_events
 
@@ -49,9 +55,14 @@ class Report:
     def _distribution(self) -> Distribution:
         return Distribution.of_columns(self.events, self.measures)
 
-    def summary(self) -> DataFrame:
-        """Count, mean, standard deviation, extremes and exact quartiles of each measure."""
-        return self._distribution.summary()
+    def summary(self, exact: bool = True) -> DataFrame:
+        """Count, mean, standard deviation, extremes and quartiles of each measure.
+
+        With ``exact`` off, the quartiles are estimated, and the summary takes a single stage.
+        """
+        if exact:
+            return self._distribution.summary()
+        return approximate_summary(self.events, self.measures)
 
     def histogram(self, bins: int | None = None) -> DataFrame:
         """Each measure's histogram, by default with as many bins as suit the data."""

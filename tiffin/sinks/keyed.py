@@ -107,7 +107,7 @@ class KeyedTable:
 
     def _apply(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
         keys = self._spec.keys
-        untouched = lookup(stored, changed_keys.select(*keys), keys, "left_anti")
+        untouched = lookup(stored, changed_keys.select(*keys).distinct(), keys, "left_anti")
         return stack([untouched, changes.where(~F.col("deleted")).select(*self._schema.names)])
 
     def _live_commits(self) -> list[_Commit]:

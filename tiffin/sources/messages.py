@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tiffin.sources.tables import spread_for_parsing
 from tiffin.storage import exists, is_file
 
 _START_POSITIONS = TableSpec(
@@ -108,7 +109,14 @@ class ArchiveSource:
         path = f"{parent}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
         reader = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
         messages = _of_topics(reader.schema(catalog.MESSAGE).parquet(path), topics)
-
+        # A single topic is a small part of a file, and spreading it would only multiply its output.
+        if len(topics) != 1:
+            messages = spread_for_parsing(messages, self.path)
+        return self._from_start(messages, topics, checkpoint)
+
+    def _from_start(self, messages: DataFrame, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        """Skip the backlog if the consumer began at the latest positions, which it then keeps."""
+        spark = messages.sparkSession
         positions = KeyedTable(spark, checkpoint, _START_POSITIONS)
         is_new = not positions.exists() and not exists(spark, f"{checkpoint}/metadata")
         if is_new and self.start == Start.LATEST:

@@ -6,6 +6,7 @@ loss of an executor never loses data.
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def new_work_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that no other run uses, under ``parent`` or else in the shared folder."""
+    return f"{parent or shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -37,14 +38,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to a new Parquet table in the shared folder and read it back.
+def as_table(frame: DataFrame, label: str, parent: str | None = None) -> DataFrame:
+    """Write a frame to a Parquet table in a new work folder and read it back.
 
     Unlike a checkpoint, a table tells the planner its true size, so a join with it is broadcast
     exactly when it is small enough.
     """
     spark = frame.sparkSession
-    path = new_work_folder(spark, label)
+    path = new_work_folder(spark, label, parent)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -61,6 +62,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share reading it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = hadoop_path(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that hold ``file_name``."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{file_name}")

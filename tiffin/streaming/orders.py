@@ -101,8 +101,8 @@ def start_enriched_orders(
     )
     messages = setup.messages(spark, ENRICHED_ORDERS, catalog.PLACED)
     orders = decode(messages, catalog.PLACED, keep=["partition_no", "offset_no"])
-    orders = lookup(orders, as_table(restaurants, "restaurants"), "restaurantId")
-    orders = lookup(orders, as_table(customers, "customers"), "customerId")
+    for key, profiles in (("restaurantId", restaurants), ("customerId", customers)):
+        orders = lookup(orders, as_table(profiles, "profiles", setup.checkpoint_root), key)
     yield _land_by_date(setup, ENRICHED_ORDERS, orders)
 
 
