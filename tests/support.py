@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiffin import catalog
+from tiffin.operators.ordered import MIN_SLICE_ROWS
 
 Payload = dict | bytes | None
 
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=UTC)
 
-# Small inputs are planned like large ones when partitions are not merged and nothing is broadcast.
+# Plans small inputs like large ones: groups are sliced, and nothing is merged or broadcast.
 AS_IF_LARGE = {
+    MIN_SLICE_ROWS: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -5,9 +5,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, frame, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from tiffin import catalog
 from tiffin.models.comment_rating import CommentRatingModel
+from tiffin.models.demand_forecast import forecast_orders
 from tiffin.models.recommendations import recommend
 from tiffin.plans import predictions
 from tiffin.plans.definitions import self_contained
@@ -185,6 +186,21 @@ def test_the_whole_comment_counts_but_not_its_case(spark):
     assert long_praise > long_blame + 1
 
 
+def test_the_forecast_repeats_a_steady_rhythm_and_ignores_a_burst(spark):
+    def usual(hour):
+        return (10 + hour.hour) * (2 if hour.isoweekday() == 6 else 1)
+
+    past = [at(-60 * hours) for hours in range(1, 697)]
+    steady = [("town", hour, usual(hour)) for hour in past]
+    flooded = [("town", past[0], 1_000_000), *steady[1:]]
+    for history, tolerance in ((steady, 1e-9), (flooded, 0.15)):
+        hourly = frame(spark, "town string, hour_start timestamp, orders long", history)
+        forecast = rows_of(forecast_orders(hourly, at(0)))
+        assert len(forecast) == 168
+        for _, hour, predicted in forecast:
+            assert predicted == pytest.approx(usual(hour), rel=tolerance)
+
+
 def test_a_list_is_short_only_when_too_few_restaurants_are_left(spark):
     visits = [("glutton", name) for name in "abcdefg"] + [("loner", "h"), ("other", "i")]
     visits += [("completist", name) for name in "abcdefghi"]

@@ -8,7 +8,7 @@ market's rhythm and a large one keeps its own.
 from collections import Counter
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import DAY, HOUR, SECOND, utc_hour, utc_weekday
@@ -42,7 +42,8 @@ def forecast_orders(
         hours = [orders_when(hour == n) for n in range(24)]
         return [F.array(*days).alias(f"{prefix}_days"), F.array(*hours).alias(f"{prefix}_hours")]
 
-    history = hourly.where((F.col("hour_start") >= start) & (F.col("hour_start") < cutoff))
+    is_history = (F.col("hour_start") >= start) & (F.col("hour_start") < cutoff)
+    history = _without_bursts(hourly.where(is_history))
     market = history.agg(F.struct(*rhythm("market"))).scalar()
     towns = materialize(
         history.groupBy("town")
@@ -59,6 +60,20 @@ def forecast_orders(
     )
 
 
+def _without_bursts(history: DataFrame) -> DataFrame:
+    """Cut each count to about twice the third highest that the town has at that hour of day.
+
+    A flood of repeated events, or a one-off festival, says nothing about next week.
+    """
+    same_hour = (
+        Window.partitionBy("town", utc_hour("hour_start"))
+        .orderBy(F.desc("orders"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    recurring = F.coalesce(F.nth_value("orders", 3).over(same_hour), F.lit(0))
+    return history.withColumn("orders", F.least("orders", 2 * (recurring + 1)))
+
+
 def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
 

@@ -20,6 +20,9 @@ from tiffin.operators.rows import stack
 from tiffin.session import shuffle_partitions
 from tiffin.storage import materialize
 
+# The session setting for the number of rows below which a group is not worth cutting.
+MIN_SLICE_ROWS = "spark.tiffin.minSliceRows"
+
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
@@ -168,8 +171,12 @@ def _cut_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) ->
     """Where to cut the large groups; None if there are none."""
     if rows.rdd.getNumPartitions() <= 1:
         return None
-    sample_size = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
-    sample = rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
+    spark, count = rows.sparkSession, rows.count()
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
+    slice_rows = max(count / (shuffle_partitions(spark) * _SLICES_PER_TASK), smallest)
+    if count <= slice_rows:
+        return None
+    sample = rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
     ends_a_slice = F.filter(F.sort_array("sampled"), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0)
     # Any cuts give the same result, but every task must see the same ones.
     table = materialize(
