@@ -143,16 +143,16 @@ def test_an_interrupted_price_merge_is_completed_by_a_rerun(spark, tmp_path, mon
 
 def test_a_revenue_increment_rewrites_only_its_dates_and_counts_once(spark, tmp_path, monkeypatch):
     revenue = DailyRevenue(spark, str(tmp_path))
-    revenue.apply(orders(spark, ("a", at(-5), 1.0), ("b", at(5), None)))
+    revenue.merge(orders(spark, ("a", at(-5), 1.0), ("b", at(5), None)))
     files = data_files(tmp_path)
 
     increment = orders(spark, ("late", at(-9), 2.5), ("late", at(-9), 2.5), ("b", at(5), None))
-    fail_after_first_write(monkeypatch, lambda: revenue.apply(increment))
-    revenue.apply(increment)
+    fail_after_first_write(monkeypatch, lambda: revenue.merge(increment))
+    revenue.merge(increment)
     assert {file.parent.name for file in data_files(tmp_path) - files} == {"order_date=2024-12-31"}
 
     files = data_files(tmp_path)
-    revenue.apply(increment)
+    revenue.merge(increment)
     assert data_files(tmp_path) == files
     expected = [(date(2024, 12, 31), None, 2, 3.5), (date(2025, 1, 1), None, 1, 0.0)]
     assert_same_rows(revenue.read(), expected)

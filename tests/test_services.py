@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import MIDNIGHT, at, data_files, frame, rows_of
+from tests.support import MIDNIGHT, at, data_files, events, frame, rows_of
 from tiffin import catalog, cli
+from tiffin.maintenance.daily_revenue import DailyRevenue
 from tiffin.plans.registry import JOBS
 from tiffin.settings import setup_from
+from tiffin.sinks.events import append_batch
 from tiffin.sources.messages import as_messages
 from tiffin.storage import new_work_folder, shared_folder
 from tiffin.streaming.orders import read_unique_orders
@@ -119,6 +121,21 @@ def test_from_messages_to_a_report_on_the_command_line(spark, tiffin, archive, t
     assert read_unique_orders(spark, str(out)).count() == 2
 
 
+def test_tables_are_maintained_from_the_command_line(spark, tiffin, archive, tmp_path):
+    topic, stored = catalog.PLACED, tmp_path / "stored"
+    landed, logged = (dict(orderId=name, timestamp=at(0), totalAmount=2.5) for name in "ab")
+    append_batch(events(spark, topic, [landed]), str(stored / topic))
+    archive.deliver(topic, landed, logged)
+    tiffin("live", "archive")
+
+    tiffin("refresh", "revenue", stored, tmp_path / "derived")
+    tiffin("backfill", tmp_path / "out", stored / topic)
+    tiffin("refresh", "revenue", stored, tmp_path / "derived", "--since", "2025-01-01")
+
+    revenue = DailyRevenue(spark, str(tmp_path / "derived")).read()
+    assert revenue.select("order_count", "revenue").collect() == [(2, 5.0)]
+
+
 def test_every_job_is_listed_with_its_purpose(tiffin):
     lines = [line.split(maxsplit=1) for line in tiffin("list").splitlines()]
     assert [name for name, purpose in lines] == list(JOBS)

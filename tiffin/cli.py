@@ -1,4 +1,4 @@
-"""The command line: the streaming services, the reports, compaction and the ready-made jobs."""
+"""The command line: the streaming services, reports, table maintenance and ready-made jobs."""
 
 import argparse
 import os
@@ -12,11 +12,14 @@ from tiffin import catalog
 from tiffin.formats import FILE_FORMATS
 from tiffin.functions.times import CALENDAR
 from tiffin.maintenance.compaction import compact
+from tiffin.maintenance.daily_revenue import DailyRevenue
+from tiffin.maintenance.price_history import PriceHistory
+from tiffin.maintenance.replay import backfill_orders
 from tiffin.plans.registry import JOBS
 from tiffin.reports import REPORTS
 from tiffin.session import build_session
 from tiffin.settings import setup_from
-from tiffin.sources.tables import read_period
+from tiffin.sources.tables import read_log, read_period
 from tiffin.streaming import couriers, orders, restaurants, validation
 from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import supervise
@@ -36,6 +39,10 @@ _LIVE_VIEWS = {
     "courier_positions": couriers.start_courier_positions,
     "courier_sessions": couriers.start_courier_sessions,
 }
+_DERIVED_TABLES = {
+    "prices": (PriceHistory, catalog.MENU_ITEMS),
+    "revenue": (DailyRevenue, catalog.PLACED),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,6 +83,19 @@ def _compact(options: argparse.Namespace) -> None:
     print(f"{rows} rows written to {options.target}")
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Add the logged orders that a stored order table lacks."""
+    backfill_orders(read_log(_session("backfill"), options.root), options.target)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Merge landed events into the stored price history or daily revenue."""
+    spark = _session("refresh")
+    table, topic = _DERIVED_TABLES[options.table]
+    events = read_period(spark, options.root, topic, options.since, options.until)
+    table(spark, options.target).merge(events)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job."""
     _deliver(JOBS[options.job](_session(options.job), options.root), options.output, options.rows)
@@ -122,19 +142,25 @@ def _parser() -> argparse.ArgumentParser:
     command("live", _live).add_argument("views", nargs="+", choices=_LIVE_VIEWS)
 
     report, run = command("report", _report), command("run", _run)
+    refresh, backfill = command("refresh", _refresh), command("backfill", _backfill)
     report.add_argument("subject", choices=REPORTS)
-    report.add_argument("--since", type=_instant, help="first instant, in ISO-8601; UTC by default")
-    report.add_argument("--until", type=_instant, help="first instant that is left out")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
-    for each in (report, run):
+    refresh.add_argument("table", choices=_DERIVED_TABLES)
+    for each in (report, run, refresh, backfill):
         each.add_argument("root", help="the folder that holds the tables")
+    for each in (report, refresh):
+        each.add_argument("--since", type=_instant, help="first instant; ISO-8601, UTC by default")
+        each.add_argument("--until", type=_instant, help="first instant that is left out")
+    for each in (report, run):
         each.add_argument("--output", help="write Parquet to this new folder instead of printing")
         each.add_argument("--rows", type=int, default=25, help="how many rows to print")
+    refresh.add_argument("target", help="the folder in which the derived table is kept")
+    backfill.add_argument("target", help="the order table to complete")
 
     compaction = command("compact", _compact)
     compaction.add_argument("topic", choices=catalog.TOPICS, metavar="topic")
-    compaction.add_argument("source")
-    compaction.add_argument("target")
+    compaction.add_argument("source", help="the table as it is")
+    compaction.add_argument("target", help="a new folder for the copy")
 
     command("list", _list)
     return parser

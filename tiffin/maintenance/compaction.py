@@ -12,7 +12,7 @@ from tiffin.storage import as_table
 
 
 def compact(
-    spark: SparkSession, topic: str, source: str, target: str, file_bytes: int = 256 * 2**20
+    spark: SparkSession, topic: str, source: str, target: str, file_bytes: int = 128 * 2**20
 ) -> int:
     """Copy a topic's table to year, month, day and hour folders at the new path ``target``.
 

@@ -38,8 +38,8 @@ class DailyRevenue:
         """One row per date and restaurant."""
         return self._totals.read()
 
-    def apply(self, placed: DataFrame) -> None:
-        """Take in order events. Applying the same ones again changes nothing."""
+    def merge(self, placed: DataFrame) -> None:
+        """Take in order events. Merging the same ones again changes nothing."""
         fresh = to_total = materialize(
             placed.dropna(subset=["orderId", "timestamp"])
             .select("orderId", "timestamp", "restaurantId", "totalAmount")

@@ -65,7 +65,7 @@ def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per restaurant from the landed orders, refreshed with each day of the log."""
     revenue = DailyRevenue(spark, new_work_folder(spark, "revenue"))
-    revenue.apply(read_events(spark, data_dir, catalog.PLACED))
+    revenue.merge(read_events(spark, data_dir, catalog.PLACED))
     for batch in daily_batches(read_log(spark, data_dir), catalog.PLACED):
-        revenue.apply(batch)
+        revenue.merge(batch)
     return revenue.read()
