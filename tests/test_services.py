@@ -11,7 +11,7 @@ from tiffin.plans.registry import JOBS
 from tiffin.settings import setup_from
 from tiffin.sinks.events import append_batch
 from tiffin.sources.messages import as_messages
-from tiffin.storage import new_work_folder, shared_folder
+from tiffin.storage import materialize, new_work_folder, shared_folder
 from tiffin.streaming.orders import read_unique_orders
 
 
@@ -77,6 +77,13 @@ def test_work_folders_are_new_and_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_intermediate_results_live_in_the_shared_folder_and_not_on_executors(spark):
+    before = data_files(shared_folder(spark))
+    numbers = materialize(spark.range(10))
+    assert data_files(shared_folder(spark)) - before
+    assert not numbers.is_cached and numbers.count() == 10
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,8 +4,6 @@ Each group's starting centres are fitted in one task on a grid summary of bounde
 steps on all points then run as Spark aggregations, only for the groups that have not settled.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -79,15 +77,17 @@ def _starting_centres(spots: DataFrame, key: str, k: int) -> DataFrame:
         .agg(_mean("lat"), _mean("lon"), F.sum("weight").alias("weight"))
         .select(key, "scale", "lat", "lon", "weight")
     )
-    fitted = summary.groupBy(key).applyInPandas(
-        partial(_fit_summary, k=k), summary.drop("weight").schema
-    )
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        return _fit_summary(cells, k)
+
+    fitted = summary.groupBy(key).applyInPandas(fit, summary.drop("weight").schema)
     return fitted.groupBy(key, "scale").agg(
         F.array_sort(F.collect_set(F.struct("lat", "lon"))).alias("centres")
     )
 
 
-def _fit_summary(cells: pd.DataFrame, *, k: int) -> pd.DataFrame:
+def _fit_summary(cells: pd.DataFrame, k: int) -> pd.DataFrame:
     """Weighted k-means on one group's summary, begun from heavy cells that lie far apart."""
     cells = cells.sort_values(["lat", "lon"])
     spots, weights = cells[["lat", "lon"]].to_numpy(), cells["weight"].to_numpy(dtype=float)
