@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_rows, at, rows_of, run_sql, undo_commit
 from tiffin import catalog
 from tiffin.plans.definitions import definition_of
-from tiffin.sinks.keyed import KeyedTable
+from tiffin.sinks.keyed import KeyedTable, TableSpec
 from tiffin.sources.tables import read_events
 from tiffin.streaming import couriers, orders, restaurants
 from tiffin.streaming.runtime import supervise
@@ -62,6 +62,18 @@ def test_instalments_and_a_crash_change_nothing(spark, archive, setup, awkward_t
     assert_same_rows(actual, rows_of(expected))
 
 
+def test_a_backlog_is_cut_into_batches_whose_totals_survive_snapshots(spark, archive, setup):
+    for topic in ("a", "b", "a", "c", "a"):
+        archive.deliver(topic, None)
+    setup = replace(setup, source=replace(setup.source, batch_bytes=1))
+    spec = TableSpec("volumes", "topic string, count long", ("topic",), snapshot_every=2)
+    supervise([setup.keep_current(spec, setup.messages(spark, spec.name).groupBy("topic").count())])
+
+    volumes = setup.table(spark, spec)
+    assert volumes.upsert_count() == 5
+    assert_same_rows(volumes.read(), [("a", 3), ("b", 1), ("c", 1)])
+
+
 def test_untimely_orders_go_to_the_side_table(spark, archive, setup):
     times = [at(20), at(40), at(19.99), at(40.01), None]
     archive.deliver(catalog.PLACED, *({"timestamp": time} for time in times), sent=at(30))

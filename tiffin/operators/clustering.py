@@ -5,7 +5,7 @@ steps on all points then run as Spark aggregations, only for the groups that hav
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,20 +78,21 @@ def _starting_centres(spots: DataFrame, key: str, k: int) -> DataFrame:
         .select(key, "scale", "lat", "lon", "weight")
     )
 
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+    def fit(cells: pa.Table) -> pa.Table:
         return _fit_summary(cells, k)
 
-    fitted = summary.groupBy(key).applyInPandas(fit, summary.drop("weight").schema)
+    fitted = summary.groupBy(key).applyInArrow(fit, summary.drop("weight").schema)
     return fitted.groupBy(key, "scale").agg(
         F.array_sort(F.collect_set(F.struct("lat", "lon"))).alias("centres")
     )
 
 
-def _fit_summary(cells: pd.DataFrame, k: int) -> pd.DataFrame:
+def _fit_summary(cells: pa.Table, k: int) -> pa.Table:
     """Weighted k-means on one group's summary, begun from heavy cells that lie far apart."""
-    cells = cells.sort_values(["lat", "lon"])
-    spots, weights = cells[["lat", "lon"]].to_numpy(), cells["weight"].to_numpy(dtype=float)
-    scale = cells["scale"].iloc[0]
+    lat, lon, weights = (cells[name].to_numpy() for name in ("lat", "lon", "weight"))
+    order = np.lexsort((lon, lat))
+    spots, weights = np.column_stack([lat, lon])[order], weights[order].astype(float)
+    scale = cells["scale"][0].as_py()
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         north, east = spots[:, 0] - centres[:, :1], (spots[:, 1] - centres[:, 1:]) * scale
@@ -108,8 +109,8 @@ def _fit_summary(cells: pd.DataFrame, k: int) -> pd.DataFrame:
             break
         mass, *moments = (np.bincount(owners, each) for each in (weights, *(spots.T * weights)))
         centres = np.column_stack(moments)[mass > 0] / mass[mass > 0, None]
-    first_rows = cells.drop(columns="weight").head(len(centres))
-    return first_rows.assign(lat=centres[:, 0], lon=centres[:, 1])
+    group = cells.drop_columns(["lat", "lon", "weight"]).slice(0, len(centres))
+    return group.append_column("lat", [centres[:, 0]]).append_column("lon", [centres[:, 1]])
 
 
 def _assign(spots: DataFrame, key: str, k: int) -> DataFrame:

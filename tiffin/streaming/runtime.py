@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_STARTING = Lock()
 
 Queries = Iterator[StreamingQuery]
 
@@ -71,7 +74,7 @@ class StreamSetup:
         else:
             writer = writer.trigger(processingTime=self.trigger)
         writer = writer.option("checkpointLocation", self.checkpoint(name))
-        with default_settings(spark, _STATE_SETTINGS | _state_partitions(spark)):
+        with _STARTING, default_settings(spark, _STATE_SETTINGS | _state_partitions(spark)):
             return writer.queryName(self.output(name)).start()
 
     def on_updates(
