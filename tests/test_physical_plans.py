@@ -29,10 +29,8 @@ def test_decoding_pushes_the_topic_down_and_parses_typed_fields_once(spark, tmp_
     assert "Exchange" not in plan
 
 
-def test_a_log_of_one_row_group_is_parsed_on_all_cores(spark, sample_tables):
-    cores = spark.sparkContext.defaultParallelism
-    tasks = read_log(spark, sample_tables).select(F.spark_partition_id()).distinct()
-    assert tasks.count() == (cores if cores > 2 else 1)
+def test_a_log_in_one_file_is_read_without_a_shuffle(spark, sample_tables):
+    assert "Exchange" not in final_plan(read_log(spark, sample_tables).select("offset_no"))
 
 
 def test_four_tables_are_combined_without_a_join(spark, sample_tables):

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.storage import as_table
+
+_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -22,3 +26,14 @@ def lookup(
     renamed = {key: f"_detail_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return facts.join(details.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def sift(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The wide ``rows`` whose integer ``key`` is in the one-column ``keys``; or, anti, is not.
+
+    The keys are counted. Up to a million are broadcast, which spares the rows their shuffle.
+    """
+    stored = as_table(keys.toDF("key").distinct(), "keys")
+    if stored.count() <= _BROADCAST_KEYS:
+        stored = F.broadcast(stored)
+    return rows.join(stored, key == stored["key"], how)

@@ -18,7 +18,7 @@ from tiffin.functions import ColumnOrName, as_column
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import stack
 from tiffin.session import shuffle_partitions
-from tiffin.storage import materialize
+from tiffin.storage import as_table
 
 # The session setting for the number of rows below which a group is not worth cutting.
 MIN_SLICE_ROWS = "spark.tiffin.minSliceRows"
@@ -127,7 +127,7 @@ def scan(
     if not keys:
         whole = frame.withColumn("_all", F.lit(True))
         return scan(whole, ["_all"], order, **calculations).drop("_all")
-    rows = materialize(frame)
+    rows = as_table(frame, "ordered")
     position = F.struct(*order)
     cuts = _cut_large_groups(rows, keys, position)
     if cuts is None:
@@ -169,8 +169,6 @@ class _Cuts:
 
 def _cut_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
     """Where to cut the large groups; None if there are none."""
-    if rows.rdd.getNumPartitions() <= 1:
-        return None
     spark, count = rows.sparkSession, rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
     slice_rows = max(count / (shuffle_partitions(spark) * _SLICES_PER_TASK), smallest)
@@ -179,11 +177,12 @@ def _cut_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) ->
     sample = rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
     ends_a_slice = F.filter(F.sort_array("sampled"), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0)
     # Any cuts give the same result, but every task must see the same ones.
-    table = materialize(
+    table = as_table(
         sample.groupBy(*keys)
         .agg(F.collect_list(position).alias("sampled"))
         .where(F.size("sampled") > _SAMPLES_PER_SLICE)
-        .select(*keys, ends_a_slice.alias("_cuts"))
+        .select(*keys, ends_a_slice.alias("_cuts")),
+        "cuts",
     )
     longest = table.agg(F.max(F.size("_cuts"))).first()[0]
     return _Cuts(table, longest, keys, position) if longest else None

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.sinks.keyed import KeyedTable, TableSpec
-from tiffin.sources.tables import spread_for_parsing
-from tiffin.storage import exists, is_file
+from tiffin.storage import exists, streamable
 
 _START_POSITIONS = TableSpec(
     "start_positions", "topic string, partition_no int, position long", ("topic", "partition_no")
@@ -104,15 +103,9 @@ class ArchiveSource:
     batch_bytes: int = 256 * 2**30
 
     def stream(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
-        # A file stream accepts a single file only if it is given as a pattern.
-        parent, slash, name = self.path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
         reader = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
-        messages = _of_topics(reader.schema(catalog.MESSAGE).parquet(path), topics)
-        # A single topic is a small part of a file, and spreading it would only multiply its output.
-        if len(topics) != 1:
-            messages = spread_for_parsing(messages, self.path)
-        return self._from_start(messages, topics, checkpoint)
+        messages = reader.schema(catalog.MESSAGE).parquet(streamable(spark, self.path))
+        return self._from_start(_of_topics(messages, topics), topics, checkpoint)
 
     def _from_start(self, messages: DataFrame, topics: Sequence[str], checkpoint: str) -> DataFrame:
         """Skip the backlog if the consumer began at the latest positions, which it then keeps."""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tiffin import catalog
 from tiffin.formats import file_format_named
 from tiffin.functions.times import CALENDAR, calendar_columns
-from tiffin.storage import exists, is_file, row_group_count
+from tiffin.storage import exists
 
 LOG_TABLE = "topic_messages"
 
@@ -28,17 +28,7 @@ def read_events(spark: SparkSession, root: str, topic: str) -> DataFrame:
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """The archived raw messages under ``root``."""
     path = table_path(spark, root, LOG_TABLE)
-    log = spark.read.schema(catalog.MESSAGE).parquet(path).select(*catalog.MESSAGE.names)
-    return spread_for_parsing(log, path)
-
-
-def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
-    """Shuffle the messages of a single file that would leave most cores idle; leave others be."""
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if is_file(spark, path) and row_group_count(spark, path) < cores / 2:
-        return messages.repartition(cores, "offset_no")
-    return messages
+    return spark.read.schema(catalog.MESSAGE).parquet(path).select(*catalog.MESSAGE.names)
 
 
 def read_landed(

@@ -4,24 +4,31 @@ Everything intermediate goes below ``spark.checkpoint.dir``, which all executors
 loss of an executor never loses data.
 """
 
+import atexit
 import tempfile
 import uuid
-from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.session import is_local
+from tiffin.session import default_settings, is_local
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one."""
+    """The session's checkpoint folder.
+
+    Only a session on one machine may do without; it gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+    folder = tempfile.TemporaryDirectory(prefix="tiffin-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
@@ -42,11 +49,12 @@ def as_table(frame: DataFrame, label: str, parent: str | None = None) -> DataFra
     """Write a frame to a Parquet table in a new work folder and read it back.
 
     Unlike a checkpoint, a table tells the planner its true size, so a join with it is broadcast
-    exactly when it is small enough.
+    exactly when it is small enough. The shuffles that led to it are freed at once.
     """
     spark = frame.sparkSession
     path = new_work_folder(spark, label, parent)
-    frame.write.parquet(path)
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -56,19 +64,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.isFile(location)
-
-
-def row_group_count(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can share reading it."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
+def streamable(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream needs it: a single file is accepted only as a pattern."""
     file_system, location = hadoop_path(spark, path)
-    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return reader.getRowGroups().size()
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}" if file_system.isFile(location) else path
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:

@@ -69,13 +69,8 @@ class StreamSetup:
 
     def start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query ``name``, from its checkpoint if it has one."""
-        if self.trigger == AVAILABLE_NOW:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=self.trigger)
-        writer = writer.option("checkpointLocation", self.checkpoint(name))
-        with _STARTING, default_settings(spark, _STATE_SETTINGS | _state_partitions(spark)):
-            return writer.queryName(self.output(name)).start()
+        named = writer.queryName(self.output(name))
+        return start_query(spark, named, self.checkpoint(name), self.trigger)
 
     def on_updates(
         self, name: str, aggregate: DataFrame, handle: Callable[[DataFrame], None]
@@ -94,6 +89,18 @@ class StreamSetup:
         return self.on_updates(spec.name, aggregate, table.upsert)
 
 
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
+) -> StreamingQuery:
+    """Start a query whose state is kept on disk. ``trigger`` is an interval or ``AVAILABLE_NOW``."""
+    if trigger == AVAILABLE_NOW:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    with _STARTING, default_settings(spark, _STATE_SETTINGS | _state_partitions(spark)):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """State keeps its first partitioning for good: one per core, and room for a cluster to grow."""
     cores = spark.sparkContext.defaultParallelism
