@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.storage import as_table
-
 _BROADCAST_KEYS = 1_000_000
 
 
@@ -31,9 +29,9 @@ def lookup(
 def sift(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The wide ``rows`` whose integer ``key`` is in the one-column ``keys``; or, anti, is not.
 
-    The keys are counted. Up to a million are broadcast, which spares the rows their shuffle.
+    The keys are counted first, so they should be cheap to read twice. Up to a million are
+    broadcast, which spares the rows their shuffle.
     """
-    stored = as_table(keys.toDF("key").distinct(), "keys")
-    if stored.count() <= _BROADCAST_KEYS:
-        stored = F.broadcast(stored)
-    return rows.join(stored, key == stored["key"], how)
+    keys = keys.toDF("key")
+    keys = F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.distinct()
+    return rows.join(keys, key == keys["key"], how)
