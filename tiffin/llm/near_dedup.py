@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,26 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.components import connect
 from tiffin.llm.frames import one_row_per_id, uniform
-from tiffin.llm.shingles import TOKENS, minwise_tokens, overlap, shingle_sets, sketches
+from tiffin.llm.shingles import (
+    PARITY_BITS,
+    TOKENS,
+    minwise_tokens,
+    overlap,
+    parities,
+    shingle_sets,
+    sketches,
+)
 from tiffin.llm.words import chunks, documents_in, matrix_rows
 from tiffin.operators.joins import lookup, sift
 from tiffin.operators.rows import stack
 from tiffin.storage import as_table
 
-_SIGNATURE = "doc_id long, n_shingles long, digest binary, tokens array<int>, sketch array<long>"
+_SIGNATURE = (
+    "doc_id long, n_shingles long, digest binary, tokens array<int>, sketch array<long>, "
+    "parity array<long>"
+)
 
-# The chance that the sketches turn away a pair that lies exactly at the threshold.
+# The chance that a sketch turns away a pair that lies exactly at the threshold.
 _SKETCH_RISK = 1e-5
 
 
@@ -113,27 +125,29 @@ def _groups(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 def _join(sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each linked set (``high``) with the least set that it is connected with (``low``)."""
-    sets = sets.select("doc_id", "tokens", F.struct("doc_id", "n_shingles", "sketch").alias("set"))
+    tokens = sets.select("doc_id", "tokens")
+    outline = F.struct("doc_id", "n_shingles", "sketch", "parity")
+    outlines = sets.select("doc_id", outline.alias("set"))
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(paths.trees())))
-    children = _branch(sets.withColumn("node", roots), paths).select("node", "doc_id")
+    children = _branch(tokens.withColumn("node", roots), paths).drop("tokens")
     sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    shared = lookup(children, sizes, "node", "inner").join(sets.drop("tokens"), "doc_id")
-    members = as_table(shared, "nodes")
+    members = as_table(lookup(children, sizes, "node", "inner"), "nodes")
 
-    known = connect(_confirmed(_pairs_with_centres(members), texts, paths))
+    known = connect(_confirmed(_pairs_with_centres(members, outlines), texts, paths))
     members = lookup(members, known.toDF("doc_id", "low"), "doc_id")
-    members = members.select("node", "doc_id", "set", F.coalesce("low", "doc_id").alias("group"))
+    members = members.select("node", "doc_id", F.coalesce("low", "doc_id").alias("group"))
     leaves = []
     for depth in range(1, paths.max_depth + 1):
         members = as_table(_undecided(members), "nodes")
         is_leaf = (F.col("outsiders") <= paths.leaf_size) | F.lit(depth == paths.max_depth)
         leaves.append(members.where(is_leaf))
         large = members.where(~is_leaf).drop("outsiders", "largest")
-        if not large.count():
+        if large.isEmpty():
             break
-        tokens = sift(sets, sets["doc_id"], large.select("doc_id")).select("doc_id", "tokens")
-        members = _branch(large.join(tokens, "doc_id"), paths).drop("tokens")
-    return connect(known.union(_confirmed(_pairs_in_leaves(stack(leaves)), texts, paths)))
+        needed = sift(tokens, tokens["doc_id"], large.select("doc_id"))
+        members = _branch(large.join(needed, "doc_id"), paths).drop("tokens")
+    pairs = _pairs_in_leaves(stack(leaves).join(outlines, "doc_id"))
+    return connect(known.union(_confirmed(pairs, texts, paths)))
 
 
 def _branch(members: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -157,13 +171,14 @@ def _undecided(members: DataFrame) -> DataFrame:
     return lookup(members, nodes.where("outsiders > 0"), "node", "inner")
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
+def _pairs_with_centres(members: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each member with its node's centre: the member that has the most company over all trees."""
-    members = members.where("size > 2")
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    ranked = members.join(company, "doc_id")
-    centre = F.max_by("set", F.struct("company", -F.col("doc_id")))
-    return lookup(members, ranked.groupBy("node").agg(centre.alias("other")), "node", "inner")
+    documents = members.where("size > 2").groupBy("doc_id").agg(
+        F.sum("size").alias("company"), F.collect_list("node").alias("nodes")
+    )
+    ranked = documents.join(outlines, "doc_id").withColumn("node", F.explode("nodes"))
+    centre = F.max_by("set", F.struct("company", F.bitwise_not("doc_id")))
+    return lookup(ranked, ranked.groupBy("node").agg(centre.alias("other")), "node", "inner")
 
 
 def _pairs_in_leaves(leaves: DataFrame) -> DataFrame:
@@ -203,7 +218,20 @@ def _is_plausible(first: Column, second: Column, paths: ChosenPaths) -> Column:
     differ = [first["sketch"][part].bitwiseXOR(second["sketch"][part]) for part in range(4)]
     distance = sum(F.bit_count(differ[half].bitwiseOR(differ[half + 2])) for half in range(2))
     similar_size = 100 * F.least(*sizes) >= paths.percent * F.greatest(*sizes)
-    return similar_size & (distance <= paths.max_sketch_distance())
+    flipped = sum(
+        F.bit_count(first["parity"][part].bitwiseXOR(second["parity"][part]))
+        for part in range(PARITY_BITS // 64)
+    )
+    unshared = F.floor(sum(sizes) * (100 - paths.percent) / (100 + paths.percent))
+    is_close = (flipped <= unshared) & (flipped <= _most_flipped_by(unshared))
+    return similar_size & (distance <= paths.max_sketch_distance()) & is_close
+
+
+def _most_flipped_by(members: Column) -> Column:
+    """A bound on the parity bits that so many members leave flipped, as some cancel each other."""
+    bias = F.exp(-2 * members / PARITY_BITS)
+    deviation = F.sqrt(PARITY_BITS * (1 - bias * bias)) / 2
+    return PARITY_BITS * (1 - bias) / 2 - NormalDist().inv_cdf(_SKETCH_RISK) * deviation
 
 
 def _signatures(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -217,6 +245,7 @@ def _signatures(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
                 "digest": [hashlib.sha256(members).digest()[:16] for members in sets],
                 "tokens": matrix_rows(tokens.view(np.int32)),
                 "sketch": matrix_rows(sketches(tokens)),
+                "parity": matrix_rows(parities(sets)),
             })
 
     return texts.mapInArrow(sign, _SIGNATURE)

@@ -7,6 +7,7 @@ import numpy as np
 from tiffin.llm.words import LOWER_CASE, Words, rolling_hashes
 
 TOKENS = 128
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
@@ -48,6 +49,18 @@ def sketches(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
+def parities(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Odd sketches (Mitzenmacher, Pagh and Pham, 2014): each member flips one of ``PARITY_BITS``.
+
+    Shared members cancel, so two sketches differ only where the members of one set alone fall.
+    """
+    bins = (np.concatenate(sets) >> 32).astype(np.int64) % PARITY_BITS
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    flipped = np.zeros(len(sets) * PARITY_BITS // 64, np.int64)
+    np.bitwise_xor.at(flipped, (owners * PARITY_BITS + bins) >> 6, 1 << (bins & 63))
+    return flipped.reshape(len(sets), -1)
+
+
 def overlap(first: np.ndarray, second: np.ndarray) -> tuple[int, int]:
     """The sizes of the intersection and of the union of two sets."""
     merged = np.sort(np.concatenate([first, second]))
