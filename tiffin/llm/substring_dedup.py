@@ -48,7 +48,7 @@ _CLEANED = pa.schema({
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, group_suffixes: int = 2_000_000, waves: int = 2
+    docs: DataFrame, min_words: int = 13, group_suffixes: int = 1_000_000, waves: int = 2
 ) -> DataFrame:
     """Cut out every run of ``min_words`` words that a document with a smaller id also has.
 

@@ -274,27 +274,25 @@ def _vocabulary(
 
 
 class _Tally:
-    """How often each key occurs with label 0 and with label 1."""
+    """How often each key occurs with label 0 and with label 1. Keys are kept sorted."""
 
     def __init__(self):
-        self._keys, self._counts = [np.empty(0, np.uint64)], [np.empty((0, 2), np.float32)]
+        self._keys, self._counts = np.empty(0, np.uint64), np.empty((0, 2), np.float32)
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self._keys.append(keys)
-        self._counts.append(counts.astype(np.float32))
-        if sum(map(len, self._keys[1:])) > len(self._keys[0]):
-            self._merge()
-
-    def _merge(self) -> None:
-        numbers, keys = pd.factorize(np.concatenate(self._keys))
-        self._keys, self._counts = [keys], [_sums(numbers, np.vstack(self._counts), len(keys))]
+        keys, numbers = np.unique(keys, return_inverse=True)
+        counts = _sums(numbers, counts, len(keys))
+        places = np.searchsorted(self._keys, keys)
+        known = np.searchsorted(self._keys, keys, "right") > places
+        self._counts[places[known]] += counts[known]
+        self._keys = np.insert(self._keys, places[~known], keys[~known])
+        self._counts = np.insert(self._counts, places[~known], counts[~known], axis=0)
 
     def leans(self, min_evidence: float, common: float) -> pd.Series:
-        self._merge()
-        counts = self._counts[0]
+        counts = self._counts
         shares = (counts.sum(axis=0, dtype=float) + 0.5) / (counts.sum(dtype=float) + 1)
         frequent = counts.sum(axis=1) >= 2
-        keys, counts = self._keys[0][frequent], counts[frequent]
+        keys, counts = self._keys[frequent], counts[frequent]
         totals = counts.sum(axis=1, keepdims=True)
         evidence = (counts * np.log(np.maximum(counts, 1) / (totals * shares))).sum(axis=1)
         clean, toxic = np.log(counts / shares + 2).T
