@@ -186,19 +186,59 @@ def test_the_whole_comment_counts_but_not_its_case(spark):
     assert long_praise > long_blame + 1
 
 
-def test_the_forecast_repeats_a_steady_rhythm_and_ignores_a_burst(spark):
+def test_a_rare_telling_word_counts_among_thousands_of_commoner_ones(spark):
+    # Made-up reviews.
+    filler = " ".join(f"word{n}" for n in range(2500))
+    taught = [(filler, 4.0)] * 10 + [("fine", 4.0)] * 50 + [("fine mouldy", 1.0)] * 4
+    model = CommentRatingModel.fit(frame(spark, "comment string, overallRating float", taught))
+    comments = frame(spark, "comment string", [("fine",), ("mouldy fine",)])
+    fine, mouldy = model.predict(comments).collect()
+    assert mouldy.predicted < fine.predicted - 0.3
+
+
+def test_a_profile_edited_after_the_cutoff_leaves_the_model_alone(spark, sample_tables, tmp_path):
+    busiest = "(SELECT mode(restaurantId) FROM order_placed_events)"
+    queries = {
+        catalog.PLACED: "FROM order_placed_events",
+        catalog.DELIVERIES: "FROM order_delivery_events",
+        catalog.RESTAURANTS: f"""
+            FROM restaurant_created_events UNION ALL BY NAME
+            SELECT {busiest} AS id, {CUTOFF} + INTERVAL 9 DAY AS timestamp, 900::DOUBLE AS prepTime
+        """,
+    }
+    for name, query in queries.items():
+        pq.write_table(run_sql(sample_tables, query), tmp_path / f"{name}.parquet")
+    its_orders = fetch(sample_tables, f"FROM order_placed_events WHERE restaurantId = {busiest}")
+    edited, plain = (
+        predictions.predict_delivery_time(spark, folder).orderBy("orderId").toPandas()
+        for folder in (str(tmp_path), sample_tables)
+    )
+    others = ~plain.orderId.isin(its_orders.orderId)
+    np.testing.assert_allclose(edited.predicted_minutes[others], plain.predicted_minutes[others])
+
+
+@pytest.mark.parametrize(("days", "saturday"), [(29, 2), (2, 1)])
+def test_the_forecast_repeats_a_steady_rhythm_even_of_a_new_town(spark, days, saturday):
     def usual(hour):
-        return (10 + hour.hour) * (2 if hour.isoweekday() == 6 else 1)
-
-    past = [at(-60 * hours) for hours in range(1, 697)]
-    steady = [("town", hour, usual(hour)) for hour in past]
-    flooded = [("town", past[0], 1_000_000), *steady[1:]]
-    for history, tolerance in ((steady, 1e-9), (flooded, 0.15)):
-        hourly = frame(spark, "town string, hour_start timestamp, orders long", history)
-        forecast = rows_of(forecast_orders(hourly, at(0)))
-        assert len(forecast) == 168
-        for _, hour, predicted in forecast:
-            assert predicted == pytest.approx(usual(hour), rel=tolerance)
+        return (100 + hour.hour) * (saturday if hour.isoweekday() == 6 else 1)
+
+    past = [at(-60 * hours) for hours in range(1, 24 * days + 1)]
+    history = [("town", hour, usual(hour)) for hour in past]
+    hourly = frame(spark, "town string, hour_start timestamp, orders long", history)
+    forecast = rows_of(forecast_orders(hourly, at(0)))
+    assert len(forecast) == 168
+    for _, hour, predicted in forecast:
+        assert predicted == pytest.approx(usual(hour), rel=1e-9)
+
+
+def test_a_customers_fourth_restaurant_affects_their_list(spark):
+    visits = [(f"north {n}", name) for n in range(9) for name in "abcd"]
+    visits += [(f"east {n}", name) for n in range(6) for name in "efghij"]
+    visits += [(f"south {n}", name) for n in range(3) for name in "xy"]
+    visits += [(customer, name) for customer in ("local", "traveller") for name in "aabbcc"]
+    history = frame(spark, "customerId string, restaurantId string", [*visits, ("traveller", "x")])
+    listed = set(rows_of(recommend(history).select("customerId", "restaurantId")))
+    assert ("traveller", "y") in listed and ("local", "y") not in listed
 
 
 def test_a_list_is_short_only_when_too_few_restaurants_are_left(spark):

@@ -3,19 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import clamp
+from tiffin.models.fitting import fit_to_tolerance
 from tiffin.storage import materialize
 
 _LOWEST, _HIGHEST = 1.0, 5.0
 # A word of any script, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 # The ridge penalty, as the number of reviews that the belief in no effect is worth.
-_PRIOR_REVIEWS = 100
+_PRIOR_REVIEWS = 10
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
@@ -32,32 +33,25 @@ def with_terms(reviews: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CommentRatingModel:
-    """A ridge regression on which of the most common terms a comment contains."""
+    """A ridge regression on all the terms of a comment, hashed so that none needs listing."""
 
     stages: PipelineModel | None
     mean_rating: float
 
     @classmethod
-    def fit(
-        cls, reviews: DataFrame, vocabulary_size: int = 2000, min_reviews: int = 5
-    ) -> "CommentRatingModel":
+    def fit(cls, reviews: DataFrame, hash_bits: int = 18) -> "CommentRatingModel":
         """Learn from reviews with a ``comment`` and a finite ``overallRating``."""
         label = F.col("overallRating").cast("double").alias("label")
         examples = materialize(with_terms(reviews).select("terms", label))
         count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-        common = (
-            examples.select(F.explode("terms").alias("term"))
-            .groupBy("term")
-            .count()
-            .where(F.col("count") >= min_reviews)
-            .orderBy(F.desc("count"), "term")
-        )
-        vocabulary = [row.term for row in common.take(vocabulary_size)]
-        if not vocabulary:
+        if count < 2:
             return cls(None, mean if count else (_LOWEST + _HIGHEST) / 2)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        learner = LinearRegression(regParam=max(_PRIOR_REVIEWS / count, 1e-4))
-        return cls(PipelineModel([encoder, learner.fit(encoder.transform(examples))]), mean)
+        encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**hash_bits)
+        learner = LinearRegression(
+            regParam=_PRIOR_REVIEWS / count, standardization=False, solver="l-bfgs", tol=1e-4
+        )
+        regression = fit_to_tolerance(learner, encoder.transform(examples))
+        return cls(PipelineModel([encoder, regression]), mean)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted``, from 1 to 5, which depends on the comment alone."""

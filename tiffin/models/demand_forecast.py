@@ -1,17 +1,17 @@
 """Forecasting each town's orders by the hour.
 
-The forecast is a town's weekly volume, times the weekday's share of a week, times the hour's share
-of a day. A town's own shares are blended with those of all towns, so a small town borrows the
-market's rhythm and a large one keeps its own.
+The forecast is a town's volume on that weekday, times the hour's share of a day. Both come from all
+its orders since its first active day, and are blended with the rhythm of all towns, so a small or
+new town borrows the market's and a large one keeps its own.
 """
 
-from collections import Counter
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import DAY, HOUR, SECOND, utc_hour, utc_weekday
+from tiffin.functions import record
+from tiffin.functions.times import DAY, HOUR, SECOND, elapsed, utc_hour, utc_weekday
 from tiffin.operators.rows import numbered_copies
 from tiffin.storage import materialize
 
@@ -30,56 +30,45 @@ def forecast_orders(
         raise ValueError("the history must cover every day of the week")
     cutoff = cutoff.astimezone(UTC)
     start = cutoff - history_days * DAY
-    # Some weekdays occur more often in the history than others. Sunday is day 0.
-    hours_seen = Counter((start + n * HOUR).isoweekday() % 7 for n in range(history_days * 24))
     hour, weekday = utc_hour("hour_start"), utc_weekday("hour_start") - 1
 
-    def orders_when(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("orders")).otherwise(0))
+    def orders_by(position: Column, positions: int) -> Column:
+        counts = (F.when(position == n, F.col("orders")).otherwise(0) for n in range(positions))
+        return F.array(*map(F.sum, counts))
 
-    def rhythm(prefix: str) -> list[Column]:
-        days = [orders_when(weekday == n) * 24 / hours_seen[n] for n in range(7)]
-        hours = [orders_when(hour == n) for n in range(24)]
-        return [F.array(*days).alias(f"{prefix}_days"), F.array(*hours).alias(f"{prefix}_hours")]
-
-    is_history = (F.col("hour_start") >= start) & (F.col("hour_start") < cutoff)
-    history = _without_bursts(hourly.where(is_history))
-    market = history.agg(F.struct(*rhythm("market"))).scalar()
+    # How often each weekday has occurred since each day of the history. Sunday is day 0.
+    weekdays = [(start + n * HOUR).isoweekday() % 7 for n in range(history_days * 24)]
+    since = [[weekdays[24 * day :].count(n) / 24 for n in range(7)] for day in range(history_days)]
+    first_day = F.floor(elapsed(F.lit(start), F.min("hour_start"), DAY)).cast("int")
     towns = materialize(
-        history.groupBy("town")
-        .agg(F.sum("orders").alias("evidence"), *rhythm("town"))
-        .withColumn("market", market)
-        .select("*", "market.*")
+        hourly.where((F.col("hour_start") >= start) & (F.col("hour_start") < cutoff))
+        .groupBy("town")
+        .agg(
+            F.sum("orders").alias("orders"),
+            orders_by(weekday, 7).alias("days"),
+            orders_by(hour, 24).alias("hours"),
+            F.get(F.from_json(F.lit(str(since)), "array<array<double>>"), first_day).alias("seen"),
+        )
     )
+    orders, days, hours, seen = map(F.col, ("orders", "days", "hours", "seen"))
+    daily = orders / sum(seen[n] for n in range(7))
+    busyness = [F.try_divide(F.sum(days[n]), F.sum(daily * seen[n])) for n in range(7)]
+    market = towns.agg(record(
+        days=F.array(*(F.coalesce(factor, F.lit(1.0)) for factor in busyness)),
+        hours=F.array(*(F.sum(hours[n]) / F.sum(orders) for n in range(24))),
+    ))
+
+    def blended(own: Column, usual: Column) -> Column:
+        trust = orders / (orders + _MARKET_WEIGHT)
+        return trust * F.coalesce(own, usual) + (1 - trust) * usual
+
+    level = orders / sum(seen[n] * F.col("market.days")[n] for n in range(7))
+    own_day = F.try_divide(F.get(days, weekday), F.get(seen, weekday))
+    that_day = blended(own_day, level * F.get("market.days", weekday))
+    share = blended(F.get(hours, hour) / orders, F.get("market.hours", hour))
     hour_start = F.timestamp_seconds(int(cutoff.timestamp()) + F.col("ahead") * (HOUR // SECOND))
-    predicted = _total("town_days") * _share("days", weekday) * _share("hours", hour)
     return (
-        numbered_copies(towns, "ahead", F.lit(horizon_hours))
+        numbered_copies(towns.withColumn("market", market.scalar()), "ahead", F.lit(horizon_hours))
         .withColumn("hour_start", hour_start)
-        .select("town", "hour_start", predicted.alias("predicted_orders"))
-    )
-
-
-def _without_bursts(history: DataFrame) -> DataFrame:
-    """Cut each count to about twice the third highest that the town has at that hour of day.
-
-    A flood of repeated events, or a one-off festival, says nothing about next week.
-    """
-    same_hour = (
-        Window.partitionBy("town", utc_hour("hour_start"))
-        .orderBy(F.desc("orders"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        .select("town", "hour_start", (that_day * share).alias("predicted_orders"))
     )
-    recurring = F.coalesce(F.nth_value("orders", 3).over(same_hour), F.lit(0))
-    return history.withColumn("orders", F.least("orders", 2 * (recurring + 1)))
-
-
-def _total(counts: str) -> Column:
-    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
-
-
-def _share(cycle: str, position: Column) -> Column:
-    own = F.get(f"town_{cycle}", position) / _total(f"town_{cycle}")
-    market = F.get(f"market_{cycle}", position) / _total(f"market_{cycle}")
-    trust = F.col("evidence") / (F.col("evidence") + _MARKET_WEIGHT)
-    return trust * own + (1 - trust) * market

@@ -14,12 +14,13 @@ from tiffin.functions.geo import distance_km, usable
 from tiffin.functions.measures import clamp, finite
 from tiffin.functions.text import id_list, payment_method
 from tiffin.functions.times import utc_hour, utc_weekday
+from tiffin.models.fitting import fit_to_tolerance
 from tiffin.operators.joins import lookup
 
 _PAYMENT_METHODS = ("card", "cash", "wallet", "voucher")
 _PROFILE_NUMBERS = ("prepTime", "minPrepTime", "avgPrepTime", "pickupEfficiency", "capacity")
-# A longer distance comes from a wrong point, and is treated as unknown.
-_LONGEST_RIDE_KM = 50
+# A longer distance mostly comes from a wrong point, so such orders get a slope of their own.
+_FAR_KM = 50
 # The ridge penalty, as the number of orders that the belief in no effect is worth.
 _PRIOR_ORDERS = 100
 # What is predicted before there is a single order to learn from.
@@ -39,12 +40,10 @@ def order_fields(placed: DataFrame) -> DataFrame:
 
 def with_features(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add the ``features`` vector to orders that have the columns of ``order_fields``."""
-    distance = distance_km("location", "deliveryAddress")
-    km = F.when(distance <= _LONGEST_RIDE_KM, distance)
-    sizes = [F.log1p(clamp(name, 0, 1e4)) for name in ("totalAmount", "deliveryCost", "units")]
-    profile = [F.log1p(clamp(name, 0, 1e3)) for name in _PROFILE_NUMBERS]
-    features = []
-    for number in (F.col("km"), F.sqrt("km"), *sizes, *profile):
+    distance, is_far = _logarithm("km"), F.col("km") > _FAR_KM
+    sizes = map(_logarithm, ("totalAmount", "deliveryCost", "units", *_PROFILE_NUMBERS))
+    features = [is_far, F.when(is_far, distance), F.when(~is_far, distance * distance)]
+    for number in (distance, *sizes):
         features += [F.coalesce(number, F.lit(0.0)), number.isNull()]
     # Three harmonics of the day are enough for a lunch and a dinner peak.
     for harmonic in (1, 2, 3):
@@ -56,11 +55,17 @@ def with_features(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     vector = array_to_vector(F.array(*numbers))
     return (
         lookup(orders, _profiles(restaurants), "restaurantId")
-        .withColumns({"km": km, "payment": payment_method("paymentMethod")})
+        .withColumn("km", distance_km("location", "deliveryAddress"))
+        .withColumn("payment", payment_method("paymentMethod"))
         .select(*orders.columns, vector.alias("features"))
     )
 
 
+def _logarithm(name: str) -> Column:
+    """Tames numbers of any size and sign without cutting any off."""
+    return F.signum(name) * F.log1p(F.abs(name))
+
+
 def _profiles(restaurants: DataFrame) -> DataFrame:
     """Each restaurant's latest usable value of every field that the models use."""
 
@@ -111,9 +116,9 @@ class CancellationModel:
         base_rate = (cancelled + 1) / (total + 2)
         if cancelled in (0, total):
             return cls(None, base_rate)
-        learner = LogisticRegression(regParam=_PRIOR_ORDERS / total, maxIter=12, tol=1e-4)
+        learner = LogisticRegression(regParam=_PRIOR_ORDERS / total, tol=1e-5)
         examples = orders.select("features", F.col("cancelled").cast("double").alias("label"))
-        return cls(learner.fit(examples), base_rate)
+        return cls(fit_to_tolerance(learner, examples), base_rate)
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of a cancellation."""

@@ -1,71 +1,71 @@
 """Recommending restaurants that a customer has not tried.
 
-A customer belongs to the circle of regulars of each of their favourite restaurants. A restaurant's
-score is the greatest share of any of those circles that has ordered from it. Everyone also belongs
-to the circle of all customers, which counts for little and fills lists that would run short.
+Restaurants that share customers form circles, which are found by passing labels back and forth
+along all visits. A restaurant's score is the share of the customer's whole history that lies in its
+circle, times its own share of that circle's visits. All restaurants also form one circle together,
+which counts for little and fills lists that would run short.
 
-Each circle's restaurants are ranked once. Someone who has tried v restaurants is sure to find
-their k best new ones among the first v + k of their circles, so the lists are exact and the work
-grows with the number of visits, not with customers times restaurants.
+Each circle's restaurants are ranked once. Someone who has tried v of them is sure to find their k
+best new ones among the first v + k, so the lists are exact and the work grows with the number of
+visits, not with customers times restaurants.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.operators.ordered import running_sum, scan
+from tiffin.operators.ordered import group_sum, running_sum, scan
 from tiffin.operators.ranking import top_k
 from tiffin.operators.rows import numbered_copies, stack
 from tiffin.storage import materialize
 
-# Imagined members who tried nothing, so that a tiny circle cannot give a high score.
+# Imagined visits to no restaurant, so that a tiny circle cannot give a high score.
 _SCEPTICS = 2
-_WEIGHT_OF_EVERYONE = 0.01
+_WEIGHT_OF_ALL = 0.01
 
 
-def recommend(history: DataFrame, k: int = 5, favourites: int = 3) -> DataFrame:
+def recommend(history: DataFrame, k: int = 5) -> DataFrame:
     """``k`` new restaurants for each customer in ``history``, or all if there are fewer."""
-    visits = materialize(
-        history.dropna(subset=["customerId", "restaurantId"])
-        .groupBy("customerId", "restaurantId")
-        .agg(F.count("*").alias("orders"), F.max("timestamp").alias("last_order"))
+    visits = materialize(history.select("customerId", "restaurantId").dropna().distinct())
+    circles = materialize(_circles(visits))
+    tried = visits.groupBy("customerId").agg(F.count("*").alias("tried"))
+    in_circles = (
+        lookup(visits, circles, "restaurantId")
+        .groupBy("customerId", "circle")
+        .count()
+        .join(tried, "customerId")
+        .withColumns({"liking": F.col("count") / F.col("tried"), "tried": F.col("count")})
     )
-    members = materialize(_circle_members(visits, favourites))
+    members = stack([in_circles, tried.withColumn("liking", F.lit(_WEIGHT_OF_ALL))])
     wanted = numbered_copies(members, "place", F.col("tried") + k)
     scores = (
-        lookup(wanted, _circle_rankings(visits, members), ["circle", "place"], "inner")
+        lookup(wanted, _rankings(circles), ["circle", "place"], "inner")
         .groupBy("customerId", "restaurantId")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.col("liking") * F.col("share")).alias("score"))
         .join(visits, ["customerId", "restaurantId"], "left_anti")
     )
     best = top_k(scores, ["customerId"], [F.desc("score"), "restaurantId"], k)
     return best.select("customerId", "rank", "restaurantId", "score")
 
 
-def _circle_members(visits: DataFrame, favourites: int) -> DataFrame:
-    """Each customer's circles, null being that of everyone, and how many places they ``tried``."""
-    tried = visits.groupBy("customerId").agg(F.count("*").alias("tried"))
-    liking = [F.desc("orders"), F.desc("last_order"), "restaurantId"]
-    regulars = top_k(visits, ["customerId"], liking, favourites).select(
-        "customerId", F.col("restaurantId").alias("circle")
-    )
-    return stack([regulars.join(tried, "customerId"), tried])
+def _circles(visits: DataFrame) -> DataFrame:
+    """Each restaurant's ``visitors`` and its ``circle``, which is named after a popular member."""
+    visitors = visits.groupBy("restaurantId").agg(F.count("*").alias("visitors"))
+    labels = visitors.select("restaurantId", F.struct("visitors", "restaurantId").alias("label"))
+    for giver, taker in [("restaurantId", "customerId"), ("customerId", "restaurantId")] * 2:
+        votes = lookup(visits, labels, giver).groupBy(taker, "label").count()
+        labels = votes.groupBy(taker).agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    circles = labels.select("restaurantId", F.col("label.restaurantId").alias("circle"))
+    return circles.join(visitors, "restaurantId")
 
 
-def _circle_rankings(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Each circle's restaurants with their ``score`` and their ``place``, counted from 0."""
-    visitors = (
-        lookup(visits, members.select("customerId", "circle"), "customerId", "inner")
-        .groupBy("circle", "restaurantId")
-        .agg(F.count("*").alias("visitors"))
-        .withColumn("falling", -F.col("visitors"))
-    )
-    ranked = scan(visitors, ["circle"], ["falling", "restaurantId"], rank=running_sum(F.lit(1)))
-    sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
-    weight = F.when(F.col("circle").isNull(), _WEIGHT_OF_EVERYONE).otherwise(1.0)
-    return lookup(ranked, sizes, "circle", "inner").select(
+def _rankings(circles: DataFrame) -> DataFrame:
+    """Each circle's restaurants with their ``share`` and ``place``; null is the circle of all."""
+    listed = stack([circles, circles.drop("circle")]).withColumn("falling", -F.col("visitors"))
+    figures = {"rank": running_sum(F.lit(1)), "visits": group_sum("visitors")}
+    return scan(listed, ["circle"], ["falling", "restaurantId"], **figures).select(
         "circle",
         "restaurantId",
         (F.col("rank") - 1).alias("place"),
-        (weight * F.col("visitors") / (F.col("size") + _SCEPTICS)).alias("score"),
+        (F.col("visitors") / (F.col("visits") + _SCEPTICS)).alias("share"),
     )

@@ -32,10 +32,15 @@ def _split(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("timestamp") < cutoff), rows.where(F.col("timestamp") >= cutoff)
 
 
-def _orders_with(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
+def _orders_with(
+    spark: SparkSession, data_dir: str, outcomes: DataFrame, cutoff: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Past and later orders with their features. The past ones see no later profile."""
     orders = per_order(order_fields(read_events(spark, data_dir, catalog.PLACED)), outcomes)
-    restaurants = read_events(spark, data_dir, catalog.RESTAURANTS)
-    return with_features(orders.dropna(subset="timestamp"), restaurants)
+    past, later = _split(orders, cutoff)
+    profiles = read_events(spark, data_dir, catalog.RESTAURANTS)
+    known_then = profiles.where(F.col("timestamp") < cutoff)
+    return materialize(with_features(past, known_then)), with_features(later, profiles)
 
 
 def predict_delivery_time(
@@ -43,10 +48,10 @@ def predict_delivery_time(
 ) -> DataFrame:
     """The predicted and the actual minutes from placement to hand-over of each later order."""
     deliveries = read_events(spark, data_dir, catalog.DELIVERIES)
-    orders = _orders_with(spark, data_dir, deliveries.select("orderId", "actualDeliveryTime"))
+    handovers = deliveries.select("orderId", "actualDeliveryTime")
     wait = plausible_wait(elapsed("timestamp", "actualDeliveryTime", MINUTE))
-    examples = orders.select("orderId", "timestamp", "features", wait.alias("actual_minutes"))
-    past, later = _split(examples, cutoff)
+    orders = _orders_with(spark, data_dir, handovers, cutoff)
+    past, later = (part.withColumn("actual_minutes", wait) for part in orders)
     scored = DeliveryTimeModel.fit(past).predict(later)
     return scored.select("orderId", "actual_minutes", "predicted_minutes")
 
@@ -57,8 +62,8 @@ def predict_cancellation(
     """The predicted risk that each later order is cancelled, and whether it was."""
     cancellations = read_events(spark, data_dir, catalog.CANCELLATIONS)
     flags = cancellations.select("orderId", F.lit(True).alias("cancelled"))
-    orders = _orders_with(spark, data_dir, flags).fillna({"cancelled": False})
-    past, later = _split(orders.select("orderId", "timestamp", "features", "cancelled"), cutoff)
+    orders = _orders_with(spark, data_dir, flags, cutoff)
+    past, later = (part.fillna({"cancelled": False}) for part in orders)
     return CancellationModel.fit(past).predict(later).select("orderId", "cancelled", "risk")
 
 
