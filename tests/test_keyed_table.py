@@ -1,13 +1,15 @@
 """Upserts on Parquet."""
 
 import random
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
-from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tests.support import assert_same_rows, data_files, frame
+from tiffin.sinks.keyed import KeyedTable, TableSpec, superseded_folders
 
 SPEC = TableSpec("stock", "item string, units int", ("item",), snapshot_every=3)
 
@@ -23,8 +25,9 @@ def test_a_missing_table_is_empty(spark, tmp_path):
     assert table.read().isEmpty()
 
 
-def test_upserts_and_deletions_behave_like_a_dict_across_snapshots(spark, tmp_path):
-    table, expected, dice = KeyedTable(spark, str(tmp_path), SPEC), {}, random.Random(3)
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, section="pmod(hash(item), 3)")])
+def test_upserts_and_deletions_behave_like_a_dict_across_snapshots(spark, tmp_path, spec):
+    table, expected, dice = KeyedTable(spark, str(tmp_path), spec), {}, random.Random(3)
     items = [None, "", *"abcdef"]
     for units in range(8):
         written, deleted = dice.sample(items, 3), dice.sample(items, 2)
@@ -38,6 +41,24 @@ def test_upserts_and_deletions_behave_like_a_dict_across_snapshots(spark, tmp_pa
     assert table.upsert_count() == 8
 
 
+@pytest.mark.parametrize("keys", [("day",), ("day", "item")])
+def test_forty_upserts_of_one_date_leave_the_other_dates_alone(spark, tmp_path, keys):
+    spec = TableSpec("sales", "day date, item string, units int", keys, section="day")
+    table = KeyedTable(spark, str(tmp_path), spec)
+    old, busy = date(2025, 1, 1), date(2025, 1, 2)
+
+    def files_of(day):
+        return {file for file in data_files(tmp_path) if file.parent.name == f"day={day}"}
+
+    table.upsert(frame(spark, spec.columns, [(old, "a", 1), (busy, "a", 1)]))
+    before = files_of(old)
+    for units in range(40):
+        table.upsert(frame(spark, spec.columns, [(busy, "a", units)]))
+    assert files_of(old) == before != set()
+    assert len(table.read().inputFiles()) < 12
+    assert_same_rows(table.read(), [(old, "a", 1), (busy, "a", 39)])
+
+
 def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SPEC)
     table.upsert(stock(spark, ("a", 1), ("a", 2), ("b", 1)))
@@ -62,5 +83,7 @@ def test_a_writer_frees_only_what_it_wrote_itself(spark, tmp_path):
     for units in range(1, 7):
         table.upsert(stock(spark, ("b", units)))
     kept = sorted(int(folder.name[7:17]) for folder in Path(table.path).iterdir())
-    assert kept == [0, 3, 4, 5, 6]
+    assert kept == [0, 3, 4, 5, 6, 6]
+    (left_over,) = superseded_folders(spark, table.path)
+    assert "commit=0000000000-snapshot" in left_over
     assert_same_rows(table.read(), [("a", 0), ("b", 6)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.measures import money_total
 from tiffin.functions.times import utc_date
 from tiffin.operators.joins import lookup
-from tiffin.sinks.events import append_batch, clustered
+from tiffin.sinks.events import append_batch
 from tiffin.sinks.keyed import KeyedTable, TableSpec
 from tiffin.storage import exists, materialize
 
@@ -14,7 +14,7 @@ DAILY_REVENUE = TableSpec(
     "daily_revenue",
     "order_date date, restaurantId string, order_count long, revenue double",
     ("order_date",),
-    partition_by=("order_date",),
+    section="order_date",
 )
 # Rows that are equal in all of these are the same order event.
 _LEDGER_COLUMNS = (
@@ -57,7 +57,7 @@ class DailyRevenue:
             F.count("*").alias("order_count"), money_total("totalAmount").alias("revenue")
         )
         # The ledger goes last, so a rerun after a failure between the two does the work again.
-        self._totals.upsert(clustered(totals, ["order_date"]))
+        self._totals.upsert(totals)
         append_batch(fresh, self._ledger, ["order_date"])
 
 

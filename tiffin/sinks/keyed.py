@@ -2,11 +2,13 @@
 
 An upsert writes only the changed rows, to a new numbered folder that counts once Spark has marked
 it complete. Nothing is overwritten, so readers see whole upserts only, and a job that dies midway
-leaves the table as it was. Every so often an upsert is written as a full snapshot instead, so that
-reading never takes more than one snapshot and a few changes.
+leaves the table as it was. A table is divided into sections, such as dates. Where a section's
+changes have piled up, that section alone is folded into a snapshot, and only a few at a time.
 """
 
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,23 +17,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.operators.joins import lookup
-from tiffin.operators.rows import stack
-from tiffin.storage import folders_holding, hadoop_path
+from tiffin.operators.rows import labels, stack
+from tiffin.storage import folders_holding, hadoop_path, subfolders
 
 _NUMBER_DIGITS = 10
+_FOLDS_PER_UPSERT = 4
+_UNDIVIDED = "0"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table's folder name, its columns in DDL, its key and its partition columns."""
+    """A keyed table's folder name, its columns in DDL, its key and its partition columns.
+
+    ``section`` is an SQL expression of the key, which gives a date or a number and never null. A
+    table that grows for ever needs one.
+    """
 
     name: str
     columns: str
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    section: str = _UNDIVIDED
     snapshot_every: int = 32
 
 
+def by_date_of(time: str) -> str:
+    """The section expression for the UTC date of a time in the key."""
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str
@@ -47,6 +61,38 @@ class _Commit(NamedTuple):
         return f"commit={self.number:0{_NUMBER_DIGITS}}-{self.kind}-{self.attempt}"
 
 
+class _Layer(NamedTuple):
+    """The folder in which one commit holds one section."""
+
+    commit: _Commit
+    section: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.commit.folder}/{self.section}"
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the keyed table at ``path`` that its owner may delete.
+
+    What the very latest snapshot of a section replaced is not listed, for readers still under way.
+    """
+    generations = _generations(spark, path).values()
+    return [f"{path}/{layer.folder}" for each in generations for old in each[:-2] for layer in old]
+
+
+def _generations(spark: SparkSession, path: str) -> dict[str, list[list[_Layer]]]:
+    """Each section's complete layers, in runs that begin at a snapshot. The last run is live."""
+    complete, found = set(folders_holding(spark, path, "_SUCCESS")), defaultdict(lambda: [[]])
+    for commit, section in subfolders(spark, path):
+        if commit in complete:
+            layer = _Layer(_Commit.of_folder(commit), section)
+            if layer.commit.kind == "snapshot":
+                found[section].append([])
+            found[section][-1].append(layer)
+    return found
+
+
 class KeyedTable:
     """The table of ``spec`` under ``root``. It may have many readers but only one writer."""
 
@@ -55,12 +101,13 @@ class KeyedTable:
         self._spark = spark
         self._spec = spec
         self._schema = T.StructType.fromDDL(spec.columns)
-        self._own_commits: list[_Commit] = []
+        self._section = spec.section if spec.section in spec.keys else "section"
+        self._own_commits: list[str] = []
 
     def upsert_count(self) -> int:
         """How many upserts the table has taken."""
-        commits = self._live_commits()
-        return commits[-1].number + 1 if commits else 0
+        commits = folders_holding(self._spark, self.path, "_SUCCESS")
+        return _Commit.of_folder(commits[-1]).number + 1 if commits else 0
 
     def exists(self) -> bool:
         """Whether the table has been written at all."""
@@ -68,72 +115,77 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A table that does not exist yet is empty."""
-        commits = self._live_commits()
-        if not commits:
-            nothing = (F.lit(None).cast(each.dataType).alias(each.name) for each in self._schema)
-            return self._spark.range(0).select(*nothing).limit(0)
-        snapshot = self._load(commits[:1]).select(*self._schema.names)
-        if len(commits) == 1:
-            return snapshot
-        keys = self._spec.keys
-        changes = self._load(commits[1:]).withColumn(
-            "commit", F.substring("commit", 1, _NUMBER_DIGITS).cast("long")
-        )
-        newest = changes.groupBy(*keys).agg(F.max("commit").alias("commit"))
-        last_changes = lookup(changes, newest, [*keys, "commit"], "left_semi")
-        return self._apply(snapshot, last_changes, newest)
+        return self._merged([layer for layers in self._live_layers() for layer in layers])
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and drop the other ``deleted`` keys."""
-        commits = self._live_commits()
-        number = commits[-1].number + 1 if commits else 0
+        number = self.upsert_count()
         rows = rows.select(*(F.col(each.name).cast(each.dataType) for each in self._schema))
-        if not commits:
-            self._write(rows, number, "snapshot")
-            return
         changes = rows.withColumn("deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self._spec.keys, F.lit(True).alias("deleted"))
             changes = stack([changes, tombstones])
-        if len(commits) < self._spec.snapshot_every:
-            self._write(changes, number, "changes")
-            return
-        changes.persist()
-        try:
-            self._write(self._apply(self.read(), changes, changes), number, "snapshot")
-        finally:
-            changes.unpersist()
-        self._remove_own_commits_before(commits[0])
-
-    def _apply(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        keys = self._spec.keys
-        untouched = lookup(stored, changed_keys.select(*keys).distinct(), keys, "left_anti")
-        return stack([untouched, changes.where(~F.col("deleted")).select(*self._schema.names)])
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest complete snapshot and the complete changes after it."""
-        live: list[_Commit] = []
-        for commit in map(_Commit.of_folder, folders_holding(self._spark, self.path, "_SUCCESS")):
-            live = [commit] if commit.kind == "snapshot" else [*live, commit]
-        return live
-
-    def _load(self, commits: list[_Commit]) -> DataFrame:
+        replaces_sections = number == 0 or self._spec.keys == (self._section,)
+        kind = "snapshot" if replaces_sections else "changes"
+        self._write(self._sectioned(changes), number, kind)
+        if number and (self._fold(number) or replaces_sections):
+            self._free_own_superseded()
+
+    def _fold(self, number: int) -> bool:
+        """Write a snapshot of the sections with the most changes, if any has too many."""
+        piled_up = [each for each in self._live_layers() if len(each) > self._spec.snapshot_every]
+        due = sorted(piled_up, key=len)[-_FOLDS_PER_UPSERT:]
+        if due:
+            rows = self._sectioned(self._merged([layer for layers in due for layer in layers]))
+            name = F.col(self._section).cast("string")
+            rows = rows.withColumns({"deleted": F.lit(False), self._section: name})
+            # A deleted row in each section gives it a folder even if nothing else is left.
+            marks = [(layers[0].section.partition("=")[2], True) for layers in due]
+            marked = stack([rows, labels(self._spark, [self._section, "deleted"], marks)])
+            self._write(marked, number, "snapshot")
+        return bool(due)
+
+    def _sectioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._section, F.expr(self._spec.section))
+
+    def _live_layers(self) -> list[list[_Layer]]:
+        return [each[-1] for each in _generations(self._spark, self.path).values()]
+
+    def _merged(self, layers: Sequence[_Layer]) -> DataFrame:
+        keys, is_present = self._spec.keys, ~F.col("deleted")
+        rows = self._load([layer for layer in layers if layer.commit.kind == "snapshot"])
+        if changed := [layer for layer in layers if layer.commit.kind == "changes"]:
+            changes = self._load(changed)
+            newest = changes.groupBy(*keys).agg(F.max("commit").alias("commit"))
+            untouched = lookup(rows, newest.select(*keys), keys, "left_anti")
+            rows = stack([untouched, lookup(changes, newest, [*keys, "commit"], "left_semi")])
+        return rows.where(is_present).select(*self._schema.names)
+
+    def _load(self, layers: Sequence[_Layer]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._spec.columns}, deleted boolean, commit string")
-        paths = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.option("basePath", self.path).parquet(*paths)
+        if layers:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{layer.folder}" for layer in layers))
+        return rows.withColumn("commit", F.substring("commit", 1, _NUMBER_DIGITS).cast("long"))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        commit = _Commit(number, kind, uuid.uuid4().hex[:12])
+        folder = f"{self.path}/{_Commit(number, kind, uuid.uuid4().hex[:12]).folder}"
+        if self._spec.section != _UNDIVIDED:
+            rows = rows.hint("rebalance", self._section)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._spec.partition_by).parquet(f"{self.path}/{commit.folder}")
-        self._own_commits.append(commit)
-
-    def _remove_own_commits_before(self, previous_snapshot: _Commit) -> None:
-        """Free what this very object wrote and two snapshots have since replaced.
-
-        The previous snapshot and its changes stay for readers that are still under way.
-        """
-        while self._own_commits and self._own_commits[0] < previous_snapshot:
-            folder = self._own_commits.pop(0).folder
-            file_system, location = hadoop_path(self._spark, f"{self.path}/{folder}")
-            file_system.delete(location, True)
+        writer.partitionBy(self._section, *self._spec.partition_by).parquet(folder)
+        self._own_commits.append(folder)
+
+    def _free_own_superseded(self) -> None:
+        """Delete the superseded folders that this very object wrote, and its emptied commits."""
+        for folder in superseded_folders(self._spark, self.path):
+            if folder.rpartition("/")[0] in self._own_commits:
+                self._delete(folder)
+        in_use = {f"{self.path}/{commit}" for commit, _ in subfolders(self._spark, self.path)}
+        for folder in set(self._own_commits[:-1]) - in_use:
+            self._delete(folder)
+            self._own_commits.remove(folder)
+
+    def _delete(self, folder: str) -> None:
+        file_system, location = hadoop_path(self._spark, folder)
+        file_system.delete(location, True)

@@ -78,6 +78,13 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
+def subfolders(spark: SparkSession, parent: str) -> list[tuple[str, str]]:
+    """The sorted names of the two levels of ``name=value`` folders under ``parent``."""
+    file_system, pattern = hadoop_path(spark, f"{parent}/*=*/*=*")
+    matches = file_system.globStatus(pattern) or []
+    return sorted(tuple(match.getPath().toString().split("/")[-2:]) for match in matches)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,7 +10,7 @@ from tiffin.functions.geo import is_usable
 from tiffin.functions.times import period_start, shifted
 from tiffin.operators.decoding import decode
 from tiffin.operators.ranking import greatest_row
-from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tiffin.sinks.keyed import KeyedTable, TableSpec, by_date_of
 from tiffin.streaming.runtime import ALLOWED_DELAY, Queries, StreamSetup, cached
 
 COURIER_POSITIONS = TableSpec(
@@ -23,6 +23,7 @@ COURIER_SESSIONS = TableSpec(
     "courier_sessions",
     "partnerId string, started_at timestamp, ended_at timestamp, ping_count long, busy_count long",
     ("partnerId", "started_at"),
+    section=by_date_of("started_at"),
 )
 
 SESSION_GAP = timedelta(minutes=10)

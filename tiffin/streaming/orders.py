@@ -26,6 +26,7 @@ ORDER_STATUS = TableSpec(
     "order_status",
     "orderId string, stage_no int, message_count long, last_event timestamp, courier string",
     ("orderId",),
+    section="pmod(xxhash64(orderId), 16)",
 )
 WATCHED_ORDERS = TableSpec(
     "watched_orders",
@@ -73,9 +74,9 @@ def start_unique_orders(spark: SparkSession, setup: StreamSetup) -> Queries:
     messages = setup.messages(spark, UNIQUE_ORDERS, catalog.PLACED).withColumn(
         "fingerprint", F.unhex(F.sha2("value", 256))
     )
-    orders = decode(messages, catalog.PLACED, keep=["fingerprint", "offset_no"])
+    orders = decode(messages, catalog.PLACED, keep=["fingerprint"])
     first_seen = drop_copies(orders.dropna(subset="orderId"), ["fingerprint"])
-    yield _land_by_date(setup, UNIQUE_ORDERS, first_seen.drop("fingerprint", "offset_no"))
+    yield _land_by_date(setup, UNIQUE_ORDERS, first_seen.drop("fingerprint"))
 
 
 def read_unique_orders(spark: SparkSession, output_root: str) -> DataFrame:

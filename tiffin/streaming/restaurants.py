@@ -9,18 +9,20 @@ from tiffin.functions.times import utc_date
 from tiffin.operators.decoding import decode
 from tiffin.operators.distribution import measurements
 from tiffin.operators.ranking import greatest_row, top_k
-from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tiffin.sinks.keyed import KeyedTable, TableSpec, by_date_of
 from tiffin.streaming.runtime import Queries, StreamSetup, cached, drop_copies
 
 RESTAURANT_DEMAND = TableSpec(
     "restaurant_demand",
     "restaurantId string, window_start timestamp, order_count long, revenue double",
     ("restaurantId", "window_start"),
+    section=by_date_of("window_start"),
 )
 LEADERBOARD = TableSpec(
     "leaderboard",
     "order_date date, rank int, restaurantId string, order_count long",
     ("order_date", "rank"),
+    section="order_date",
 )
 RATING_SUMMARY = TableSpec(
     "rating_summary",
@@ -78,7 +80,7 @@ def start_leaderboard(spark: SparkSession, setup: StreamSetup, size: int = 10) -
 
     messages = setup.messages(spark, LEADERBOARD.name, catalog.PLACED)
     orders = (
-        decode(messages, catalog.PLACED, ["orderId", "restaurantId", "timestamp"], ["offset_no"])
+        decode(messages, catalog.PLACED, ["orderId", "restaurantId", "timestamp"])
         .dropna()
         .withColumn("order_date", utc_date("timestamp"))
     )

@@ -1,14 +1,15 @@
 """Starting, watching and stopping streaming queries."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.session import default_settings, is_local, shuffle_partitions
@@ -22,7 +23,6 @@ ALLOWED_DELAY = timedelta(minutes=10)
 AVAILABLE_NOW = "available-now"
 
 _POLL_SECONDS = 0.5
-_COPY_SPREAD = 64
 
 # A message of any age counts, so state is never evicted. It is kept on disk, not on the heap, and
 # a batch uploads only what it changed.
@@ -92,7 +92,7 @@ class StreamSetup:
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
 ) -> StreamingQuery:
-    """Start a query whose state is kept on disk. ``trigger`` is an interval or ``AVAILABLE_NOW``."""
+    """Start a query with its state on disk. ``trigger`` is an interval or ``AVAILABLE_NOW``."""
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
@@ -147,11 +147,17 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def drop_copies(events: DataFrame, identity: Sequence[str]) -> DataFrame:
+def drop_copies(events: DataFrame, identity: list[str]) -> DataFrame:
     """Pass on the first of the rows that are equal in ``identity``, however far apart they arrive.
 
     Streaming deduplication has no partial step, so a flood of copies would all reach one task.
-    They are first spread by their ``offset_no``, and only one from each share goes on.
+    Each reading task therefore thins out its own copies first, which takes no state.
     """
-    spread = events.withColumn("_share", F.pmod(F.xxhash64("offset_no"), _COPY_SPREAD))
-    return spread.dropDuplicates([*identity, "_share"]).dropDuplicates(identity).drop("_share")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(identity)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(identity)
