@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tests.support import Archive, final_plan
 from tiffin import catalog
 from tiffin.operators.decoding import decode
+from tiffin.operators.distribution import Distribution
 from tiffin.operators.joins import lookup
 from tiffin.operators.ranking import top_k
 from tiffin.plans import reports, restaurants
 from tiffin.session import default_settings
 from tiffin.sources.tables import LOG_TABLE, read_events, read_log
+from tiffin.streaming.orders import start_unique_orders
+from tiffin.streaming.runtime import running
 
 
 def test_the_top_ten_reads_one_column_and_sorts_nothing(spark, sample_tables):
@@ -33,6 +36,25 @@ def test_a_log_in_one_file_is_read_without_a_shuffle(spark, sample_tables):
     assert "Exchange" not in final_plan(read_log(spark, sample_tables).select("offset_no"))
 
 
+def test_the_empty_bins_before_a_far_outlier_are_made_by_many_tasks(spark):
+    amounts = spark.range(1000).select(F.expr("if(id = 0, 1e7, id % 100)").alias("amount"))
+    bins = Distribution.of_columns(amounts, ["amount"]).histogram()
+    figures = bins.withColumn("task", F.spark_partition_id()).selectExpr(
+        "count(DISTINCT task)", "count(*)", "max(bin) + 1", "sum(bin)", "sum(value_count)"
+    )
+    tasks, count, expected, bin_total, values = figures.first()
+    assert tasks > 3 and count == expected > 900_000
+    assert (bin_total, values) == (count * (count - 1) // 2, 1000)
+
+
+def test_a_flood_of_redeliveries_is_thinned_out_and_each_key_stored_once(spark, archive, setup):
+    archive.deliver(catalog.PLACED, {"orderId": "other"}, *[{"orderId": "same"}] * 5000)
+    with running(start_unique_orders(spark, setup)) as (query,):
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_four_tables_are_combined_without_a_join(spark, sample_tables):
     plan = final_plan(restaurants.restaurant_scorecard(spark, sample_tables))
     assert "Join" not in plan

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import record
@@ -12,6 +12,7 @@ from tiffin.functions.measures import finite, pearson, sample_stddev
 from tiffin.operators import quantiles
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import labels, numbered_copies, stack
+from tiffin.session import shuffle_partitions
 from tiffin.storage import materialize
 
 SUMMARY = ("value_count", "mean", "stddev", "minimum", "p25", "p50", "p75", "maximum")
@@ -22,6 +23,7 @@ _KERNEL_REACH = 39
 # Merging values within 1/64 of a bandwidth moves a curve by under 0.2% of its highest point.
 _CELLS_PER_BANDWIDTH = 64
 _NO_DENSITY = 1e-12
+_BINS_PER_BLOCK = 65_536
 
 
 class Distribution:
@@ -69,12 +71,22 @@ class Distribution:
             self._key, low, high, F.when(low < high, wanted).otherwise(1).alias("bins")
         )
         filled = self._with(shapes).withColumn("bin", bin_of(F.col("value"), low, high, count))
-        empty = numbered_copies(shapes, "bin", count).withColumn("weight", F.lit(0))
+        blocks = numbered_copies(shapes, "bin", F.ceil(count / _BINS_PER_BLOCK))
+        firsts = blocks.withColumns({"bin": F.col("bin") * _BINS_PER_BLOCK, "weight": F.lit(0)})
+        counted = stack([filled, firsts]).groupBy(*shapes.columns, F.col("bin").alias("counted"))
+        # A far outlier makes for very many empty bins. They are never shuffled: the range is dealt
+        # out in blocks, and there each counted bin is followed by the empty ones up to the next.
+        in_block = Window.partitionBy(self._key, "block").orderBy("counted")
+        following = F.lead("counted").over(in_block)
+        end = F.least(following, (F.col("block") + 1) * _BINS_PER_BLOCK, count)
         width = (high - low) / count
         return (
-            stack([filled, empty])
-            .groupBy(*shapes.columns, "bin")
-            .agg(F.sum("weight").alias("value_count"))
+            counted.agg(F.sum("weight").alias("weight"))
+            .withColumn("block", F.floor(F.col("counted") / _BINS_PER_BLOCK))
+            .repartition(shuffle_partitions(shapes.sparkSession), self._key, "block")
+            .withColumn("end", end)
+            .withColumn("bin", F.explode(F.sequence("counted", F.col("end") - 1)))
+            .withColumn("value_count", F.expr("if(bin = counted, weight, 0)"))
             .select(
                 self._key,
                 "bin",
