@@ -78,6 +78,19 @@ def test_other_values_in_a_text_field_become_compact_json(spark):
     assert filled_fields(spark, [payload]) == [expected]
 
 
+def test_numbers_and_emoji_in_a_text_field_keep_the_senders_spelling(spark):
+    spellings = ["12345678.5", "1e400", "-0.10", '["🙂","é"]', r'{"a":"\\🙂\"\n\\uD83D"}']
+    payloads = [f'{{"itemIds": {text}}}'.encode() for text in spellings]
+    assert filled_fields(spark, payloads) == [{"itemIds": text} for text in spellings]
+    look_alike = {"itemIds": r'["\uD83D\uDE42"]', "orderId": '{"orderId": 1.50}'}
+    assert filled_fields(spark, [look_alike]) == [look_alike]
+
+
+def test_nanosecond_epochs_never_wrap_into_a_plausible_year(spark):
+    payloads = [{"timestamp": 1735689600 * 10**9 + n * 4_000_000_007} for n in range(4600)]
+    assert not any(filled_fields(spark, payloads))
+
+
 def test_all_spellings_of_an_instant_agree(spark):
     spellings = [
         1735689600, "2025-01-01T00:00:00Z", "2025-01-01T05:30:00.000+05:30",

@@ -4,7 +4,9 @@ Decoding never drops a message and never fails. A payload that is no JSON object
 nulls; a field that is missing or wrongly typed is null while the others survive.
 """
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from tiffin import catalog
 from tiffin.functions.times import calendar_columns
 
 _FLAW = "_flawed_payload"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
 _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _FLAW,
     # ISO-8601. Without a pattern Spark would take the quoted number "2024" for a year.
@@ -31,7 +34,50 @@ _LAST_SECOND = int(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp())
 
 def parse_payload(schema: T.StructType | T.MapType) -> Column:
     """The ``value`` column read as a UTF-8 JSON object of the given shape."""
-    return F.from_json(F.try_validate_utf8(F.col("value").cast("string")), schema, _JSON_OPTIONS)
+    payload = F.try_validate_utf8(F.col("value").cast("string"))
+    if isinstance(schema, T.StructType):
+        payload = _with_numbers_quoted(payload, schema)
+    return F.from_json(payload, schema, _JSON_OPTIONS)
+
+
+def _with_numbers_quoted(payload: Column, schema: T.StructType) -> Column:
+    """Put the numbers that Spark would spoil in quotes.
+
+    It would respell one in a text field. A huge one in a time field would overflow, perhaps into a
+    plausible year; in quotes it is wrongly typed, and so null.
+    """
+    kinds = defaultdict(set)
+    for field in _members(schema):
+        kinds[field.name].add(field.dataType)
+    texts, times = (
+        "|".join(re.escape(name) for name in kinds if kinds[name] == {kind}) or "(?!)"
+        for kind in (catalog.TEXT, catalog.TIME)
+    )
+    is_numeric = r'(?=[^"]*+"\s*+:\s*+[-\d])'
+    key = rf'"{is_numeric}(?:(?:{texts})"\s*:\s*|(?:{times})"\s*:\s*(?=-?\d{{13}}))'
+    return F.regexp_replace(payload, f"({key})({_JSON_NUMBER})", '$1"$2"')
+
+
+def _members(kind: T.DataType) -> Iterator[T.StructField]:
+    if isinstance(kind, T.ArrayType):
+        yield from _members(kind.elementType)
+    elif isinstance(kind, T.StructType):
+        for field in kind:
+            yield field
+            yield from _members(field.dataType)
+
+
+def _with_emoji_restored(name: str) -> Column:
+    """A text field without the surrogate escapes that Spark writes into an array or an object.
+
+    All other quotes and backslashes are escaped once more, and the whole is read as a JSON string.
+    """
+    protected = rf"""replace(regexp_replace(replace(`{name}`, r'\\', r'\u005c\u005c'),
+        r'\\(?!u005c|uD[89A-F])', r'\\u005c'), '"', r'\u0022')"""
+    return F.expr(rf"""
+        if(contains(`{name}`, r'\uD8') AND string(_payload) RLIKE r'"\Q{name}\E"\s*:\s*[\[{{]',
+           get_json_object(concat('["', {protected}, '"]'), '$[0]'), `{name}`)
+    """)
 
 
 def payload_entries() -> Column:
@@ -47,7 +93,7 @@ def checked(field: T.StructField, parsed: Column) -> Column:
 
 
 def with_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the payload's fields as columns."""
+    """Add the payload's fields as columns, in place of any of the same name."""
     parsed = parse_payload(T.StructType([*schema, T.StructField(_FLAW, catalog.TEXT)]))
     # Spark reports a payload that breaks off inside a nested value like one with a wrongly typed
     # field, and keeps what came before. The few flawed payloads are read again to tell them apart.
@@ -55,9 +101,16 @@ def with_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
     # Filters are not pushed through a generator, so a later filter on a field does not parse the
     # payload a second time.
     fields = F.inline(F.array(F.when(is_whole, F.col("_parsed"))))
-    events = messages.withColumn("_parsed", parsed).select(*messages.columns, fields).drop(_FLAW)
-    times = [field for field in schema if field.dataType == catalog.TIME]
-    return events.withColumns({field.name: checked(field, F.col(field.name)) for field in times})
+    kept = [name for name in messages.columns if name not in schema.names]
+    payload = F.col("value").alias("_payload")
+    events = messages.withColumn("_parsed", parsed).select(*kept, payload, fields)
+    mended = {}
+    for field in schema:
+        if field.dataType == catalog.TEXT:
+            mended[field.name] = _with_emoji_restored(field.name)
+        elif field.dataType == catalog.TIME:
+            mended[field.name] = checked(field, F.col(field.name))
+    return events.withColumns(mended).drop(_FLAW, "_payload")
 
 
 def decode(
