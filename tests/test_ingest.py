@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import types as T
 
 from tests.support import (
     MIDNIGHT,
@@ -14,14 +15,16 @@ from tests.support import (
     at,
     data_files,
     events,
+    frame,
     message,
     rows_of,
     undo_commit,
 )
 from tiffin import catalog
-from tiffin.sinks.events import append_batch
+from tiffin.maintenance.replay import backfill_orders
+from tiffin.sinks.events import add_events
 from tiffin.sources.messages import Start
-from tiffin.sources.tables import LOG_TABLE, read_events, read_landed, read_log
+from tiffin.sources.tables import LOG_TABLE, read_events, read_landed, read_log, read_period
 from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import running, supervise
 from tiffin.streaming.validation import read_accepted, read_quarantine, start_validation
@@ -179,11 +182,41 @@ def test_the_archive_can_be_read_in_batch_and_replayed(spark, archive, setup):
     assert landed_ids(spark, setup) == ["a"]
 
 
-def test_appending_behind_a_streams_back_is_refused(spark, archive, setup):
+def test_added_and_backfilled_rows_are_read_with_the_streamed_ones(spark, archive, setup):
     archive.deliver(PLACED, order("a"))
     land(spark, setup)
-    with pytest.raises(ValueError, match="written by a stream"):
-        append_batch(events(spark, PLACED, [order("b")]), setup.output(PLACED))
+    add_events(events(spark, PLACED, [order("b", at(-90))]), setup.output(PLACED))
+    assert landed_ids(spark, setup) == ["a", "b"]
+    archive.deliver(PLACED, order("c"))
+    land(spark, setup)
+    log = frame(spark, catalog.MESSAGE, [message(PLACED, 0, order(name)) for name in "abcd"])
+    backfill_orders(log, setup.output(PLACED))
+    assert landed_ids(spark, setup) == ["a", "b", "c", "d"]
+    assert read_period(spark, setup.output_root, PLACED, end=at(0)).first().orderId == "b"
+
+
+def test_many_topics_share_one_read_of_a_mixed_log_and_keep_their_sources(spark, archive, setup):
+    topics = [PLACED, catalog.REVIEWS, catalog.PICKUPS, catalog.DELIVERIES]
+    for topic in topics:
+        archive.deliver(topic, order("a"))
+    land(spark, setup)
+    with running(start_ingest(spark, setup, topics)) as queries:
+        supervise(queries)
+        sources = [query.lastProgress.sources[0].description for query in queries]
+    assert [str(archive.path) in source for source in sources] == [True, True, False, False, False]
+
+    archive.deliver(catalog.REVIEWS, order("b"))
+    supervise(start_ingest(spark, setup, [catalog.REVIEWS]))
+    assert [read_events(spark, setup.output_root, name).count() for name in topics] == [1, 2, 1, 1]
+
+
+def test_a_callers_schema_may_grow_and_reuse_the_names_of_the_envelope(spark, archive, setup):
+    for columns in ("value int", "value double, topic string"):
+        archive.deliver("meter", {"timestamp": MIDNIGHT, "value": 2, "topic": "gas"})
+        schema = T.StructType.fromDDL(f"timestamp timestamp, {columns}")
+        supervise(start_ingest(spark, setup, ["meter"], schemas={"meter": schema}))
+    landed = read_landed(spark, setup.output("meter"), schema)
+    assert_same_rows(landed.select("value", "topic"), [(2.0, None), (2.0, "gas")])
 
 
 def test_the_preview_prints_only_the_first_rows(spark, archive, setup, capsys):

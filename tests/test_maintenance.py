@@ -14,6 +14,7 @@ from tests.support import (
     frame,
     message,
     rows_of,
+    write_table,
 )
 from tiffin import catalog
 from tiffin.functions.times import CALENDAR
@@ -58,6 +59,26 @@ def test_daily_batches_follow_the_broker_date(spark):
     assert [batch.count() for batch in daily_batches(log, PLACED)] == [1, 2, 1]
 
 
+def test_daily_batches_read_the_log_only_once(spark, archive):
+    archive.add([message(PLACED, day, None, at(1440 * day)) for day in range(30)])
+    batches = daily_batches(spark.read.parquet(str(archive.path)), PLACED)
+    first = next(batches)
+    for file in archive.path.iterdir():
+        file.write_bytes(b"spoilt on purpose, so that opening it again fails")
+    assert [batch.count() for batch in (first, *batches)] == [1] * 30
+
+
+def test_compaction_of_a_period_makes_one_file_of_crumbs_and_one_of_a_flood(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    append_batch(orders(spark, ("early", at(-1)), *[("same", at(60), 1.0)] * 50_000), old)
+    for n in range(300):
+        crumb = [{"orderId": f"order {n}", "timestamp": at(n / 10)}]
+        write_table(tmp_path / f"old/part-{n}.parquet", catalog.schema_of(PLACED), crumb)
+    assert compact(spark, PLACED, old, new, start=at(0), file_bytes=128 * 2**10) == 50_300
+    folders = folder_inventory(read_landed(spark, new, PLACED))
+    assert_same_rows(folders.select("row_count", "file_count"), [(300, 1), (50_000, 1)])
+
+
 @pytest.mark.parametrize("folders", [(), CALENDAR])
 def test_backfill_inserts_each_missing_order_once(spark, tmp_path, folders):
     path = str(tmp_path / "orders")

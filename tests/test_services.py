@@ -124,6 +124,10 @@ def test_from_messages_to_a_report_on_the_command_line(spark, tiffin, archive, t
     tiffin("run", "orders_by_hour", tmp_path / "tidy", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(0, 2)]
 
+    tiffin("append", topic, tmp_path / "tidy" / topic, out / topic)
+    tiffin("explore", out / topic, "hour", "--output", tmp_path / "explored")
+    assert spark.read.parquet(str(tmp_path / "explored/summary")).first().value_count == 4
+
     tiffin("live", "unique_orders")
     assert read_unique_orders(spark, str(out)).count() == 2
 

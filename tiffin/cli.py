@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.formats import FILE_FORMATS
@@ -16,10 +17,12 @@ from tiffin.maintenance.daily_revenue import DailyRevenue
 from tiffin.maintenance.price_history import PriceHistory
 from tiffin.maintenance.replay import backfill_orders
 from tiffin.plans.registry import JOBS
-from tiffin.reports import REPORTS
+from tiffin.reports import REPORTS, ColumnReport, Report
 from tiffin.session import build_session
 from tiffin.settings import setup_from
-from tiffin.sources.tables import read_log, read_period
+from tiffin.sinks.events import add_events
+from tiffin.sinks.keyed import superseded_folders
+from tiffin.sources.tables import read_log, read_period, read_stored
 from tiffin.streaming import couriers, orders, restaurants, validation
 from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import supervise
@@ -56,8 +59,10 @@ def _ingest(options: argparse.Namespace) -> None:
     setup = setup_from(os.environ)
     spark = _session("ingest")
     folders = CALENDAR[1:] if options.without_year else CALENDAR
-    landing = start_ingest(spark, setup, options.topics, options.format, folders)
-    watching = start_preview(spark, setup, options.topics if options.preview else ())
+    schemas = {topic: T.StructType.fromDDL(columns) for topic, columns in options.schema}
+    listed = options.topics or (() if schemas else catalog.TOPICS)
+    landing = start_ingest(spark, setup, [*listed, *schemas], options.format, folders, schemas)
+    watching = start_preview(spark, setup, listed if options.preview else ())
     supervise(chain(landing, watching))
 
 
@@ -72,17 +77,40 @@ def _report(options: argparse.Namespace) -> None:
     """Print or store a report on a landed table."""
     kind = REPORTS[options.subject]
     events = read_period(_session("report"), options.root, kind.topic, options.since, options.until)
-    for name, section in kind(events).sections().items():
+    _deliver_sections(kind(events), options)
+
+
+def _explore(options: argparse.Namespace) -> None:
+    """Print or store the summary, histogram and density of any table's numeric columns."""
+    table = read_stored(_session("explore"), options.table)
+    _deliver_sections(ColumnReport(table, options.columns), options)
+
+
+def _deliver_sections(report: Report, options: argparse.Namespace) -> None:
+    for name, section in report.sections().items():
         print(name)
         _deliver(section, options.output and f"{options.output}/{name}", options.rows)
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Copy a landed table into few files, in year, month, day and hour folders."""
-    rows = compact(_session("compact"), options.topic, options.source, options.target)
+    period = options.since, options.until
+    rows = compact(_session("compact"), options.topic, options.source, options.target, *period)
     print(f"{rows} rows written to {options.target}")
 
 
+def _append(options: argparse.Namespace) -> None:
+    """Add a batch of typed events to a landed table, also while a stream writes it."""
+    schema = catalog.schema_of(options.topic)
+    batch = read_stored(_session("append"), options.source, schema)
+    add_events(batch.select(*schema.names), options.target)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders of a keyed table that no reader needs any more."""
+    print("\n".join(superseded_folders(_session("superseded"), options.table)))
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Add the logged orders that a stored order table lacks."""
     backfill_orders(read_log(_session("backfill"), options.root), options.target)
@@ -132,8 +160,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = command("ingest", _ingest)
+    ingest.add_argument("--topics", nargs="+", choices=catalog.TOPICS, metavar="TOPIC")
     ingest.add_argument(
-        "--topics", nargs="+", choices=catalog.TOPICS, default=catalog.TOPICS, metavar="TOPIC"
+        "--schema", nargs=2, action="append", default=[], metavar=("TOPIC", "COLUMNS"),
+        help="land any topic with these columns, such as 'timestamp timestamp, node string'",
     )
     ingest.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     ingest.add_argument("--without-year", action="store_true", help="omit the year folders")
@@ -143,24 +173,30 @@ def _parser() -> argparse.ArgumentParser:
 
     report, run = command("report", _report), command("run", _run)
     refresh, backfill = command("refresh", _refresh), command("backfill", _backfill)
+    compaction, append = command("compact", _compact), command("append", _append)
+    explore, superseded = command("explore", _explore), command("superseded", _superseded)
     report.add_argument("subject", choices=REPORTS)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     refresh.add_argument("table", choices=_DERIVED_TABLES)
     for each in (report, run, refresh, backfill):
         each.add_argument("root", help="the folder that holds the tables")
-    for each in (report, refresh):
+    for each in (report, refresh, compaction):
         each.add_argument("--since", type=_instant, help="first instant; ISO-8601, UTC by default")
         each.add_argument("--until", type=_instant, help="first instant that is left out")
-    for each in (report, run):
+    for each in (report, run, explore):
         each.add_argument("--output", help="write Parquet to this new folder instead of printing")
         each.add_argument("--rows", type=int, default=25, help="how many rows to print")
     refresh.add_argument("target", help="the folder in which the derived table is kept")
     backfill.add_argument("target", help="the order table to complete")
 
-    compaction = command("compact", _compact)
-    compaction.add_argument("topic", choices=catalog.TOPICS, metavar="topic")
-    compaction.add_argument("source", help="the table as it is")
+    for each in (compaction, append):
+        each.add_argument("topic", choices=catalog.TOPICS, metavar="topic")
+        each.add_argument("source", help="the table to read")
     compaction.add_argument("target", help="a new folder for the copy")
+    append.add_argument("target", help="the table to add to")
+    for each in (explore, superseded):
+        each.add_argument("table", help="the table's folder")
+    explore.add_argument("columns", nargs="+")
 
     command("list", _list)
     return parser

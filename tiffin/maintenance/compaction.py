@@ -1,40 +1,61 @@
 """Rewriting a landed table of many small files into few."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.functions.times import CALENDAR
 from tiffin.operators.decoding import with_calendar
 from tiffin.operators.joins import lookup
+from tiffin.operators.rows import numbered_copies, stack
 from tiffin.session import shuffle_partitions
+from tiffin.sources.tables import read_stored, within_period
 from tiffin.storage import as_table
 
+_TRIAL_ROWS = 100_000
+_FLOOD_COPIES = 4
+
 
 def compact(
-    spark: SparkSession, topic: str, source: str, target: str, file_bytes: int = 128 * 2**20
+    spark: SparkSession,
+    topic: str,
+    source: str,
+    target: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    file_bytes: int = 128 * 2**20,
 ) -> int:
-    """Copy a topic's table to year, month, day and hour folders at the new path ``target``.
+    """Copy a topic's table, or a period of it, to year, month, day and hour folders at ``target``.
 
     The folders are taken from each row's time, whatever the old layout. A folder gets one file for
-    every ``file_bytes`` that its rows took up before, so a quiet hour gets a single file and a busy
+    every ``file_bytes`` that its rows will take up, so a quiet hour gets a single file and a busy
     one is written by many tasks. Returns the number of rows, after checking that none were lost.
     """
     schema = catalog.schema_of(topic)
-    stored = spark.read.schema(schema).parquet(source)
-    origin = [f"_metadata.{name}" for name in ("file_path", "file_size", "row_index")]
-    rows = with_calendar(stored.select(*schema.names, *origin))
-    folders = as_table(_folder_sizes(rows, file_bytes), "folder_sizes")
-    expected, total_bytes = folders.agg(F.sum("row_count"), F.sum("bytes")).fillna(0).first()
+    rows = with_calendar(within_period(read_stored(spark, source, schema), start, end))
+    content, row_bytes = F.xxhash64(*schema.names), _compacted_row_bytes(rows.drop(*CALENDAR))
+    sizes = rows.groupBy(*CALENDAR).agg(
+        F.count("*").alias("row_count"),
+        F.ceil(F.approx_count_distinct(content) * (row_bytes / file_bytes)).alias("files"),
+        (F.count("*") > _FLOOD_COPIES * F.approx_count_distinct(content)).alias("flooded"),
+    )
+    folders = as_table(sizes, "folder_sizes")
+    totals = F.sum("row_count"), F.sum(F.col("files") - 1), F.count_if("flooded")
+    expected, further_files, floods = folders.agg(*totals).fillna(0).first()
 
-    large = folders.where(F.col("files") > 1).select(*CALENDAR, "files")
-    file_no = F.pmod(F.xxhash64("file_path", "row_index"), F.coalesce("files", F.lit(1)))
-    tasks = max(shuffle_partitions(spark), int(total_bytes // file_bytes))
+    placed = lookup(rows, folders.drop("row_count"), CALENDAR).withColumn("copies", F.lit(1))
+    placed = placed.withColumn("file_no", F.pmod(content, F.greatest("files", F.lit(1))))
+    if floods:
+        # Repeats take up almost no room in a file, and need take none in the shuffle either.
+        same = [name for name in placed.columns if name != "copies"]
+        counted = placed.where("flooded").groupBy(*same).agg(F.count("*").alias("copies"))
+        placed = stack([placed.where("NOT flooded"), counted])
+    dealt = placed.repartition(max(shuffle_partitions(spark), further_files), *CALENDAR, "file_no")
     (
-        lookup(rows, large, CALENDAR)
-        .select(*schema.names, *CALENDAR, file_no.alias("file_no"))
-        .repartition(tasks, *CALENDAR, "file_no")
-        .drop("file_no")
+        numbered_copies(dealt, "copy", F.col("copies"))
+        .select(*schema.names, *CALENDAR)
         .sortWithinPartitions(*CALENDAR, "timestamp")
         .write.partitionBy(*CALENDAR)
         .parquet(target)
@@ -56,14 +77,8 @@ def folder_inventory(landed: DataFrame, *figures: Column) -> DataFrame:
     )
 
 
-def _folder_sizes(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Rows, bytes and files of each new folder. An old file's bytes are shared out by rows."""
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
-    return (
-        rows.groupBy(*CALENDAR, "file_path", "file_size")
-        .count()
-        .withColumn("bytes", F.col("file_size") * share)
-        .groupBy(*CALENDAR)
-        .agg(F.sum("count").alias("row_count"), F.sum("bytes").alias("bytes"))
-        .withColumn("files", F.ceil(F.col("bytes") / file_bytes))
-    )
+def _compacted_row_bytes(rows: DataFrame) -> float:
+    """The room that a distinct row takes in a trial file. Small old files are mostly footers."""
+    trial = as_table(rows.limit(_TRIAL_ROWS).distinct().coalesce(1), "trial")
+    sized = trial.select(F.col("_metadata.file_size").alias("bytes"))
+    return sized.agg(F.try_divide(F.max("bytes"), F.count("*"))).first()[0] or 1.0

@@ -1,27 +1,32 @@
 """Bringing retained messages into stored tables in batch."""
 
 from collections.abc import Iterator
-from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin import catalog
-from tiffin.functions.times import DAY, utc_date
-from tiffin.operators.decoding import decode, with_calendar
+from tiffin.functions.times import utc_date
+from tiffin.operators.decoding import decode
 from tiffin.operators.ranking import smallest_row
-from tiffin.sinks.events import append_batch
+from tiffin.sinks.events import add_events
+from tiffin.sources.tables import read_stored
+from tiffin.storage import new_work_folder, subfolders
 
 _ARRIVAL_ORDER = ("broker_time", "partition_no", "offset_no")
 
 
 def daily_batches(messages: DataFrame, topic: str) -> Iterator[DataFrame]:
-    """A topic's decoded messages, one batch for each UTC date on which some were sent."""
-    sent_on = messages.where(F.col("topic") == topic).select(utc_date("broker_time")).distinct()
-    for (date,) in sorted(sent_on.collect()):
-        midnight = datetime.combine(date, time(), UTC)
-        that_day = (F.col("broker_time") >= midnight) & (F.col("broker_time") < midnight + DAY)
-        yield decode(messages.where(that_day), topic)
+    """A topic's decoded messages, one batch for each UTC date on which some were sent.
+
+    The log is read once, into a folder for each date, and each batch opens only its own.
+    """
+    spark, schema = messages.sparkSession, catalog.schema_of(topic)
+    path = new_work_folder(spark, "by_date")
+    events = decode(messages, topic, keep=["topic", "broker_time"])
+    dated = events.withColumn("sent_on", utc_date("broker_time")).drop("broker_time")
+    dated.write.partitionBy("topic", "sent_on").parquet(path)
+    for folders in subfolders(spark, path):
+        yield spark.read.schema(schema).parquet("/".join([path, *folders]))
 
 
 def backfill_orders(messages: DataFrame, path: str) -> None:
@@ -31,10 +36,9 @@ def backfill_orders(messages: DataFrame, path: str) -> None:
     New rows go into the same kind of calendar folders as the old ones, if there are any.
     """
     schema = catalog.schema_of(catalog.PLACED)
-    table = messages.sparkSession.read.schema(schema).parquet(path)
+    table = read_stored(messages.sparkSession, path, schema)
     logged = decode(messages, catalog.PLACED, keep=_ARRIVAL_ORDER).dropna(subset="orderId")
     missing = smallest_row(logged, ["orderId"], _ARRIVAL_ORDER).join(
         table.select("orderId").distinct(), "orderId", "left_anti"
     )
-    folders = [name for name in table.columns if name not in schema.names]
-    append_batch(with_calendar(missing).select(*table.columns), path, folders)
+    add_events(missing.select(*schema.names), path)

@@ -1,11 +1,19 @@
 """Daily summaries of a few kilobytes each, from which figures for longer spans are derived."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin import catalog
 from tiffin.entities import delivery_minutes
 from tiffin.functions.times import monday_of, utc_date
 from tiffin.operators.ordered import running, scan
+from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tiffin.sources.tables import read_period
+from tiffin.storage import new_work_folder
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -62,3 +70,30 @@ def weekly_delivery_percentiles(sketches: DataFrame) -> DataFrame:
         for percent in (50, 90, 95)
     ]
     return weeks.select("week_start", "delivery_count", *percentiles)
+
+
+@dataclass(frozen=True)
+class DailySketches:
+    """A stored table with one summary of a topic's events for each ``day``."""
+
+    name: str
+    topic: str
+    day: str
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def refresh(
+        self, spark: SparkSession, data_dir: str, store: str | None, since: date | None
+    ) -> DataFrame:
+        """Summarise the days from ``since`` on anew, and give all that are under ``store``."""
+        start = since and datetime.combine(since, time(), UTC)
+        days = self.summarise(read_period(spark, data_dir, self.topic, start))
+        spec = TableSpec(self.name, ", ".join(map(" ".join, days.dtypes)), (self.day,))
+        table = KeyedTable(spark, store or new_work_folder(spark, "sketches"), spec)
+        table.upsert(days)
+        return table.read()
+
+
+CUSTOMERS = DailySketches("customer_sketches", catalog.PLACED, "order_date", customer_sketches)
+DELIVERY_MINUTES = DailySketches(
+    "delivery_sketches", catalog.DELIVERIES, "delivery_date", delivery_sketches
+)

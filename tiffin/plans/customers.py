@@ -1,5 +1,7 @@
 """How often customers order, and whether they come back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tiffin.operators import quantiles
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import previous, scan
 from tiffin.sources.tables import read_events
-from tiffin.storage import as_table, materialize
+from tiffin.storage import materialize
 
 _FREQUENCY_TIERS = 5
 
@@ -81,7 +83,11 @@ def _tiers(customers: DataFrame) -> DataFrame:
     )
 
 
-def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary of each day's customers, and derive weekly and all-time counts."""
-    daily = sketches.customer_sketches(read_events(spark, data_dir, catalog.PLACED))
-    return sketches.active_customers(as_table(daily, "customer_sketches"))
+def active_customers_approx(
+    spark: SparkSession, data_dir: str, store: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Store a small summary of each day's customers, and derive weekly and all-time counts.
+
+    A later run on the same ``store`` need only read the days from ``since`` on.
+    """
+    return sketches.active_customers(sketches.CUSTOMERS.refresh(spark, data_dir, store, since))

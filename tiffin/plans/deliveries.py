@@ -1,5 +1,7 @@
 """How long deliveries take, and how well the promised times hold."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import previous, scan
 from tiffin.operators.rows import numbered_copies
 from tiffin.sources.tables import read_events, read_log
-from tiffin.storage import as_table
 
 _LAST_KM_BAND = 10
 _REVISION_SECONDS = 60
@@ -113,10 +114,15 @@ def delivery_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary of each day's delivery minutes, and derive weekly percentiles."""
-    daily = sketches.delivery_sketches(read_events(spark, data_dir, catalog.DELIVERIES))
-    return sketches.weekly_delivery_percentiles(as_table(daily, "delivery_sketches"))
+def delivery_percentiles_approx(
+    spark: SparkSession, data_dir: str, store: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Store a small summary of each day's delivery minutes, and derive weekly percentiles.
+
+    A later run on the same ``store`` need only read the days from ``since`` on.
+    """
+    daily = sketches.DELIVERY_MINUTES.refresh(spark, data_dir, store, since)
+    return sketches.weekly_delivery_percentiles(daily)
 
 
 def eta_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

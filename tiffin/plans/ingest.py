@@ -1,12 +1,12 @@
 """Streaming the message log into landed tables. Jobs return what they read back from them."""
 
-import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.functions import record
@@ -15,7 +15,6 @@ from tiffin.functions.times import CALENDAR
 from tiffin.operators.decoding import decode, flatten_points, with_calendar
 from tiffin.operators.rows import stack
 from tiffin.reports import DeliveryReport, OrderReport, Report, ReviewReport, as_section
-from tiffin.settings import setup_from
 from tiffin.sources.messages import Start
 from tiffin.sources.tables import read_landed, read_log
 from tiffin.streaming.ingest import start_ingest, start_preview
@@ -159,15 +158,37 @@ def ingest_from_latest(
     )
 
 
-def ingest_from_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_own_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land heartbeats, which the catalog lacks, and orders with nested fields of our choosing."""
+    columns = {
+        "heartbeat": "timestamp timestamp, node string",
+        catalog.PLACED: (
+            "timestamp timestamp, orderId string, itemIds array<string>, "
+            "trace struct<orderId: string>"
+        ),
+    }
+    schemas = {topic: T.StructType.fromDDL(fields) for topic, fields in columns.items()}
+    setup = replay(spark, data_dir, start_ingest, topics=list(schemas), schemas=schemas)
+    landed = stack(
+        read_landed(spark, setup.output(topic), schema).withColumn("topic", F.lit(topic))
+        for topic, schema in schemas.items()
+    )
+    return landed.select(
+        "topic", "timestamp", "node", "orderId", F.array_size("itemIds").alias("item_count"),
+        F.col("trace.orderId").alias("trace_orderId"), *CALENDAR,
+    )
+
+
+def ingest_from_live_broker(
+    spark: SparkSession, data_dir: str, setup: StreamSetup | None = None
+) -> DataFrame:
     """Run the ingest as a standing service, and say what each topic's table holds when it stops.
 
-    With ``KAFKA_ADDRESS`` set, the service is configured from the environment and runs without
-    end. Without it there is no broker to reach, and this is a rehearsal: the same service polls
-    the archived log and is stopped once it has caught up.
+    Given a ``setup``, such as the one that ``settings.setup_from`` makes for a broker, the service
+    runs until it is stopped. Without one this is a rehearsal: the same service polls the archived
+    log and is stopped once it has caught up.
     """
-    if "KAFKA_ADDRESS" in os.environ:
-        setup = setup_from(os.environ)
+    if setup:
         supervise(start_ingest(spark, setup))
     else:
         setup = replace(replay_setup(spark, data_dir), trigger="1 second")

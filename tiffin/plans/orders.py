@@ -14,15 +14,18 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import previous, scan
 from tiffin.operators.rows import labels, stack
 from tiffin.sources.tables import read_events, read_log
-from tiffin.storage import as_table, materialize
+from tiffin.storage import materialize, new_work_folder
 
 _FUNNEL = (catalog.PLACED, catalog.PREPARATIONS, catalog.READY, catalog.PICKUPS, catalog.DELIVERIES)
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 _FENCE = 1.5
 
 
-def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a fact table with one row per order, holding its milestones and its outcome."""
+def order_lifecycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a fact table with one row per order, holding its milestones and its outcome.
+
+    It goes to the new folder ``output``, or else to a work folder.
+    """
 
     def milestone(topic: str, field: str, name: str) -> DataFrame:
         return read_events(spark, data_dir, topic).select("orderId", F.col(field).alias(name))
@@ -47,7 +50,9 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         for outcome in ("delivered", "cancelled", "picked_up", "placed")
     ]
     facts = orders.withColumn("outcome", F.coalesce(*outcomes, F.lit("unknown")))
-    return as_table(facts, "order_lifecycle")
+    output = output or new_work_folder(spark, "order_lifecycle")
+    facts.write.parquet(output)
+    return spark.read.schema(facts.schema).parquet(output)
 
 
 def _stage_events(spark: SparkSession, data_dir: str, topics: tuple[str, ...]) -> DataFrame:

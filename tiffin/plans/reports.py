@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.entities import delivery_minutes
@@ -10,7 +11,7 @@ from tiffin.functions.times import utc_hour
 from tiffin.operators.distribution import Distribution, approximate_summary
 from tiffin.operators.rows import stack
 from tiffin.operators.sampling import sample_per_group
-from tiffin.reports import DeliveryReport, OrderReport, ReviewReport
+from tiffin.reports import ColumnReport, DeliveryReport, OrderReport, ReviewReport
 from tiffin.sources.tables import read_events
 
 
@@ -29,6 +30,25 @@ def review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewReport.load(spark, data_dir).flat()
 
 
+def explore_any_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary, histogram and density curve of every numeric column of the landed tables.
+
+    ``tiffin explore`` does the same for any folder and any choice of columns.
+    """
+    topics = (
+        catalog.USERS, catalog.RESTAURANTS, catalog.COURIERS, catalog.MENU_ITEMS, catalog.PLACED,
+        catalog.LOCATIONS, catalog.KITCHEN_STATUS, catalog.REVIEWS,
+    )
+
+    def explored(topic: str) -> DataFrame:
+        table = read_events(spark, data_dir, topic)
+        numeric = [each.name for each in table.schema if isinstance(each.dataType, T.NumericType)]
+        report = ColumnReport(table, numeric).flat().withColumnRenamed("measure", "column_name")
+        return report.select(F.lit(topic).alias("table_name"), "*")
+
+    return stack(map(explored, topics))
+
+
 def order_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of order amounts."""
     return OrderReport.load(spark, data_dir).summary()

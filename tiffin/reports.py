@@ -94,6 +94,14 @@ class Report:
         ])
 
 
+class ColumnReport(Report):
+    """The distribution of whichever numeric columns of whichever table the caller names."""
+
+    def __init__(self, events: DataFrame, columns: Sequence[str]):
+        super().__init__(events)
+        self.measures = columns
+
+
 class OrderReport(Report):
     """How large orders are, when they are placed, and which restaurants get most of them."""
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.formats import file_format_named
+from tiffin.functions.times import CALENDAR, calendar_columns
 from tiffin.session import shuffle_partitions
-from tiffin.storage import exists
+from tiffin.sources.tables import APPENDED, is_streamed, read_stored
 
 
 def file_sink(
@@ -25,17 +26,28 @@ def file_sink(
 
 
 def append_batch(events: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet table, creating it if need be. Earlier files stay untouched."""
-    if exists(events.sparkSession, f"{path}/_spark_metadata"):
-        raise ValueError(
-            f"{path} is written by a stream, and its readers would not see appended files; "
-            "append to a compacted copy instead"
-        )
+    """Add rows to a Parquet table, creating it if need be. Earlier files stay untouched.
+
+    A stream alone may write its table's list of files. Rows added to such a table therefore go to
+    a subfolder, which the readers in ``sources.tables`` read along with the streamed files.
+    """
+    if is_streamed(events.sparkSession, path):
+        path = f"{path}/{APPENDED}"
     if partition_by:
         events = clustered(events, partition_by)
     events.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def add_events(events: DataFrame, path: str) -> None:
+    """Add typed events to an existing table, in the same kind of calendar folders as it has."""
+    spark = events.sparkSession
+    folders = [name for name in read_stored(spark, path, events.schema).columns if name in CALENDAR]
+    if is_streamed(spark, path):
+        folders = folders or CALENDAR
+    calendar = calendar_columns()
+    append_batch(events.withColumns({name: calendar[name] for name in folders}), path, folders)
+
+
 def clustered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring the rows of a folder together for writing, and split a large folder over many tasks."""
     tasks = shuffle_partitions(rows.sparkSession)

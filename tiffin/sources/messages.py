@@ -8,10 +8,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.sinks.keyed import KeyedTable, TableSpec
-from tiffin.storage import exists, streamable
+from tiffin.storage import exists, hadoop_path, streamable
 
 _START_POSITIONS = TableSpec(
     "start_positions", "topic string, partition_no int, position long", ("topic", "partition_no")
@@ -104,8 +105,16 @@ class ArchiveSource:
 
     def stream(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
         reader = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
-        messages = reader.schema(catalog.MESSAGE).parquet(streamable(spark, self.path))
-        return self._from_start(_of_topics(messages, topics), topics, checkpoint)
+        # The topic comes last, as it will if its folders appear only after the stream has started.
+        schema = T.StructType(sorted(catalog.MESSAGE, key=lambda each: each.name == "topic"))
+        messages = reader.schema(schema).parquet(streamable(spark, self.path))
+        messages = _of_topics(messages.select(*catalog.MESSAGE.names), topics)
+        return self._from_start(messages, topics, checkpoint)
+
+    def is_mixed(self, spark: SparkSession) -> bool:
+        """Whether the topics lack folders of their own."""
+        file_system, folders = hadoop_path(spark, f"{self.path}/topic=*")
+        return not file_system.globStatus(folders)
 
     def _from_start(self, messages: DataFrame, topics: Sequence[str], checkpoint: str) -> DataFrame:
         """Skip the backlog if the consumer began at the latest positions, which it then keeps."""

@@ -12,6 +12,8 @@ from tiffin.functions.times import CALENDAR, calendar_columns
 from tiffin.storage import exists
 
 LOG_TABLE = "topic_messages"
+# The subfolder for batches that are added to a table which a stream writes.
+APPENDED = "appended"
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -31,16 +33,35 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(catalog.MESSAGE).parquet(path).select(*catalog.MESSAGE.names)
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes the table at ``path``."""
+    return exists(spark, f"{path}/_spark_metadata")
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Any Parquet table with the columns of its folders, streamed and added rows alike."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return _with_appended(reader.parquet(path), path, schema)
+
+
 def read_landed(
-    spark: SparkSession, path: str, topic: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, topic: str | T.StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """A time-partitioned table with its calendar columns.
+    """A time-partitioned table of a catalog topic, or of any schema, with its calendar columns.
 
-    Of a table that a stream writes, only the files of committed batches are read.
+    Of what a stream writes, only the files of committed batches are read. Parquet files from before
+    a field was added or widened are read under the schema given.
     """
-    calendar = [T.StructField(name, catalog.INT) for name in CALENDAR]
-    schema = T.StructType([*catalog.schema_of(topic), *calendar])
-    return file_format_named(file_format).read(spark, path, schema)
+    fields = catalog.schema_of(topic) if isinstance(topic, str) else topic
+    schema = T.StructType([*fields, *(T.StructField(name, catalog.INT) for name in CALENDAR)])
+    return _with_appended(file_format_named(file_format).read(spark, path, schema), path, schema)
+
+
+def _with_appended(rows: DataFrame, path: str, schema: T.StructType | None) -> DataFrame:
+    spark, folder = rows.sparkSession, f"{path}/{APPENDED}"
+    if not (exists(spark, folder) and is_streamed(spark, path)):
+        return rows
+    return rows.unionByName(read_stored(spark, folder, schema), allowMissingColumns=True)
 
 
 def read_period(
@@ -50,14 +71,18 @@ def read_period(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """A topic's events from ``start`` up to but excluding ``end``, with their calendar columns.
+    """A topic's events from ``start`` up to but excluding ``end``, with their calendar columns."""
+    return within_period(_read_with_folders(spark, root, topic), start, end)
+
+
+def within_period(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """A stored table's events from ``start`` up to but excluding ``end``, with calendar columns.
 
     A filter on the time alone would open every folder, so calendar folders are filtered too,
     whether or not they have a year level.
     """
     if any(moment is not None and moment.tzinfo is None for moment in (start, end)):
         raise ValueError("start and end need a time zone")
-    events = _read_with_folders(spark, root, topic)
     folders = {name: F.col(name).cast("int") for name in CALENDAR if name in events.columns}
     events = events.withColumns(calendar_columns() | folders)
     first = last = None
@@ -82,7 +107,7 @@ def _folders_between(levels: list[str], first: datetime | None, last: datetime |
 
 
 def _read_with_folders(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    return spark.read.schema(catalog.schema_of(topic)).parquet(table_path(spark, root, topic))
+    return read_stored(spark, table_path(spark, root, topic), catalog.schema_of(topic))
 
 
 def _folder_offset(levels: list[str], moment: datetime) -> Column:

@@ -1,16 +1,22 @@
 """Landing topics as typed, time-partitioned tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.functions.times import CALENDAR, MINUTE, calendar_columns
-from tiffin.operators.decoding import decode, with_calendar
+from tiffin.operators.decoding import decode, with_calendar, with_fields
 from tiffin.sinks.events import file_sink
+from tiffin.sources.messages import ArchiveSource, Start
 from tiffin.sources.tables import LOG_TABLE
+from tiffin.storage import hadoop_path
 from tiffin.streaming.runtime import ALLOWED_DELAY, Queries, StreamSetup
 
+_SPLIT = "split_log"
+
 
 def start_ingest(
     spark: SparkSession,
@@ -18,20 +24,53 @@ def start_ingest(
     topics: Sequence[str] = catalog.TOPICS,
     file_format: str = "parquet",
     partition_by: Sequence[str] = CALENDAR,
+    schemas: Mapping[str, T.StructType] | None = None,
 ) -> Queries:
     """Land each topic in a table of its own, with a query and a checkpoint of its own.
 
     Every message becomes exactly one row, in the folder of its event time. The watermark only
-    reports progress: no step holds state, so late rows are landed like all others.
+    reports progress: no step holds state, so late rows are landed like all others. ``schemas``
+    describes topics that the catalog lacks, or replaces its description; each needs a
+    ``timestamp``. Between runs, a field may be added or a number widened.
     """
-    calendar = calendar_columns()
-    for topic in topics:
-        events = decode(setup.messages(spark, topic, topic), topic).withColumns(calendar)
+    declared = {topic: (schemas or {}).get(topic) or catalog.schema_of(topic) for topic in topics}
+    sources, calendar = dict.fromkeys(topics, setup), calendar_columns()
+    if sharing := _topics_sharing_a_read(spark, setup, topics):
+        splitter = replace(setup, output_root=setup.checkpoint(_SPLIT))
+        splitter = replace(splitter, checkpoint_root=splitter.output("progress"))
+        (query,) = start_archive(spark, splitter)
+        yield query
+        query.processAllAvailable()
+        by_topic = ArchiveSource(splitter.output(LOG_TABLE), Start.EARLIEST)
+        sources |= dict.fromkeys(sharing, replace(setup, source=by_topic))
+    for topic, schema in declared.items():
+        events = with_fields(sources[topic].messages(spark, topic, topic), schema)
+        events = events.select(*schema.names).withColumns(calendar)
         events = events.withWatermark("timestamp", f"{ALLOWED_DELAY // MINUTE} minutes")
         sink = file_sink(events, setup.output(topic), partition_by, file_format)
         yield setup.start(spark, topic, sink)
 
 
+def _topics_sharing_a_read(
+    spark: SparkSession, setup: StreamSetup, topics: Sequence[str]
+) -> list[str]:
+    """The topics to feed from a copy of the log that one query splits by topic.
+
+    The files of a mixed log hold all topics, so each topic's query would read all of it. A topic's
+    checkpoint lists the files that it has read, so it is marked, and keeps its source for good.
+    """
+    source = setup.source
+    pays = len(topics) > 2 and isinstance(source, ArchiveSource) and source.is_mixed(spark)
+    sharing = []
+    for topic in topics:
+        file_system, mark = hadoop_path(spark, f"{setup.checkpoint(topic)}/{_SPLIT}")
+        if pays and not file_system.exists(mark.getParent()):
+            file_system.mkdirs(mark)
+        if file_system.exists(mark):
+            sharing.append(topic)
+    return sharing
+
+
 def start_archive(spark: SparkSession, setup: StreamSetup) -> Queries:
     """Keep the raw messages of all topics beyond the broker's retention, for audits and replays.
 
