@@ -48,7 +48,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_a_long_hostile_conversation_survives_segments_and_a_round_trip(spark, as_if_large):
     source = random.Random(0)
-    pieces = ["</s>", "<s>[assistant]", "[INST]", "&lt;", "&amp;", "&", "]", "\n", "🙂", "a", "<image>"]
+    pieces = ["</s>", "<s>[assistant]", "[INST]", "&lt;", "&amp;", *"&]\n🙂a", "<image>"]
     turns = [
         (source.choice(["user", "assistant", "a]b</s>"]), "".join(source.choices(pieces, k=n % 9)))
         for n in range(400)

@@ -70,7 +70,8 @@ def test_odd_rows(spark):
 
 def test_sample_documents_are_flagged_if_they_hold_an_item(spark, sample_tables):
     items = [item["text"].split() for item in table_rows(sample_tables, "benchmark")]
-    docs = {d["doc_id"]: " ".join(d["text"].split()) for d in table_rows(sample_tables, "documents")}
+    rows = table_rows(sample_tables, "documents")
+    docs = {row["doc_id"]: " ".join(row["text"].split()) for row in rows}
 
     def holding(passages):
         return {key for key, text in docs.items() if any(" ".join(p) in text for p in passages)}

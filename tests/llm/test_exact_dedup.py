@@ -32,8 +32,8 @@ def test_odd_rows_after_an_empty_table(spark, inbox):
     long = "word " * 300_000
     deliver(
         inbox, "odd",
-        (2, None, "extra"), (1, ""), (3, " "), (4, "\t\n"), (None, "a b"), (5, "a\r\nb"), (6, "A b"),
-        (7, long + "x"), (7, long + "x"), (8, long + "y"), (None, "alone"),
+        (2, None, "extra"), (1, ""), (3, " "), (4, "\t\n"), (None, "a b"), (5, "a\r\nb"),
+        (6, "A b"), (7, long + "x"), (7, long + "x"), (8, long + "y"), (None, "alone"),
     )
     assert_same_rows(deduplicator(spark, inbox).catch_up().drop("digest"), [
         (1, 1, 2, True), (2, 1, 2, False), (3, 3, 2, True), (4, 3, 2, False), (None, 5, 2, False),

@@ -14,6 +14,7 @@ from tiffin.llm.jobs import page_texts
 ONE, TWO, OTHER = (prose(40, seed) for seed in range(3))
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">Shop</a></div>'
 KEYWORDS = "cheap pills casino bonus " * 10
+FRAGMENTS = [*"<>/=\"' a&", "<p", "<article>", "</a>", "<br>", "<!--", "&#0;"]
 
 main_text = BlockRules().main_text
 
@@ -30,10 +31,14 @@ main_text = BlockRules().main_text
         (f"<p>{OTHER}</p><article><p>{KEYWORDS}</p><p>Hi</p></article>", [KEYWORDS.strip(), "Hi"]),
         (f"<article><p>{ONE}</p>{LINKS}<p>Tags</p>{LINKS}</article>", [ONE]),
         (f"<form><main><header><h1>Title</h1></header>{ONE}</main></form>", ["Title", ONE]),
-        ("<article>a<b>b</b>\n c<br>d<br> <br>&lt;e&gt;&nbsp;&#233;&amp;amp;", ["ab c d", "<e> é&amp;"]),
+        (
+            "<article>a<b>b</b>\n c<br>d<br> <br>&lt;e&gt;&nbsp;&#233;&amp;amp;",
+            ["ab c d", "<e> é&amp;"],
+        ),
         ('<ARTICLE><P title="a>b">1 < 2<img src=x></p></div><p>3', ["1 < 2", "3"]),
+        (f"<div>{OTHER}</div><div class='wide post'><div>No prose</div></div>", ["No prose"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_block_rules(page, blocks):
     assert main_text(page) == "\n".join(blocks)
@@ -59,7 +64,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(wrapper, furniture):
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a&", "<p", "<article>", "</a>", "<br>", "<!--", "&#0;"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -74,7 +74,8 @@ def test_too_many_patterns_are_refused(spark):
 def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_tables):
     mix = source_mix(spark, sample_tables).toPandas()
     docs = table_rows(sample_tables, "documents")
-    assert dict(zip(mix.doc_id, mix["size"])) == {d["doc_id"]: len(words_of(d["text"])) for d in docs}
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
+    assert dict(zip(mix.doc_id, mix["size"])) == sizes
     weights = dict(zip(sorted(set(mix.source)), [5, 2, 1] * 20))
     for name, rows in mix.groupby("source"):
         target = mix["size"].sum() * weights[name] / sum(weights.values())

@@ -41,9 +41,10 @@ def test_the_site_decides_where_the_text_cannot(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(n, prose(20 + 9 * n, n) if n % 2 else "BUY!! " * (20 + 9 * n), "en", "a") for n in range(60)]
+    texts = [prose(20 + 9 * n, n) if n % 2 else "BUY!! " * (20 + 9 * n) for n in range(60)]
+    rows = [(n, text, "en", "a") for n, text in enumerate(texts)]
     labels = [(n, n % 2) for n in range(60)] + [(None, 0), (1, None), (0, 1)]
-    odd = [(None, prose(90, "x"), None, None), (-1, None), (-2, ""), (-2, ""), (-3, "NOW!! " * 10**5)]
+    odd = [(None, prose(90, "x")), (-1, None), (-2, ""), (-2, ""), (-3, "NOW!! " * 10**5)]
     result = scored(spark, rows + odd, labels)
     assert len(result) == 65 and all(0 <= row.score <= 1 for row in result)
     score = {row.doc_id: row.score for row in result}

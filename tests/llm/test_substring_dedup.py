@@ -10,6 +10,8 @@ from tiffin.llm.jobs import REPEATED_PASSAGES_SQL, repeated_passages
 from tiffin.llm.substring_dedup import remove_repeated_passages
 from tiffin.llm.suffix_trees import Subtree, Suffixes
 
+TEXTS = st.lists(st.lists(st.sampled_from("ab"), min_size=6, max_size=30), min_size=1)
+
 
 def repeats_by_brute_force(texts: list[list[str]], length: int) -> set[tuple[int, int]]:
     first_seen = {}
@@ -25,7 +27,7 @@ def suffixes_of(texts: list[list[str]], depth: int) -> Suffixes:
     return Suffixes.of(np.arange(len(texts)), [" ".join(words).encode() for words in texts], depth)
 
 
-@given(st.lists(st.lists(st.sampled_from("ab"), min_size=6, max_size=30), min_size=1), st.integers(1, 6))
+@given(TEXTS, st.integers(1, 6))
 def test_deep_nodes_are_exactly_the_repeats(texts, depth):
     suffixes = suffixes_of(texts, depth)
     tree = Subtree(suffixes.leaves(np.arange(len(suffixes.starts))), depth)
@@ -63,11 +65,13 @@ def test_odd_rows(spark):
     rows += [(4, "x\ty\na  b\nc z"), (5, long), (6, long + " end"), (6, "")]
     assert_same_rows(remove_repeated_passages(documents(spark, rows), 3).drop("removed"), [
         (-1, "a b c", 3, 0), (None, "a b c", 3, 0), (1, None, 0, 0), (2, "", 0, 0),
-        (3, "A b c", 3, 0), (4, "x\ty\nz", 6, 3), (5, long, 200_000, 0), (6, "end", 200_001, 200_000),
+        (3, "A b c", 3, 0), (4, "x\ty\nz", 6, 3), (5, long, 200_000, 0),
+        (6, "end", 200_001, 200_000),
     ])
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     assert remove_repeated_passages(documents(spark, rows[:6])).where("n_removed = 0").count() == 5
 
 
 def test_sample_documents_match_the_sql(spark, sample_tables):
-    assert_matches_sql(repeated_passages(spark, sample_tables), sample_tables, REPEATED_PASSAGES_SQL)
+    result = repeated_passages(spark, sample_tables)
+    assert_matches_sql(result, sample_tables, REPEATED_PASSAGES_SQL)

@@ -63,7 +63,7 @@ class ExactDeduplicator:
         return self.decisions()
 
     def decisions(self) -> DataFrame:
-        """Each document's ``keep_id``, the smallest id with an equal text, and what follows from it."""
+        """Each document's ``keep_id``, the smallest id with an equal text, and what follows."""
         ledger = f"{self.store}/ledger"
         complete = [f"{ledger}/{name}" for name in folders_holding(self.spark, ledger, "_SUCCESS")]
         verdicts = self.spark.read.schema(_VERDICT).parquet(*complete)

@@ -26,8 +26,11 @@ _FURNITURE_NAMES = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies search
     share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_CONTENT_NAMES = frozenset(
+    "article article-body content entry-content main main-content post post-content story".split()
+)
 # A name such as "has-sidebar" describes a layout, not the element that bears it.
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_LAYOUT_WORDS = frozenset("has layout no with without".split())
 
 # How firmly the markup declares text to be the page's content.
 _UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -155,13 +158,20 @@ def _nested(parent: _Element, tag: str, attributes: str) -> _Element:
         # Some sites wrap the whole page in a form or a layout with a misleading name.
         marking, in_furniture = max(marking, _IN_MAIN), False
     elif tag not in ("html", "body"):
-        marking = _IN_ARTICLE if tag == "article" else marking
+        if tag == "article":
+            marking = _IN_ARTICLE
+        elif values and _CONTENT_NAMES.intersection(_names(values)):
+            marking = max(marking, _IN_MAIN)
         in_furniture = in_furniture or _is_furniture(tag, values, parent)
     block_tag = tag if tag in _BLOCK_LEVEL else parent.block_tag
     in_link = parent.in_link or (tag == "a" and "href" in values)
     return _Element(tag, block_tag, marking, in_furniture, in_link)
 
 
+def _names(values: dict[str, str]) -> list[str]:
+    return " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+
+
 def _is_furniture(tag: str, values: dict[str, str], parent: _Element) -> bool:
     """Inside the content, a header holds the article's title instead of the site's."""
     if tag in _FURNITURE or (tag == "header" and not parent.marking):
@@ -170,7 +180,7 @@ def _is_furniture(tag: str, values: dict[str, str], parent: _Element) -> bool:
         return False
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return True
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+    for name in _names(values):
         words = set(re.findall("[a-z]+", name))
         names_furniture = words & _FURNITURE_NAMES or (name == "header" and not parent.marking)
         if names_furniture and not words & _LAYOUT_WORDS:

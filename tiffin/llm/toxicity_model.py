@@ -164,7 +164,7 @@ class ToxicityModel:
             owners.append(owner[found >= 0])
             rows.append(found[found >= 0])
         owners, rows = np.concatenate(owners), np.concatenate(rows)
-        # One spelling more than there are pads the windows, and gives empty texts something to read.
+        # One extra spelling pads the windows, and gives empty texts something to read.
         count = len(spellings.hashes) + 1
         return _Encoded(
             spellings.words,

@@ -135,7 +135,7 @@ def chunks(texts: pa.Array, size: int = 2**20) -> Iterator[tuple[slice, list[byt
 def documents_in(
     batches: Iterable[pa.RecordBatch], size: int = 2**20
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """The ``doc_id`` and ``text`` columns of a task's batches, in chunks of about ``size`` bytes."""
+    """The ``doc_id`` and ``text`` of a task's batches, in chunks of about ``size`` bytes."""
     for batch in batches:
         for rows, texts in chunks(batch["text"], size):
             yield batch["doc_id"][rows], texts
