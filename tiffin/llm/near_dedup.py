@@ -43,6 +43,9 @@ _SIGNATURE = (
     "parity array<long>"
 )
 
+_WORDS = {"sketch": 4, "parity": PARITY_BITS // 64}
+_STALLED_LEAF = 50
+
 # The chance that a sketch turns away a pair that lies exactly at the threshold.
 _SKETCH_RISK = 1e-5
 
@@ -55,7 +58,8 @@ class ChosenPaths:
     of ``percent`` or more. ``recall`` is the chance of finding the hardest pair: one exactly at the
     threshold whose nodes stay large down to ``max_depth``. Other pairs are far likelier still. A
     node is small if at most ``leaf_size`` of its documents lie outside its largest known group.
-    Nodes at ``max_depth`` are compared exhaustively whatever their size.
+    It may be fifty times larger if its documents are so alike that branching has not even halved
+    the pairs. Nodes at ``max_depth`` are compared exhaustively whatever their size.
     """
 
     percent: int = 75
@@ -126,8 +130,9 @@ def _groups(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
 def _join(sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each linked set (``high``) with the least set that it is connected with (``low``)."""
     tokens = sets.select("doc_id", "tokens")
-    outline = F.struct("doc_id", "n_shingles", "sketch", "parity")
-    outlines = sets.select("doc_id", outline.alias("set"))
+    # Plain fields keep the code that compares two sets small enough for the JVM to compile.
+    words = [F.get(name, n).alias(f"{name}{n}") for name in _WORDS for n in range(_WORDS[name])]
+    outlines = sets.select("doc_id", F.struct("doc_id", "n_shingles", *words).alias("set"))
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(paths.trees())))
     children = _branch(tokens.withColumn("node", roots), paths).drop("tokens")
     sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -136,12 +141,15 @@ def _join(sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     known = connect(_confirmed(_pairs_with_centres(members, outlines), texts, paths))
     members = lookup(members, known.toDF("doc_id", "low"), "doc_id")
     members = members.select("node", "doc_id", F.coalesce("low", "doc_id").alias("group"))
-    leaves = []
+    members, leaves = members.withColumn("parent_size", F.lit(math.inf)), []
+    has_stalled = paths.branching() * (F.col("size") / F.col("parent_size")) ** 2 > 1 / 2
+    leaf_size = paths.leaf_size * F.when(has_stalled, _STALLED_LEAF).otherwise(1)
     for depth in range(1, paths.max_depth + 1):
         members = as_table(_undecided(members), "nodes")
-        is_leaf = (F.col("outsiders") <= paths.leaf_size) | F.lit(depth == paths.max_depth)
+        is_leaf = (F.col("outsiders") <= leaf_size) | F.lit(depth == paths.max_depth)
         leaves.append(members.where(is_leaf))
-        large = members.where(~is_leaf).drop("outsiders", "largest")
+        size = F.col("size").cast("double").alias("parent_size")
+        large = members.where(~is_leaf).select("node", "doc_id", "group", size)
         if large.isEmpty():
             break
         needed = sift(tokens, tokens["doc_id"], large.select("doc_id"))
@@ -154,10 +162,9 @@ def _branch(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Move each member to its children of ``node``: one for each token that the node chooses."""
     node = F.col("node")
     chosen = F.floor(paths.branching() + uniform(paths.seed, node))
-    choices = F.explode(F.array(*map(F.lit, range(math.ceil(paths.branching())))))
     choice = F.xxhash64(F.lit(paths.seed), node, "choice")
     token = F.get("tokens", F.pmod(choice, TOKENS).cast("int"))
-    drawn = members.withColumn("choice", choices).where(F.col("choice") < chosen)
+    drawn = members.withColumn("choice", F.explode(F.sequence(F.lit(0), chosen.cast("int") - 1)))
     return drawn.withColumn("node", F.xxhash64(choice, token)).drop("choice")
 
 
@@ -167,6 +174,7 @@ def _undecided(members: DataFrame) -> DataFrame:
     nodes = groups.groupBy("node").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.sum("count").alias("size"),
     )
     return lookup(members, nodes.where("outsiders > 0"), "node", "inner")
 
@@ -215,16 +223,17 @@ def _sets_in(column: pa.Array, paths: ChosenPaths) -> Iterator[np.ndarray]:
 def _is_plausible(first: Column, second: Column, paths: ChosenPaths) -> Column:
     """Whether the sizes and sketches of two sets leave room for a link."""
     sizes = first["n_shingles"], second["n_shingles"]
-    differ = [first["sketch"][part].bitwiseXOR(second["sketch"][part]) for part in range(4)]
-    distance = sum(F.bit_count(differ[half].bitwiseOR(differ[half + 2])) for half in range(2))
-    similar_size = 100 * F.least(*sizes) >= paths.percent * F.greatest(*sizes)
-    flipped = sum(
-        F.bit_count(first["parity"][part].bitwiseXOR(second["parity"][part]))
-        for part in range(PARITY_BITS // 64)
+    sketch, parity = (
+        [first[f"{name}{n}"].bitwiseXOR(second[f"{name}{n}"]) for n in range(size)]
+        for name, size in _WORDS.items()
+    )
+    distance = sum(F.bit_count(sketch[half].bitwiseOR(sketch[half + 2])) for half in range(2))
+    unshared = sum(sizes) * (100 - paths.percent) / (100 + paths.percent)
+    return (
+        (100 * F.least(*sizes) >= paths.percent * F.greatest(*sizes))
+        & (distance <= paths.max_sketch_distance())
+        & (sum(map(F.bit_count, parity)) <= F.least(unshared, _most_flipped_by(unshared)))
     )
-    unshared = F.floor(sum(sizes) * (100 - paths.percent) / (100 + paths.percent))
-    is_close = (flipped <= unshared) & (flipped <= _most_flipped_by(unshared))
-    return similar_size & (distance <= paths.max_sketch_distance()) & is_close
 
 
 def _most_flipped_by(members: Column) -> Column:
