@@ -37,7 +37,7 @@ _MAX_HEAVY_PREFIXES = 4_000_000
 _PARCEL_TEXT_BYTES = 3 * 2**20
 
 _PARCEL = "group int, " + ", ".join(f"{name} binary" for name in Leaves._fields)
-_REPEATS = "doc_id long, positions array<int>"
+_REPEATS = "doc_id long, position int"
 _CLEANED = pa.schema({
     "doc_id": pa.int64(),
     "text": pa.binary(),
@@ -66,10 +66,10 @@ def remove_repeated_passages(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     ordered = texts.where(F.col("doc_id").isNotNull())
     plan = _Plan.of(ordered, min_words, group_suffixes, waves)
-    found = [as_table(_repeats_in_subtrees(ordered, plan, wave), "repeats") for wave in range(waves)]
+    found = [as_table(_repeats_in_subtrees(ordered, plan, n), "repeats") for n in range(waves)]
     if plan.has_common_passages:
         found.append(_repeats_of_common_passages(ordered, plan))
-    positions = F.flatten(F.collect_list("positions")).alias("positions")
+    positions = F.collect_list("position").alias("positions")
     marked = lookup(texts, stack(found).groupBy("doc_id").agg(positions), "doc_id")
     cleaned = marked.mapInArrow(partial(_cut, min_words), from_arrow_schema(_CLEANED))
     return cleaned.withColumn("text", F.col("text").cast("string"))
@@ -137,11 +137,7 @@ def _repeats_in_subtrees(texts: DataFrame, plan: _Plan, wave: int) -> DataFrame:
     def build(parcels: pa.Table) -> pa.Table:
         fields = (b"".join(parcels[name].to_pylist()) for name in Leaves._fields)
         leaves = Leaves(*map(np.frombuffer, fields, LEAF_TYPES))
-        doc_ids, positions = Subtree(leaves, plan.depth).repeats()
-        order = np.argsort(doc_ids)
-        bounds = run_bounds(doc_ids[order])
-        owners = doc_ids[order[bounds[:-1]]]
-        return pa.table({"doc_id": owners, "positions": lists(bounds, positions[order])})
+        return pa.table(list(Subtree(leaves, plan.depth).repeats()), ["doc_id", "position"])
 
     return texts.mapInArrow(pack, _PARCEL).groupBy("group").applyInArrow(build, _REPEATS)
 
@@ -172,12 +168,10 @@ def _repeats_of_common_passages(texts: DataFrame, plan: _Plan) -> DataFrame:
 
     def later_ones(batches: Batches) -> Batches:
         for batch in batches:
-            rows = batch["nodes"].value_parent_indices().to_numpy()
+            doc_ids = batch["doc_id"].take(batch["nodes"].value_parent_indices())
             firsts = earliest.loc[batch["nodes"].flatten().to_numpy()].to_numpy()
-            is_later = batch["doc_id"].to_numpy()[rows] > firsts
-            bounds = np.searchsorted(rows[is_later], np.arange(len(batch) + 1))
-            positions = lists(bounds, batch["positions"].flatten().to_numpy()[is_later])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "positions": positions})
+            repeats = pa.record_batch({"doc_id": doc_ids, "position": batch["positions"].flatten()})
+            yield repeats.filter(pa.array(doc_ids.to_numpy() > firsts))
 
     return leaves.mapInArrow(later_ones, _REPEATS)
 
