@@ -113,9 +113,14 @@ def _both_ways(steps: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), which changes the weights in place."""
+    """The Adam optimiser (Kingma and Ba, 2015), which changes the weights in place.
+
+    The embedding ``tables`` share one scale among their rows. With a scale of its own, a word seen
+    in one or two examples would move as far as a common one, and those would be learnt by heart.
+    """
 
     weights: Parameters
+    tables: tuple[str, ...] = ()
     steps: int = 0
     means: Parameters = field(default_factory=dict)
     squares: Parameters = field(default_factory=dict)
@@ -125,6 +130,9 @@ class Adam:
         self.steps += 1
         for name, gradient in gradients.items():
             self.means[name] = 0.9 * self.means.get(name, 0) + 0.1 * gradient
-            self.squares[name] = 0.99 * self.squares.get(name, 0) + 0.01 * gradient**2
+            square = gradient**2
+            if name in self.tables:
+                square = square.sum() / max(square.size, 1)
+            self.squares[name] = 0.99 * self.squares.get(name, 0) + 0.01 * square
             spread = np.sqrt(self.squares[name] / (1 - 0.99**self.steps)) + 1e-4
             self.weights[name] -= rate * self.means[name] / (1 - 0.9**self.steps) / spread

@@ -205,7 +205,7 @@ class ToxicityModel:
         ]
 
     def _train(self, texts: Sequence[bytes], labels: np.ndarray, random: np.random.Generator):
-        settings, optimiser = self.settings, Adam(self.weights)
+        settings, optimiser = self.settings, Adam(self.weights, tables=("words", "grams"))
         parts = [self._encode(part) for part in _parts(texts)]
         targets = np.stack([labels, np.concatenate([self._discounts(part) for part in parts])])
         for phase in range(settings.phases):
@@ -229,8 +229,10 @@ class ToxicityModel:
         spellings, present = encoded.batch(chosen, settings.window)
         vectors = self._vectors(encoded, spellings.ravel())
         # Dropping a word's own embedding makes the network learn from its characters as well.
+        # Fading whole words prepares it for unseen forms, which share only some of their n-grams.
         shown = np.ones_like(vectors)
         shown[random.random(len(vectors)) < settings.dropout, :size] = 0
+        shown *= random.uniform(0.5, 1, (len(vectors), 1)).astype(shown.dtype)
         inputs = (vectors * shown).reshape(*spellings.shape, -1)
         run = Pass(self.weights, inputs, present, learning=True)
         errors = sigmoid(run.logits - discounts) - labels
