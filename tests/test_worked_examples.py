@@ -1,14 +1,28 @@
 """Jobs on a few made-up rows whose results were worked out by hand: ties, nulls and boundaries."""
 
+import math
 from datetime import date
 
 import pytest
 
 from tests.support import assert_same_rows, at, message, write_table
 from tiffin import catalog
-from tiffin.plans import customers, menus, orders, quality, reports, restaurants
+from tiffin.plans import couriers, customers, deliveries, menus, orders, quality, reports, restaurants
 from tiffin.sources.tables import LOG_TABLE
 
+DAY = 24 * 60
+NAN, INFINITY = math.nan, math.inf
+KM_PER_DEGREE = 6371 * math.pi / 180
+
+
+def point(lat: float, lon: float = 10.0) -> dict:
+    return {"lat": lat, "lon": lon}
+
+
+def log_of(*messages: tuple) -> list[dict]:
+    """Log rows from a topic, a payload and perhaps the time of sending."""
+    return [message(topic, offset, *rest) for offset, (topic, *rest) in enumerate(messages)]
+
 
 @pytest.fixture
 def given(tmp_path):
@@ -91,6 +105,353 @@ def test_arrival_lag_profile(spark, given):
     assert_same_rows(profile, [(catalog.PLACED, 4, 1, 1, 30.0, 660.0, 660.0)])
 
 
+def test_order_lifecycle(spark, given):
+    given(
+        catalog.PLACED, "orderId restaurantId customerId totalAmount timestamp",
+        ("a", "s", "c", NAN, at(1)), ("a", "r", None, 9.0, at(2)), ("b", "r", "c", -INFINITY, at(3)),
+        (None, "r", "c", 1.0, at(0)),
+    )
+    given(catalog.PICKUPS, "orderId pickupTime", ("c", at(5)), ("d", at(6)))
+    given(catalog.DELIVERIES, "orderId actualDeliveryTime", ("a", at(0)), ("d", None))
+    given(catalog.CANCELLATIONS, "orderId cancellationTime", ("a", at(7)), ("c", at(4)))
+    tables = given(catalog.REVIEWS, "orderId overallRating", ("A", 4.5), ("A", 2.0), ("b", NAN))
+    assert_same_rows(orders.order_lifecycle(spark, tables), [
+        ("a", "r", "c", 9.0, at(1), None, at(0), at(7), None, "delivered"),
+        ("b", "r", "c", None, at(3), None, None, None, None, "placed"),
+        ("c", None, None, None, None, at(5), None, at(4), None, "cancelled"),
+        ("d", None, None, None, None, at(6), None, None, None, "picked_up"),
+        ("A", None, None, None, None, None, None, None, 2.0, "unknown"),
+    ])
+
+
+def test_order_stage_transitions(spark, given):
+    placed, ready, delivered = catalog.PLACED, catalog.READY, catalog.DELIVERIES
+    steps = [("a", placed, 0), ("a", placed, 0), ("a", placed, 1), ("a", ready, 4)]
+    steps += [("b", ready, 2), ("b", placed, 2), (None, placed, 0), (None, ready, 1)]
+    log = log_of(
+        *((topic, {"orderId": order, "timestamp": at(minute)}) for order, topic, minute in steps),
+        (delivered, {"orderId": "b", "timestamp": at(0), "actualDeliveryTime": at(2.125)}),
+        (delivered, {"orderId": "a", "timestamp": at(9)}),
+    )
+    assert_same_rows(orders.order_stage_transitions(spark, given(LOG_TABLE, "", *log)), [
+        (placed, placed, 1, 1, 1 / 3, 60.0), (placed, ready, 2, 2, 2 / 3, 0.0),
+        (ready, delivered, 1, 1, 1.0, 7.5),
+    ])
+
+
+def test_revenue_rollup(spark, given):
+    tables = given(
+        catalog.PLACED, "timestamp paymentMethod customerId totalAmount",
+        (at(0), " CARD ", "c", 10.004), (at(DAY), "card", "c", -4.0), (None, " ", None, NAN),
+        (None, "\tÉ", "d", 1.0),
+    )
+    days = [("2025-01-01", 1, 1, 10.0), ("2025-01-02", 1, 1, -4.0)]
+    dated = [*days, ("2025-01", 2, 1, 6.0), ("2025", 2, 1, 6.0)]
+    assert_same_rows(orders.revenue_rollup(spark, tables), [
+        *((period, payment, *figures) for period, *figures in dated for payment in ("card", None)),
+        ("all", "card", 2, 1, 6.0), ("all", "unknown", 1, 0, 0.0), ("all", "\tÉ", 1, 1, 1.0),
+        ("all", None, 4, 2, 7.0),
+    ])
+
+
+def test_weekday_hour_demand(spark, given):
+    tables = given(
+        catalog.PLACED, "timestamp customerId totalAmount",
+        (at(0), "c", 2.0), (at(59.99), "c", NAN), (at(7 * DAY), "C", 4.0), (at(-0.01), None, None),
+        (None, "c", 9.0),
+    )
+    grid = orders.weekday_hour_demand(spark, tables)
+    assert_same_rows(grid.where("order_count > 0"), [(4, 0, 3, 2, 2, 3.0), (3, 23, 1, 0, 1, None)])
+    assert_same_rows(grid.where("order_count = 0").drop("weekday", "hour"), [(0, 0, 0, None)] * 166)
+
+
+def test_order_amount_outliers(spark, given):
+    amounts = [6.9, 7.0, 10.0, 11.0, 11.0, 11.0, 11.0, 11.0, 12.0, 15.0, 15.1, 15.1, INFINITY]
+    rows = [(restaurant, amount) for restaurant in ("r", None) for amount in amounts]
+    tables = given(catalog.PLACED, "restaurantId totalAmount", *rows, ("alone", 1e9))
+    high = (None, "r", 15.1, 10.0, 12.0, "high")
+    expected = [(None, "r", 6.9, 10.0, 12.0, "low"), high, high]
+    assert_same_rows(orders.order_amount_outliers(spark, tables), expected)
+
+
+def test_courier_scorecard(spark, given):
+    given(catalog.COURIERS, "id", ("idle",), ("p",), ("p",), (None,))
+    given(
+        catalog.PICKUPS, "orderId deliveryPartnerId pickupTime estimatedDeliveryTime",
+        ("a", "z", at(0), None), ("a", "p", at(1), at(10)), ("b", "p", at(0), at(3)),
+        ("c", "stranger", at(9), at(9)), ("d", "idle", at(0), None),
+    )
+    arrivals = [("a", at(10)), ("a", at(11)), ("b", at(4.5)), ("c", at(7)), ("d", at(5))]
+    tables = given(catalog.DELIVERIES, "orderId actualDeliveryTime", *arrivals)
+    assert_same_rows(couriers.courier_scorecard(spark, tables), [
+        ("idle", True, 0, None, None, None), ("p", True, 2, 4.5, 0.0, 0.5),
+        ("stranger", False, 1, -2.0, 2.0, 1.0),
+    ])
+
+
+def test_courier_trip_tracks(spark, given):
+    # A degree of latitude takes 44.5 minutes at 150 km/h.
+    route = [(0, 50.0), (45, 60.0), (45, 51.0), (50, 91.0), (89, 52.0)]
+    tables = given(
+        catalog.LOCATIONS, "partnerId orderId timestamp newLocation",
+        *(("p", "a", at(minute), point(lat)) for minute, lat in route),
+        ("p", "b", at(1), point(50.0)), ("p", "b", None, point(51.0)), ("p", None, at(2), point(50.0)),
+    )
+    assert_same_rows(couriers.courier_trip_tracks(spark, tables), [
+        ("p", "a", 3, at(0), at(89), KM_PER_DEGREE, 1), ("p", "b", 1, at(1), at(1), 0.0, 0),
+    ])
+
+
+def test_field_quality_profile(spark, given):
+    topic = catalog.KITCHEN_STATUS
+    payloads = [{"capacity": value} for value in (3, 3, None, "3", 2.5, 2**31)]
+    payloads += [{"Capacity": 1, "more": {"capacity": 1}, "restaurantId": ""}, b"[]", None]
+    log = log_of(*((topic, payload) for payload in payloads))
+    profile = quality.field_quality_profile(spark, given(LOG_TABLE, "", *log))
+    assert profile.count() == sum(map(len, catalog.SCHEMAS.values()))
+    assert_same_rows(profile.where("missing_count + valid_count > 0"), [
+        (topic, "capacity", 1, 1, 3, 2), (topic, "restaurantId", 6, 0, 0, 1),
+        *((topic, name, 7, 0, 0, 0) for name in ("timestamp", "eventType", "prepTime")),
+    ])
+
+
+def test_schema_drift_keys(spark, given):
+    topic = catalog.READY
+    log = log_of(
+        (topic, {"orderID": None, "orderId": "o", "extra": {"inner": 1}}, at(5)),
+        (topic, {"orderID": "o", "pic\N{KELVIN SIGN}upTime": 0}, at(2)),
+        (topic, b'[{"listed": 1}]'), ("heartbeat", {"node": 1}),
+    )
+    assert_same_rows(quality.schema_drift_keys(spark, given(LOG_TABLE, "", *log)), [
+        (topic, "orderID", 2, at(2), at(5), "orderId"), (topic, "extra", 1, at(5), at(5), None),
+        (topic, "pic\N{KELVIN SIGN}upTime", 1, at(2), at(2), None),
+    ])
+
+
+def test_offset_gaps(spark, given):
+    sent = {5: 9, 7: 1, 65_535: 2, 65_536: 3, 200_000: 4}
+    log = [message("t", offset, None, at(minute)) for offset, minute in sent.items()]
+    log += [message("t", 6, None, partition=1), message("T", 6, None)]
+    assert_same_rows(quality.offset_gaps(spark, given(LOG_TABLE, "", *log)), [
+        ("t", 0, 6, 6, 1, at(9), at(1)), ("t", 0, 8, 65_534, 65_527, at(1), at(2)),
+        ("t", 0, 65_537, 199_999, 134_463, at(3), at(4)),
+    ])
+
+
+def test_redelivery_profile(spark, given):
+    log = log_of(
+        ("t", b"x", at(3)), ("t", b"x", at(0.5)), ("t", b"x", at(1)), ("t", b"x ", at(9)),
+        ("t", None), ("t", None), ("u", b"x"),
+    )
+    profile = quality.redelivery_profile(spark, given(LOG_TABLE, "", *log))
+    assert_same_rows(profile, [("t", 2, 2, 3, 150.0), ("u", 1, 0, 1, None)])
+
+
+def test_partition_load_profile(spark, given):
+    keys = [None, None, "b", "a"]
+    log = [message("t", offset, b"xyz") | {"message_key": key} for offset, key in enumerate(keys)]
+    tables = given(LOG_TABLE, "", *log, message("t", 0, None, partition=1))
+    assert_same_rows(quality.partition_load_profile(spark, tables), [
+        ("t", 0, 4, 12, "a", 1, 0.8), ("t", 1, 1, 0, None, None, 0.2),
+    ])
+
+
+def test_orphan_references(spark, given):
+    given(catalog.USERS, "id", ("c",), ("c",), (None,))
+    given(catalog.RESTAURANTS, "id", ("r",))
+    given(catalog.COURIERS, "id")
+    given(catalog.MENU_ITEMS, "restaurantID", ("r ",))
+    given(catalog.LOCATIONS, "partnerId", ("p",), ("q",))
+    given(catalog.DELIVERIES, "orderId", ("a",), (None,))
+    given(catalog.REVIEWS, "orderId")
+    tables = given(
+        catalog.PLACED, "orderId customerId restaurantId",
+        ("a", "c", "r"), ("a", "C", "r"), (None, "C", "r"), ("b", None, "r"),
+    )
+    assert_same_rows(quality.orphan_references(spark, tables), [
+        (f"{catalog.PLACED}.customerId", 4, 1, 2, 1), (f"{catalog.PLACED}.restaurantId", 4, 0, 0, 0),
+        (f"{catalog.MENU_ITEMS}.restaurantID", 1, 0, 1, 1), (f"{catalog.REVIEWS}.orderId", 0, 0, 0, 0),
+        (f"{catalog.LOCATIONS}.partnerId", 2, 0, 2, 2), (f"{catalog.DELIVERIES}.orderId", 2, 1, 0, 0),
+    ])
+
+
+def test_restaurant_order_summary(spark, given):
+    amounts = {"r": [-2.0, 0.0, 0.0, 6.0, NAN], "even": [0.1] * 3, None: [5.0], "none": [INFINITY]}
+    rows = [(name, amount) for name, values in amounts.items() for amount in values]
+    tables = given(catalog.PLACED, "restaurantId totalAmount", *rows)
+    assert_same_rows(restaurants.restaurant_order_summary(spark, tables), [
+        ("r", 5, 4, 1.0, math.sqrt(12), -2.0, -2.0, 0.0, 0.0, 6.0), ("none", 1, 0, *[None] * 7),
+        ("even", 3, 3, 0.1, 0.0, *[0.1] * 5), (None, 1, 1, 5.0, None, *[5.0] * 5),
+    ])
+
+
+def test_restaurant_scorecard(spark, given):
+    given(
+        catalog.PLACED, "orderId restaurantId customerId totalAmount",
+        ("a", "r", "c", 3.0), ("a", "z", "d", 2.0), ("b", "r", "c", 1.004), ("c", "s", None, NAN),
+    )
+    given(catalog.CANCELLATIONS, "orderId restaurantId", ("a", "s"), ("a", "s"), ("unplaced", "r"))
+    given(
+        catalog.DELIVERIES, "orderId estimatedDeliveryTime actualDeliveryTime",
+        ("a", at(5), at(5)), ("b", at(4), None), ("b", at(9), at(5)), ("c", at(1), None),
+    )
+    tables = given(catalog.REVIEWS, "orderId foodRating", ("a", 5.0), ("a", 1.0), ("b", 4.0))
+    assert_same_rows(restaurants.restaurant_scorecard(spark, tables), [
+        ("r", 2, 1, 3.0, 0.5, 2, 1, 2.5), ("s", 1, 0, 0.0, 0.0, 0, 0, None),
+    ])
+
+
+def test_top_restaurants_per_town(spark, given):
+    given(
+        catalog.RESTAURANTS, "id timestamp town",
+        ("a", None, "z"), ("a", at(0), "s"), ("a", at(0), "t"), ("a", at(1), None),
+        ("B", None, "t"), ("c", at(0), "t"), ("nowhere", at(0), None),
+    )
+    placed = ["a", "B", "c", "c", "nowhere", None]
+    tables = given(catalog.PLACED, "restaurantId", *zip(placed))
+    best = restaurants.top_restaurants_per_town(spark, tables, size=2)
+    assert_same_rows(best, [("t", 1, "c", 2, 0.5), ("t", 2, "B", 1, 0.25)])
+
+
+def test_rating_correlation_by_restaurant(spark, given):
+    food, delivery, overall = catalog.RATINGS
+    tables = given(
+        catalog.REVIEWS, f"restaurantId {food} {delivery} {overall}",
+        ("r", 1.0, 1.0, 4.1), ("r", 2.0, 3.0, 4.1), ("r", 3.0, 2.0, NAN), ("r", None, 2.0, 1.0),
+        (None, 1.0, 1.0, 1.0),
+    )
+    assert_same_rows(restaurants.rating_correlation_by_restaurant(spark, tables), [
+        ("r", food, delivery, 3, 0.5), ("r", food, overall, 2, None), ("r", delivery, overall, 3, 0.0),
+    ])
+
+
+def test_restaurant_rating_trend(spark, given):
+    tables = given(
+        catalog.REVIEWS, "restaurantId timestamp overallRating",
+        ("r", at(0), 1.0), ("r", at(DAY - 1), 1.0), ("r", at(6 * DAY), 4.0), ("r", at(7 * DAY), 5.0),
+        ("r", at(DAY), NAN), ("r", None, 3.0), (None, at(0), 3.0),
+    )
+    assert_same_rows(restaurants.restaurant_rating_trend(spark, tables), [
+        ("r", date(2025, 1, 1), 2, 1.0, 2, 1.0, 1.0), ("r", date(2025, 1, 7), 1, 4.0, 3, 2.0, 2.0),
+        ("r", date(2025, 1, 8), 1, 5.0, 2, 4.5, 2.75),
+    ])
+
+
+def test_door_to_door_by_hour(spark, given):
+    trips = {"instant": (0.01, 0), "a day": (DAY, 2 * DAY), "half": (0, 0.5)}
+    trips |= {"too long": (0, DAY + 0.05), "reversed": (60, 59)}
+    placed = [(name, at(start)) for name, (start, _) in trips.items()]
+    given(catalog.PLACED, "orderId timestamp", *placed, ("half", at(70)), ("lost", at(180)))
+    arrivals = [(name, at(end)) for name, (_, end) in trips.items()]
+    tables = given(catalog.DELIVERIES, "orderId actualDeliveryTime", *arrivals, *arrivals)
+    assert_same_rows(deliveries.door_to_door_by_hour(spark, tables), [
+        (0, 3, 1, 1440.5 / 3, 0.5, 1440.0), (1, 0, 1, None, None, None),
+    ])
+
+
+def test_delivery_histogram_by_town(spark, given):
+    names = "restaurantId timestamp actualDeliveryTime"
+    given(catalog.RESTAURANTS, "id town", ("r", "t"))
+    rides = [("r", at(3), at(0)), ("r", at(0), at(6)), ("r", at(0), at(6)), ("r", None, at(0))]
+    tables = given(catalog.DELIVERIES, names, *rides, ("unknown", at(0), at(0)))
+    histograms = deliveries.delivery_histogram_by_town(spark, tables, bins=3)
+    assert_same_rows(histograms.where("lo = -3 AND hi = 6").drop("lo", "hi"), [
+        ("t", 0, 1, 1 / 3), ("t", 1, 0, 1 / 3), ("t", 2, 2, 1.0),
+        (None, 0, 0, 0.0), (None, 1, 1, 1.0), (None, 2, 0, 1.0),
+    ])
+    given(catalog.DELIVERIES, names, *rides[1:])
+    all_alike = deliveries.delivery_histogram_by_town(spark, tables)
+    assert_same_rows(all_alike, [("t", 0, 6.0, 6.0, 2, 1.0)])
+
+
+def test_delivery_time_by_distance(spark, given):
+    given(
+        catalog.RESTAURANTS, "id timestamp location",
+        ("r", at(0), point(40.0)), ("r", at(0), point(50.0)), ("r", at(1), point(91.0)),
+    )
+    near, beyond, far = (point(50 + km / KM_PER_DEGREE) for km in (0.99, 1.01, 500))
+    given(
+        catalog.PLACED, "orderId restaurantId deliveryAddress deliveryCost",
+        ("a", "r", near, 1.0), ("a", "r", near, 2.0), ("b", "r", near, NAN), ("b", "r", far, 7.0),
+        ("a", "r", beyond, None), (None, "r", near, 9.0), ("a", "unknown", near, 9.0),
+    )
+    tables = given(
+        catalog.DELIVERIES, "orderId timestamp actualDeliveryTime",
+        ("a", at(0), at(9)), ("a", at(20), at(25)), ("b", at(1), at(0)), (None, at(0), at(1)),
+    )
+    assert_same_rows(deliveries.delivery_time_by_distance(spark, tables), [
+        (0, 3, 3.0, 5.0, 1.5), (1, 1, 5.0, 5.0, None), (10, 1, -1.0, -1.0, 7.0),
+    ])
+
+
+def test_eta_revisions(spark, given):
+    promises = [
+        (catalog.STATUS_CHECKS, "a", 2, 28.5), (catalog.PICKUPS, "a", 0, 30),
+        (catalog.IN_TRANSIT, "a", 1, 10), (catalog.STATUS_CHECKS, "a", 1, 29),
+        (catalog.DELIVERIES, "a", 3, 99), (catalog.PICKUPS, "b", 0, 5), (catalog.PICKUPS, None, 0, 5),
+    ]
+    log = log_of(*(
+        (topic, {"orderId": order, "timestamp": at(made), "estimatedDeliveryTime": at(due)})
+        for topic, order, made, due in promises
+    ))
+    assert_same_rows(deliveries.eta_revisions(spark, given(LOG_TABLE, "", *log)), [
+        ("a", 3, at(30), at(28.5), 1, -30.0), ("b", 1, at(5), at(5), 0, None),
+    ])
+
+
+def test_rating_by_lateness(spark, given):
+    lateness = {"early": -60, "just early": -0.05, "almost": 4.99, "five": 5, "late": 300}
+    arrivals = [(name, at(0), at(minutes)) for name, minutes in lateness.items()]
+    given(catalog.DELIVERIES, "orderId estimatedDeliveryTime actualDeliveryTime", *arrivals * 2)
+    tables = given(
+        catalog.REVIEWS, "orderId foodRating deliveryRating overallRating",
+        *((name, 4.0, NAN, 3.0) for name in (*lateness, "unknown", None)), ("late", 1.0, 2.0, None),
+    )
+    assert_same_rows(deliveries.rating_by_lateness(spark, tables), [
+        *((band, 1, 4.0, None, 3.0) for band in (-10, -5, 0, 5)),
+        (30, 2, 2.5, 2.0, 3.0), (None, 2, 4.0, None, 3.0),
+    ])
+
+
+def test_top_menu_items(spark, given):
+    names = [("a", None, "Ziti"), ("a", at(0), "Dal"), ("a", at(0), "Dosa"), ("a", at(1), None)]
+    given(catalog.MENU_ITEMS, "id timestamp name", *names)
+    tables = given(
+        catalog.PLACED, "orderId restaurantId itemIds",
+        ("1", "r", '["a", "c","a"]'), ("1", "s", "z,z,z,z"), ("2", "r", "b,,a, Z"),
+        (None, "r", "c,c"), ("3", None, "c,c"),
+    )
+    assert_same_rows(menus.top_menu_items(spark, tables), [
+        ("r", 1, "a", "Dosa", 3, 2), ("r", 2, "Z", None, 1, 1), ("r", 3, "b", None, 1, 1),
+    ])
+
+
+def test_customer_cohort_retention(spark, given):
+    monday = 5 * DAY
+    tables = given(
+        catalog.PLACED, "customerId timestamp",
+        ("a", at(monday - 0.01)), ("a", at(monday + 7 * DAY)), ("b", at(0)), ("b", at(1)),
+        ("c", at(monday)), ("c", None), (None, at(0)),
+    )
+    assert_same_rows(customers.customer_cohort_retention(spark, tables), [
+        (date(2024, 12, 30), 0, 2, 2, 1.0), (date(2024, 12, 30), 2, 1, 2, 0.5),
+        (date(2025, 1, 6), 0, 1, 1, 1.0),
+    ])
+
+
+def test_customer_order_habits(spark, given):
+    tables = given(
+        catalog.PLACED, "orderId customerId restaurantId timestamp totalAmount",
+        ("1", "a", None, at(0), 1.0), ("1", "a", None, at(999), 5.0), ("2", "a", None, at(0), 2.004),
+        ("3", "a", "s", at(30), NAN), ("4", "a", "r", at(150), 0.0), ("5", "b", None, at(1), None),
+        ("6", "c", "r", at(2), 4.0), ("7", "untimed", "r", None, 4.0),
+    )
+    assert_same_rows(customers.customer_order_habits(spark, tables), [
+        ("a", 4, at(150), 3.0, 0.5, "r", 4), ("b", 1, at(1), 0.0, None, None, 1),
+        ("c", 1, at(2), 4.0, None, "r", 1),
+    ])
+
+
 def test_stored_summaries_grow_by_a_day_without_the_old_events(spark, given, tmp_path):
     store, names = str(tmp_path / "store"), "customerId timestamp"
     tables = given(catalog.PLACED, names, ("a", at(-9)), ("b", at(-5)))
