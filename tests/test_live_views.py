@@ -12,7 +12,7 @@ from tiffin import catalog
 from tiffin.plans.definitions import definition_of
 from tiffin.sinks.keyed import KeyedTable, TableSpec
 from tiffin.sources.tables import read_events
-from tiffin.streaming import couriers, orders, restaurants
+from tiffin.streaming import active_orders, couriers, orders, restaurants
 from tiffin.streaming.runtime import supervise
 
 
@@ -129,3 +129,32 @@ def test_a_restaurant_off_the_leaderboard_keeps_its_count(spark, archive, setup)
     assert leader_after(x="abb", y="cde") == [("y", 3)]
     assert leader_after() == [("y", 3)]
     assert leader_after(x="af") == [("x", 3)]
+
+
+def test_silent_orders_leave_the_state_and_crashes_recount_nothing(spark, archive, setup):
+    active = setup.table(spark, active_orders.ACTIVE_ORDERS)
+
+    def entries_after(*arrivals):
+        for order, topic, minute in arrivals:
+            archive.deliver(topic, {"orderId": order}, sent=at(minute))
+        supervise(active_orders.start_active_orders(spark, setup))
+        return sorted(rows_of(active_orders.read_order_entries(spark, setup.output_root)))
+
+    apart = entries_after(("a", catalog.READY, 0), ("a", catalog.PLACED, 65))
+    assert apart == [("a", at(0), at(0), 4, 1, False), ("a", at(65), at(65), 1, 1, False)]
+
+    # The first batch is repeated after it has changed both tables.
+    undo_commit(Path(setup.checkpoint(active_orders.ACTIVE_ORDERS.name), "commits"))
+    bridged = entries_after(("a", catalog.PLACED, 60), (None, catalog.PLACED, 999))
+    assert bridged == [("a", at(0), at(65), 4, 3, False)]
+    assert not any(entry[-1] for entry in entries_after(("b", catalog.DELIVERIES, 135)))
+
+    # The last batch is repeated after it has changed only the history.
+    entries_after(("a", catalog.PICKUPS, 136))
+    undo_commit(Path(setup.checkpoint(active_orders.ACTIVE_ORDERS.name), "commits"))
+    max(Path(active.path).glob("*/_SUCCESS")).unlink()
+    assert entries_after() == [
+        ("a", at(0), at(65), 4, 3, True), ("a", at(136), at(136), 5, 1, False),
+        ("b", at(135), at(135), 8, 1, False),
+    ]
+    assert active.read().count() == 2

@@ -1,18 +1,23 @@
 """Settings from the environment, the broker's options and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import MIDNIGHT, at, data_files, events, frame, rows_of
 from tiffin import catalog, cli
+from tiffin.functions.times import CALENDAR
 from tiffin.maintenance.daily_revenue import DailyRevenue
+from tiffin.operators.decoding import with_calendar
 from tiffin.plans.registry import JOBS
 from tiffin.settings import setup_from
 from tiffin.sinks.events import append_batch
 from tiffin.sources.messages import as_messages
 from tiffin.storage import materialize, new_work_folder, shared_folder
 from tiffin.streaming.orders import read_unique_orders
+from tiffin.streaming.validation import read_accepted
 
 
 def test_the_defaults_read_a_local_broker_from_latest_every_minute():
@@ -150,3 +155,20 @@ def test_tables_are_maintained_from_the_command_line(spark, tiffin, archive, tmp
 def test_every_job_is_listed_with_its_purpose(tiffin):
     lines = [line.split(maxsplit=1) for line in tiffin("list").splitlines()]
     assert [name for name, purpose in lines] == list(JOBS)
+
+
+def test_commands_list_the_files_to_delete_and_delete_none(spark, tiffin, awkward_tables, tmp_path):
+    listed = tiffin("erase", awkward_tables, tmp_path / "erased", "2024-12-10").split()
+    assert len(listed) == 5 and all(Path(urlparse(file).path).exists() for file in listed)
+
+    pings = with_calendar(events(spark, catalog.LOCATIONS, [{"timestamp": at(0)}]))
+    append_batch(pings, str(tmp_path / "pings"), CALENDAR)
+    (file,) = tiffin("retire", tmp_path / "pings", tmp_path / "days", "--as-of", "2025-02-01").split()
+    assert data_files(tmp_path / "pings") == {Path(urlparse(file).path)}
+
+
+def test_the_quarantine_is_replayed_from_the_command_line(spark, tiffin, archive, tmp_path):
+    archive.deliver(catalog.REVIEWS, {"timestamp": "1735689600"})
+    tiffin("live", "validation")
+    tiffin("recover", tmp_path / "out", "quoted_epochs")
+    assert read_accepted(spark, str(tmp_path / "out"), catalog.REVIEWS).count() == 1

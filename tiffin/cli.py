@@ -3,7 +3,7 @@
 import argparse
 import os
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,11 @@ from tiffin.formats import FILE_FORMATS
 from tiffin.functions.times import CALENDAR
 from tiffin.maintenance.compaction import compact
 from tiffin.maintenance.daily_revenue import DailyRevenue
+from tiffin.maintenance.erasure import erase_dormant
 from tiffin.maintenance.price_history import PriceHistory
 from tiffin.maintenance.replay import backfill_orders
+from tiffin.maintenance.retention import RETENTION, PingRetention
+from tiffin.operators.mending import FIXES
 from tiffin.plans.registry import JOBS
 from tiffin.reports import REPORTS, ColumnReport, Report
 from tiffin.session import build_session
@@ -23,7 +26,7 @@ from tiffin.settings import setup_from
 from tiffin.sinks.events import add_events
 from tiffin.sinks.keyed import superseded_folders
 from tiffin.sources.tables import read_log, read_period, read_stored
-from tiffin.streaming import couriers, orders, restaurants, validation
+from tiffin.streaming import active_orders, couriers, orders, restaurants, validation
 from tiffin.streaming.ingest import start_archive, start_ingest, start_preview
 from tiffin.streaming.runtime import supervise
 
@@ -34,6 +37,7 @@ _LIVE_VIEWS = {
     "unique_orders": orders.start_unique_orders,
     "enriched_orders": orders.start_enriched_orders,
     "order_status": orders.start_order_status,
+    "active_orders": active_orders.start_active_orders,
     "overdue_orders": orders.start_overdue_orders,
     "restaurant_demand": restaurants.start_restaurant_demand,
     "leaderboard": restaurants.start_leaderboard,
@@ -124,6 +128,25 @@ def _refresh(options: argparse.Namespace) -> None:
     table(spark, options.target).merge(events)
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Replay the quarantine with fixes, and accept the messages that then pass."""
+    fixes = [FIXES[name] for name in options.fixes]
+    validation.recover_quarantined(_session("recover"), options.root, fixes)
+
+
+def _retire(options: argparse.Namespace) -> None:
+    """Fold old position pings into daily summaries, and list the files that may be deleted."""
+    pings = PingRetention(_session("retire"), options.table, options.summary)
+    for file in pings.retire(options.as_of or datetime.now(UTC), timedelta(days=options.days)):
+        print(file)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Write the customer tables anew without dormant customers, and list the files to delete."""
+    for file in erase_dormant(_session("erase"), options.root, options.target, options.cutoff):
+        print(file)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job."""
     _deliver(JOBS[options.job](_session(options.job), options.root), options.output, options.rows)
@@ -175,10 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh, backfill = command("refresh", _refresh), command("backfill", _backfill)
     compaction, append = command("compact", _compact), command("append", _append)
     explore, superseded = command("explore", _explore), command("superseded", _superseded)
+    recover, retire = command("recover", _recover), command("retire", _retire)
+    erase = command("erase", _erase)
     report.add_argument("subject", choices=REPORTS)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     refresh.add_argument("table", choices=_DERIVED_TABLES)
-    for each in (report, run, refresh, backfill):
+    for each in (report, run, refresh, backfill, recover, erase):
         each.add_argument("root", help="the folder that holds the tables")
     for each in (report, refresh, compaction):
         each.add_argument("--since", type=_instant, help="first instant; ISO-8601, UTC by default")
@@ -194,9 +219,16 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("source", help="the table to read")
     compaction.add_argument("target", help="a new folder for the copy")
     append.add_argument("target", help="the table to add to")
-    for each in (explore, superseded):
+    for each in (explore, superseded, retire):
         each.add_argument("table", help="the table's folder")
     explore.add_argument("columns", nargs="+")
 
+    recover.add_argument("fixes", nargs="+", choices=FIXES, help="applied in the order given")
+    retire.add_argument("summary", help="the folder in which the daily summaries are kept")
+    retire.add_argument("--days", type=float, default=RETENTION.days, help="how long pings stay")
+    retire.add_argument("--as-of", type=_instant, help="the instant to count back from; now")
+    erase.add_argument("target", help="a new folder for the tables")
+    erase.add_argument("cutoff", type=_instant, help="customers not seen since then are erased")
+
     command("list", _list)
     return parser

@@ -1,11 +1,20 @@
 """The streaming jobs, replayed over the whole log. Each returns the table that it leaves behind."""
 
+import sys
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import catalog
+from tiffin.functions.times import HOUR
+from tiffin.operators.decoding import decode
+from tiffin.operators.mending import Fix, keys_in_any_case, quoted_epochs
+from tiffin.operators.rows import stack
 from tiffin.sources.tables import read_events
-from tiffin.streaming import couriers, orders, restaurants, validation
+from tiffin.streaming import active_orders, couriers, orders, restaurants, validation
 from tiffin.streaming.replay import replay, replay_setup
 from tiffin.streaming.runtime import supervise
 
@@ -18,6 +27,33 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("topic", "partition_no", "offset_no", "reason", size)
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, fixes: Sequence[Fix] = (keys_in_any_case, quoted_epochs)
+) -> DataFrame:
+    """What becomes of each message once the quarantine has been replayed with fixes.
+
+    A message that stays in quarantine has the reason that the fixes left.
+    """
+    root = replay(spark, data_dir, validation.start_validation).output_root
+    validation.recover_quarantined(spark, root, fixes)
+    position = ["topic", "partition_no", "offset_no"]
+    accepted = validation.read_accepted(spark, root)
+
+    def landed(topic: str) -> DataFrame:
+        names = catalog.schema_of(topic).names
+        return decode(accepted, topic, keep=[*position, "replayed"]).select(
+            *position,
+            F.when(F.col("replayed"), "replayed").otherwise("accepted").alias("outcome"),
+            "timestamp",
+            F.col("orderId") if "orderId" in names else F.lit(None).alias("orderId"),
+            sum(F.col(name).isNotNull().cast("int") for name in names).alias("filled_fields"),
+        )
+
+    rest = validation.with_fixes(validation.read_quarantine(spark, root), fixes)
+    rejected = rest.select(*position, F.lit("quarantined").alias("outcome"), "reason")
+    return stack([rejected, *map(landed, catalog.TOPICS)])
+
+
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per clock hour, from the messages that were sent on time."""
     setup = replay(spark, data_dir, orders.start_hourly_orders)
@@ -47,6 +83,17 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.table(spark, orders.ORDER_STATUS).read()
 
 
+def stream_state_expiry(spark: SparkSession, data_dir: str, horizon: timedelta = HOUR) -> DataFrame:
+    """Each order's runs of messages, still active or expired after a silence beyond the horizon.
+
+    The files of an archive may be in any order. It is taken as one batch, so no message is late.
+    """
+    setup = replay_setup(spark, data_dir)
+    setup = replace(setup, source=replace(setup.source, batch_bytes=sys.maxsize))
+    supervise(active_orders.start_active_orders(spark, setup, horizon))
+    return active_orders.read_order_entries(spark, setup.output_root)
+
+
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were still open an hour after they were placed."""
     setup = replay(spark, data_dir, orders.start_overdue_orders)

@@ -1,6 +1,7 @@
 """The table maintenance jobs. Each works on a table of its own and returns what it reads back."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,19 @@ from pyspark.sql import functions as F
 from tiffin import catalog
 from tiffin.functions.times import CALENDAR, utc_date
 from tiffin.maintenance.daily_revenue import DailyRevenue
+from tiffin.maintenance.erasure import CUSTOMER_COLUMNS, erase_dormant
 from tiffin.maintenance.price_history import PriceHistory
 from tiffin.maintenance.replay import backfill_orders, daily_batches
-from tiffin.operators.decoding import decode, with_calendar
+from tiffin.maintenance.retention import RETENTION, PingRetention
+from tiffin.operators.decoding import decode, flatten_points, with_calendar
+from tiffin.operators.rows import stack
 from tiffin.sinks.events import append_batch
+from tiffin.sinks.own_files import OwnFiles
 from tiffin.sources.tables import read_events, read_log, read_period
 from tiffin.storage import new_work_folder
 
+_RETENTION_RUNS = (datetime(2024, 12, 24, tzinfo=UTC), datetime(2024, 12, 31, tzinfo=UTC))
+
 
 def scan_time_range(
     spark: SparkSession,
@@ -69,3 +76,39 @@ def refresh_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in daily_batches(read_log(spark, data_dir), catalog.PLACED):
         revenue.merge(batch)
     return revenue.read()
+
+
+def retire_old_positions(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[datetime] = _RETENTION_RUNS,
+    retention: timedelta = RETENTION,
+) -> DataFrame:
+    """Each courier's pings by date, after old ones were folded into summaries and removed."""
+    own, root = OwnFiles(spark), new_work_folder(spark, "retention")
+    table = f"{root}/{catalog.LOCATIONS}"
+    own.write(with_calendar(read_events(spark, data_dir, catalog.LOCATIONS)), table, CALENDAR)
+    pings = PingRetention(spark, table, f"{root}/daily_pings")
+    for as_of in runs:
+        own.remove(pings.retire(as_of, retention))
+    return pings.daily_activity()
+
+
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 12, 10, tzinfo=UTC)
+) -> DataFrame:
+    """The rows of the tables that name customers, after the long-inactive ones were erased."""
+    own, root = OwnFiles(spark), new_work_folder(spark, "erasure")
+    for topic in CUSTOMER_COLUMNS:
+        own.write(read_events(spark, data_dir, topic), f"{root}/before/{topic}")
+    own.remove(erase_dormant(spark, f"{root}/before", f"{root}/after", cutoff))
+    remaining = stack(
+        flatten_points(read_events(spark, f"{root}/after", topic), prefixed=False).withColumns(
+            {"table_name": F.lit(topic), "customer": F.col(customer)}
+        )
+        for topic, customer in CUSTOMER_COLUMNS.items()
+    )
+    return remaining.select(
+        "table_name", "customer", "timestamp", "orderId", "email", "totalAmount", "overallRating",
+        "comment", "lat", "lon",
+    )

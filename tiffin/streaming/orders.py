@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -122,6 +122,11 @@ def _land_by_date(setup: StreamSetup, name: str, orders: DataFrame) -> Streaming
     return setup.start(orders.sparkSession, name, sink)
 
 
+def stage_number() -> Column:
+    """The place of a message's topic among the ``STAGES``, from 1."""
+    return F.array_position(F.lit(list(STAGES)), F.col("topic"))
+
+
 def start_order_status(spark: SparkSession, setup: StreamSetup) -> Queries:
     """Keep every order's furthest stage and its latest assigned courier current."""
     messages = setup.messages(spark, ORDER_STATUS.name, *STAGES)
@@ -129,7 +134,7 @@ def start_order_status(spark: SparkSession, setup: StreamSetup) -> Queries:
     assigns = (F.col("topic") == catalog.ASSIGNMENTS) & F.col("deliveryPartnerId").isNotNull()
     assignment = F.max(F.when(assigns, F.struct("timestamp", "deliveryPartnerId")))
     orders = events.dropna(subset="orderId").groupBy("orderId").agg(
-        F.max(F.array_position(F.lit(list(STAGES)), F.col("topic"))).alias("stage_no"),
+        F.max(stage_number()).alias("stage_no"),
         F.count("*").alias("message_count"),
         F.max("timestamp").alias("last_event"),
         assignment["deliveryPartnerId"].alias("courier"),

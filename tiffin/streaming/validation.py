@@ -3,20 +3,32 @@
 One sink writes both outcomes, to ``verdict=accepted/filed_under=<topic>`` and to
 ``verdict=quarantined/filed_under=<reason>``. They commit together, so each message is in exactly
 one of them at all times. Both keep the original bytes and position, ready to be replayed.
+
+A replay adds the messages that it recovers to a table beside them. The readers here count those as
+accepted and no longer as quarantined, so a message changes sides in a single commit too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin import catalog
 from tiffin.operators.decoding import payload_entries, with_fields
+from tiffin.operators.mending import Fix, mended_payload
+from tiffin.operators.rows import stack
 from tiffin.sinks.events import file_sink
+from tiffin.sinks.instalments import Instalments
 from tiffin.streaming.runtime import Queries, StreamSetup
 
 VALIDATED_MESSAGES = "validated_messages"
+RECOVERED_MESSAGES = "recovered_messages"
 
 _FOLDERS = ("verdict", "filed_under")
+_POSITION = ["topic", "partition_no", "offset_no"]
+# Messages rejected for other reasons have no fields that a fix could work on.
+_MENDABLE = ("missing_id", "missing_time")
 
 
 def with_reason(messages: DataFrame) -> DataFrame:
@@ -46,17 +58,45 @@ def start_validation(spark: SparkSession, setup: StreamSetup) -> Queries:
     yield setup.start(spark, VALIDATED_MESSAGES, sink)
 
 
+def recover_quarantined(spark: SparkSession, output_root: str, fixes: Sequence[Fix]) -> None:
+    """Accept the quarantined messages that pass after ``fixes``, with their mended payloads.
+
+    The others stay as they came. A replay may be repeated, with any fixes, and may run while the
+    stream does; only one replay may run at a time.
+    """
+    waiting = read_quarantine(spark, output_root).where(F.col("reason").isin(*_MENDABLE))
+    passing = with_fixes(waiting, fixes).where(F.col("reason").isNull())
+    _recovered(spark, output_root).add(passing)
+
+
+def with_fixes(quarantined: DataFrame, fixes: Sequence[Fix]) -> DataFrame:
+    """Quarantined messages with the ``value`` and the ``reason`` that they have after ``fixes``."""
+    is_mendable = F.col("reason").isin(*_MENDABLE)
+    mended = quarantined.where(is_mendable).withColumn("value", mended_payload(fixes))
+    return with_reason(mended.drop("reason")).unionByName(quarantined.where(~is_mendable))
+
+
 def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
-    """The rejected messages, each with its ``reason``."""
-    return _read(spark, output_root, "quarantined").drop(*_FOLDERS)
+    """The rejected messages that no replay has recovered, each with its ``reason``."""
+    rejected = _read(spark, output_root, "quarantined").select(
+        *catalog.MESSAGE.names, F.col("filed_under").alias("reason")
+    )
+    recovered = _recovered(spark, output_root)
+    return rejected.join(recovered.read(), _POSITION, "anti") if recovered.count() else rejected
 
 
 def read_accepted(spark: SparkSession, output_root: str, topic: str | None = None) -> DataFrame:
-    """The accepted messages of one topic, or of all."""
-    accepted = _read(spark, output_root, "accepted")
-    if topic is not None:
-        accepted = accepted.where(F.col("filed_under") == topic)
-    return accepted.select(*catalog.MESSAGE.names)
+    """The accepted messages of one topic, or of all, each with whether it was ``replayed``."""
+    at_once = _read(spark, output_root, "accepted").withColumn("topic", F.col("filed_under"))
+    accepted = stack([
+        at_once.select(*catalog.MESSAGE.names, F.lit(False).alias("replayed")),
+        _recovered(spark, output_root).read().withColumn("replayed", F.lit(True)),
+    ])
+    return accepted if topic is None else accepted.where(F.col("topic") == topic)
+
+
+def _recovered(spark: SparkSession, output_root: str) -> Instalments:
+    return Instalments(spark, f"{output_root}/{RECOVERED_MESSAGES}", catalog.MESSAGE, ("topic",))
 
 
 def _read(spark: SparkSession, output_root: str, verdict: str) -> DataFrame:
