@@ -1,22 +1,24 @@
 """Live views of orders."""
 
+import time
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from tiffin import catalog
 from tiffin.entities import latest_profiles
 from tiffin.functions.measures import money_total
-from tiffin.functions.times import HOUR, period_start, shifted, utc_date
+from tiffin.functions.times import HOUR, MINUTE, period_start, shifted, utc_date
 from tiffin.operators.decoding import decode
 from tiffin.operators.joins import lookup
 from tiffin.sinks.events import file_sink
+from tiffin.sinks.instalments import Instalments
 from tiffin.sinks.keyed import KeyedTable, TableSpec
+from tiffin.sinks.own_files import OwnFiles
 from tiffin.sources.tables import read_events
-from tiffin.storage import as_table
+from tiffin.storage import new_work_folder
 from tiffin.streaming.runtime import ALLOWED_DELAY, Queries, StreamSetup, cached, drop_copies
 
 HOURLY_ORDERS = TableSpec(
@@ -38,6 +40,12 @@ UNTIMELY_ORDERS = "untimely_orders"
 UNIQUE_ORDERS = "unique_orders"
 ENRICHED_ORDERS = "enriched_orders"
 
+# For each column of an order that names someone, the topic of their profiles and the fields taken.
+_DETAILS = {
+    "customerId": (catalog.USERS, "dietRestrictions"),
+    "restaurantId": (catalog.RESTAURANTS, "town", "cuisines"),
+}
+
 # An order's stages from first to last. A delivery outranks a cancellation that came too late.
 STAGES = (
     catalog.PLACED, catalog.PREPARATIONS, catalog.ASSIGNMENTS, catalog.READY, catalog.PICKUPS,
@@ -76,7 +84,9 @@ def start_unique_orders(spark: SparkSession, setup: StreamSetup) -> Queries:
     )
     orders = decode(messages, catalog.PLACED, keep=["fingerprint"])
     first_seen = drop_copies(orders.dropna(subset="orderId"), ["fingerprint"])
-    yield _land_by_date(setup, UNIQUE_ORDERS, first_seen.drop("fingerprint"))
+    dated = _dated(first_seen.drop("fingerprint"))
+    sink = file_sink(dated, setup.output(UNIQUE_ORDERS), ["order_date"])
+    yield setup.start(spark, UNIQUE_ORDERS, sink)
 
 
 def read_unique_orders(spark: SparkSession, output_root: str) -> DataFrame:
@@ -86,40 +96,68 @@ def read_unique_orders(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def start_enriched_orders(
-    spark: SparkSession, setup: StreamSetup, profile_root: str | None = None
+    spark: SparkSession,
+    setup: StreamSetup,
+    profile_root: str | None = None,
+    refresh_every: timedelta = 15 * MINUTE,
 ) -> Queries:
     """Land each order message with its restaurant's town and cuisines and its customer's diet.
 
-    The details are those of the profile tables under ``profile_root``, by default the output root,
-    as they are when the job starts. They are condensed once instead of in every micro-batch.
+    The details are those of the profile tables under ``profile_root``, by default the output root.
+    They are condensed anew when they are ``refresh_every`` old, instead of in every micro-batch.
     """
-    root = profile_root or setup.output_root
-    restaurants = latest_profiles(
-        read_events(spark, root, catalog.RESTAURANTS), "restaurantId", "town", "cuisines"
-    )
-    customers = latest_profiles(
-        read_events(spark, root, catalog.USERS), "customerId", "dietRestrictions"
-    )
+    profiles = _CondensedProfiles(spark, profile_root or setup.output_root, refresh_every)
+    table = _enriched_orders(spark, setup.output_root)
+
+    def land(orders: DataFrame, batch_id: int) -> None:
+        for key, details in profiles.current().items():
+            orders = lookup(orders, details, key)
+        table.add(orders, batch_id)
+
     messages = setup.messages(spark, ENRICHED_ORDERS, catalog.PLACED)
-    orders = decode(messages, catalog.PLACED, keep=["partition_no", "offset_no"])
-    for key, profiles in (("restaurantId", restaurants), ("customerId", customers)):
-        orders = lookup(orders, as_table(profiles, "profiles", setup.checkpoint_root), key)
-    yield _land_by_date(setup, ENRICHED_ORDERS, orders)
+    placed = _dated(decode(messages, catalog.PLACED, keep=["partition_no", "offset_no"]))
+    yield setup.start(spark, ENRICHED_ORDERS, placed.writeStream.foreachBatch(land))
 
 
 def read_enriched_orders(spark: SparkSession, output_root: str) -> DataFrame:
     """The orders that ``start_enriched_orders`` has landed."""
+    return _enriched_orders(spark, output_root).read()
+
+
+def _enriched_orders(spark: SparkSession, output_root: str) -> Instalments:
     position = [catalog.MESSAGE[name] for name in ("partition_no", "offset_no")]
-    names = ("town", "cuisines", "dietRestrictions")
+    names = [name for _, *fields in _DETAILS.values() for name in fields]
     details = [T.StructField(name, catalog.TEXT) for name in names]
-    schema = T.StructType([*position, *catalog.schema_of(catalog.PLACED), *details])
-    return spark.read.schema(schema).parquet(f"{output_root}/{ENRICHED_ORDERS}")
+    date = T.StructField("order_date", T.DateType())
+    schema = T.StructType([*position, *catalog.schema_of(catalog.PLACED), *details, date])
+    return Instalments(spark, f"{output_root}/{ENRICHED_ORDERS}", schema, (date.name,))
+
+
+class _CondensedProfiles:
+    """One row per customer and per restaurant, in tables that tell the planner their true size."""
+
+    def __init__(self, spark: SparkSession, root: str, lifetime: timedelta):
+        self._spark, self._root, self._lifetime = spark, root, lifetime
+        self._files = OwnFiles(spark)
+        self._tables: dict[str, DataFrame] = {}
+        self._stale_at = time.monotonic()
+
+    def current(self) -> dict[str, DataFrame]:
+        """The details, by the column of an order that refers to them."""
+        if time.monotonic() >= self._stale_at:
+            for stale in self._tables.values():
+                self._files.remove(stale.inputFiles())
+            self._tables = {key: self._condensed(key, *source) for key, source in _DETAILS.items()}
+            self._stale_at = time.monotonic() + self._lifetime.total_seconds()
+        return self._tables
+
+    def _condensed(self, key: str, topic: str, *fields: str) -> DataFrame:
+        latest = latest_profiles(read_events(self._spark, self._root, topic), key, *fields)
+        return self._files.write(latest, new_work_folder(self._spark, "profiles"))
 
 
-def _land_by_date(setup: StreamSetup, name: str, orders: DataFrame) -> StreamingQuery:
-    dated = orders.withColumn("order_date", utc_date("timestamp"))
-    sink = file_sink(dated, setup.output(name), ["order_date"])
-    return setup.start(orders.sparkSession, name, sink)
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_date", utc_date("timestamp"))
 
 
 def stage_number() -> Column:
