@@ -87,3 +87,12 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_tables):
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(page_texts(spark, sample_tables), expected)
+
+
+def test_an_article_survives_a_form_around_the_page_and_the_names_of_its_topics():
+    article = (
+        '<article class="post category-advertising tag-social"><h1>Title</h1><p>Body.</p>'
+        "<form><p>Leave a reply.</p></form></article>"
+    )
+    comments = '<div id="comments"><article><p>First!</p></article></div>'
+    assert BlockRules().main_text(f"<form>Log in{article}{comments}</form>") == "Title\nBody."

@@ -11,7 +11,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_A_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _BLOCK_LEVEL = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -31,6 +31,8 @@ _CONTENT_NAMES = frozenset(
 )
 # A name such as "has-sidebar" describes a layout, not the element that bears it.
 _LAYOUT_WORDS = frozenset("has layout no with without".split())
+# A name such as "category-advertising" says what a post is about.
+_TOPIC_PREFIXES = ("category-", "tag-", "topic-")
 
 # How firmly the markup declares text to be the page's content.
 _UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -76,6 +78,7 @@ class _Element(NamedTuple):
     block_tag: str = ""
     marking: int = _UNMARKED
     in_furniture: bool = False
+    in_form: bool = False
     in_link: bool = False
 
 
@@ -105,7 +108,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.in_furniture:
+        if element.in_furniture or element.in_form:
             return
         text = unescape(text)
         self._texts.append(text)
@@ -154,18 +157,19 @@ class _Page:
 def _nested(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     marking, in_furniture = parent.marking, parent.in_furniture
+    in_form = parent.in_form or tag == "form"
     if tag == "main" or values.get("role") == "main":
         # Some sites wrap the whole page in a form or a layout with a misleading name.
-        marking, in_furniture = max(marking, _IN_MAIN), False
+        marking, in_furniture, in_form = max(marking, _IN_MAIN), False, False
     elif tag not in ("html", "body"):
         if tag == "article":
-            marking = _IN_ARTICLE
+            marking, in_form = _IN_ARTICLE, False
         elif values and _CONTENT_NAMES.intersection(_names(values)):
             marking = max(marking, _IN_MAIN)
         in_furniture = in_furniture or _is_furniture(tag, values, parent)
     block_tag = tag if tag in _BLOCK_LEVEL else parent.block_tag
     in_link = parent.in_link or (tag == "a" and "href" in values)
-    return _Element(tag, block_tag, marking, in_furniture, in_link)
+    return _Element(tag, block_tag, marking, in_furniture, in_form, in_link)
 
 
 def _names(values: dict[str, str]) -> list[str]:
@@ -183,6 +187,6 @@ def _is_furniture(tag: str, values: dict[str, str], parent: _Element) -> bool:
     for name in _names(values):
         words = set(re.findall("[a-z]+", name))
         names_furniture = words & _FURNITURE_NAMES or (name == "header" and not parent.marking)
-        if names_furniture and not words & _LAYOUT_WORDS:
+        if names_furniture and not (words & _LAYOUT_WORDS or name.startswith(_TOPIC_PREFIXES)):
             return True
     return False
