@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, table_rows, words_of
 from tests.support import rows_of
 from tiffin.llm.flow import route
+from tiffin.llm.frames import Lineup, uniform
 from tiffin.llm.jobs import source_mix
 from tiffin.llm.mixing import capped_targets, mix_sources
 from tiffin.llm.words import word_count
@@ -48,6 +49,21 @@ def test_shared_documents_serve_the_source_that_would_otherwise_repeat(spark, as
     assert taken == {("web", "web"): 100, ("web,science", "science"): 60, ("science",) * 2: 40}
 
 
+def test_rows_that_stay_unsorted_fall_on_the_same_side_of_each_mark(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS group", "id % 5 * (id % 3) AS weight")
+    lineup = Lineup.of(rows.withColumn("place", uniform(0, "id")))
+    edge = lineup.slices.where("group = 1 AND slice = 9").first().after
+    points = F.lit([0.0, 0.5, float(edge), 1234.5, 2000.0, 5432.0])
+    marks = rows.select("group", points.alias("marks")).distinct()
+
+    def sides(placed):
+        middle = F.col("before") + F.col("weight") / 2
+        passed = F.transform(points, lambda mark: mark % F.col("total") <= middle)
+        return sorted(rows_of(placed.select("id", F.when(F.col("weight") > 0, passed))))
+
+    assert sides(lineup.offsets_against(marks, ["id"])) == sides(lineup.offsets(["id"]))
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     rows = [(1, long, "en", "a"), (1, long, "en", "a"), (None, "x y", None, None)]

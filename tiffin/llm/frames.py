@@ -83,6 +83,7 @@ class Lineup:
             "group",
             "slice",
             F.sum("weight").over(group.orderBy("slice").rowsBetween(*_EARLIER)).alias("before"),
+            F.sum("weight").over(group.orderBy("slice")).alias("after"),
             F.sum("weight").over(group).alias("total"),
         )
         return cls(rows, as_table(slices, "slices"))
@@ -101,3 +102,28 @@ class Lineup:
         joined = self.rows.withColumn("key", key).join(slices, "key")
         before = F.coalesce("before", F.lit(0)) + F.coalesce(nearby, F.lit(0))
         return joined.withColumn("before", before).drop("key", "slice")
+
+    def offsets_against(self, marks: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
+        """Like ``offsets``, but just exact enough to put each row on the right side of every mark.
+
+        Only the rows of a slice that holds a mark are shuffled and sorted. All others stay where
+        they are, and count as if they came right after the last such slice.
+
+        ``marks`` has a row for each ``group``, which may not be null, with the array ``marks``.
+        Those beyond the group's total wrap around. It is broadcast, so the caller must bound it.
+        """
+        start = F.coalesce("before", F.lit(0)).alias("before")
+        wrapped = F.transform("marks", lambda mark: F.try_mod(mark, "total"))
+        is_marked = F.exists(wrapped, lambda mark: (start <= mark) & (mark < F.col("after")))
+        marked = F.collect_list(F.when(is_marked, F.struct("slice", start, "after")))
+        slices = self.slices.join(F.broadcast(marks), "group")
+        groups = slices.groupBy("group", "total").agg(marked.alias("marked"))
+        last = F.array_max(F.filter("marked", lambda each: each["slice"] <= F.col("slice")))
+        rows = self.rows.join(F.broadcast(groups), "group").withColumn("marked", last)
+
+        is_near = F.col("marked.slice").eqNullSafe(F.col("slice"))
+        in_slice = Window.partitionBy("group", "slice").orderBy("place", *tie_breaks)
+        nearby = F.coalesce(F.sum("weight").over(in_slice.rowsBetween(*_EARLIER)), F.lit(0))
+        near = rows.where(is_near).withColumn("before", F.col("marked.before") + nearby)
+        far = rows.where(~is_near).withColumn("before", F.coalesce("marked.after", F.lit(0)))
+        return near.unionByName(far).drop("slice", "marked")

@@ -3,7 +3,8 @@
 Documents are summed by their pattern of memberships. A min-cost flow routes the words of each
 pattern to its sources' quotas; every further pass over a pattern costs more, so text is repeated
 only where no fresher text can fill a quota. Whole documents are then taken in a seeded order until
-each flow is met. Only the patterns' totals leave the cluster.
+each flow is met. Only the patterns' totals leave the cluster, and only the few documents near the
+end of a flow are shuffled.
 """
 
 from collections import Counter
@@ -96,7 +97,8 @@ def mix_sources(
         return owns["source"]
 
     copies = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), claims))
-    placed = lineup.offsets(["identity", "weight"]).join(F.broadcast(plan), "group")
+    ends = plan.select("group", F.col("quotas.end").alias("marks"))
+    placed = lineup.offsets_against(ends, ["identity", "weight"]).join(F.broadcast(plan), "group")
     taken_for = F.when(F.col("weight") > 0, copies).otherwise(F.array())
     return Mixture(placed.withColumn("taken_for", taken_for))
 
