@@ -5,6 +5,8 @@ with the tasks, and reads every overlapping window of every text. Scoring shuffl
 """
 
 import math
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,11 +56,9 @@ class ToxicityClassifier:
         )
         texts = docs.select(draw, text.cast("binary").alias("text"))
         chosen = texts.join(F.broadcast(clean.union(toxic)), "draw")
-        sample = sorted(chosen.select("draw", "text", "toxic").distinct().collect())
-        classes = np.array([row.toxic for row in sample], int)
-        model = ToxicityModel.fit([bytes(row.text) for row in sample], classes, settings)
+        model, sampled = _trained(chosen.select("draw", "text", "toxic").distinct(), settings)
         available = dict(examples.groupBy("toxic").count().collect())
-        rates = [((classes == label).sum() + 1) / (available.get(label, 0) + 1) for label in (0, 1)]
+        rates = [(sampled[label] + 1) / (available.get(label, 0) + 1) for label in (0, 1)]
         return cls(model, math.log(rates[0] / rates[1]))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -87,3 +87,24 @@ def _first(examples: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     lowest = examples.where(F.col("bytes") <= max_bytes).orderBy("draw").limit(max_examples)
     used = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     return lowest.withColumn("used", used).where(F.col("used") <= max_bytes)
+
+
+def _trained(sample: DataFrame, settings: NetworkSettings) -> tuple[ToxicityModel, np.ndarray]:
+    """The model of a bounded sample, and the sample's number of texts in each class.
+
+    Training needs many times the sample's size in memory. It runs on an executor, and only the
+    weights come back.
+    """
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        classes = np.array([toxic for _, _, toxic in rows], int)
+        model = ToxicityModel.fit([text for _, text, _ in rows], classes, settings)
+        learnt = model.words, model.grams, model.weights, np.bincount(classes, minlength=2)
+        yield pa.record_batch({"learnt": [pickle.dumps(learnt)]})
+
+    results = sample.repartition(1).mapInArrow(train, "learnt binary").collect()
+    # Spark runs no task for an empty sample.
+    (result,) = results or next(train([])).to_pylist()
+    *parts, sampled = pickle.loads(result["learnt"])
+    return ToxicityModel(settings, *parts), sampled
