@@ -28,7 +28,7 @@ _PERSONAL_FIELDS = ("deliveryAddress", "comment")
 def erase_dormant(spark: SparkSession, source: str, target: str, cutoff: datetime) -> list[str]:
     """Write the customer tables under ``source`` anew under ``target``, without the dormant.
 
-    A customer is dormant if none of their rows is from ``cutoff`` or later. Their profiles go. Their
+    A customer is dormant if they have no row from ``cutoff`` or later. Their profiles go. Their
     other rows stay, so that counts, revenue and ratings do not change, but lose the customer, the
     address and the comment. So does a row without a customer that belongs to one of their orders.
 

@@ -38,7 +38,7 @@ class PingRetention:
     def __init__(self, spark: SparkSession, table: str, summary: str):
         has_years = all(top.startswith("year=") for top, _ in subfolders(spark, table))
         if is_streamed(spark, table) or not has_years:
-            raise ValueError(f"compact {table} first: a stream writes it, or it has no year folders")
+            raise ValueError(f"compact {table} first: it is streamed or has no year folders")
         self._spark = spark
         self._table = table
         self._summary = Instalments(spark, summary, T.StructType.fromDDL(_SUMMARY), ("summed_by",))

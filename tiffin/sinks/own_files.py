@@ -25,7 +25,7 @@ class OwnFiles:
         return table
 
     def remove(self, files: Iterable[str]) -> list[str]:
-        """Delete those of ``files`` that are its own, and give the rest for their owner to delete."""
+        """Delete those of ``files`` that are its own, and list the rest for their owner."""
         unwanted = set(files)
         foreign = unwanted - self._written
         for own in self._written & unwanted:
