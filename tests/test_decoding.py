@@ -4,10 +4,11 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import types as T
 
 from tests.support import MIDNIGHT, frame, message
 from tiffin import catalog
-from tiffin.operators.decoding import decode, flatten_points, with_calendar
+from tiffin.operators.decoding import decode, flatten_points, with_calendar, with_fields
 
 SAMPLE_VALUES = {
     catalog.TEXT: "é",
@@ -86,6 +87,26 @@ def test_numbers_and_emoji_in_a_text_field_keep_the_senders_spelling(spark):
     assert filled_fields(spark, [look_alike]) == [look_alike]
 
 
+def test_decimals_inside_a_nested_value_keep_the_senders_spelling(spark):
+    spellings = [
+        "[12345678.5,1.50,-0.0,1e400,7]", r'{"1.0":[2E-3,"3.10 \"4.0\\"],"🙂":{"b":0.10}}',
+        f"[{','.join(['1.10'] * 20_000)}]", f"[{'true,' * 20_000}1.10]",
+    ]
+    payloads = [
+        f'{{"trace": {{"itemIds": 2.0}}, "itemIds": {text}, "orderId": "1.50", "totalAmount": 2.50}}'
+        for text in spellings
+    ]
+    expected = [{"itemIds": text, "orderId": "1.50", "totalAmount": 2.5} for text in spellings]
+    assert filled_fields(spark, [each.encode() for each in payloads]) == expected
+
+
+def test_members_of_a_nested_field_are_guarded_too(spark):
+    schema = T.StructType.fromDDL("trace struct<`$id`: string, seen: timestamp>")
+    payload = b'{"trace": {"$id": 12345678.5, "seen": 1729382256910270464}}'
+    events = with_fields(log_of(spark, "heartbeat", [payload]), schema)
+    assert events.first().trace == ("12345678.5", None)
+
+
 def test_nanosecond_epochs_never_wrap_into_a_plausible_year(spark):
     payloads = [{"timestamp": 1735689600 * 10**9 + n * 4_000_000_007} for n in range(4600)]
     assert not any(filled_fields(spark, payloads))

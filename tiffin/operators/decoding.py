@@ -4,10 +4,12 @@ Decoding never drops a message and never fails. A payload that is no JSON object
 nulls; a field that is missing or wrongly typed is null while the others survive.
 """
 
+import operator
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,12 @@ from tiffin import catalog
 from tiffin.functions.times import calendar_columns
 
 _FLAW = "_flawed_payload"
+_AS_SENT = "_texts_as_sent"
+_ENTRIES = T.MapType(catalog.TEXT, catalog.TEXT)
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_UP_TO_A_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
+# Text that Spark may have written itself: a decimal, or a nested value with a decimal or an emoji.
+_RESPELLED = r'^(?s:-?\d++\.\d|"-?Infinity|[\[{].*?(?:\.\d|Infinity|\\uD[89AB]))'
 _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _FLAW,
     # ISO-8601. Without a pattern Spark would take the quoted number "2024" for a year.
@@ -32,30 +39,34 @@ _FIRST_SECOND = int(datetime(1900, 1, 1, tzinfo=UTC).timestamp())
 _LAST_SECOND = int(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp())
 
 
-def parse_payload(schema: T.StructType | T.MapType) -> Column:
+def _payload() -> Column:
+    return F.try_validate_utf8(F.col("value").cast("string"))
+
+
+def parse_payload(schema: T.StructType) -> Column:
     """The ``value`` column read as a UTF-8 JSON object of the given shape."""
-    payload = F.try_validate_utf8(F.col("value").cast("string"))
-    if isinstance(schema, T.StructType):
-        payload = _with_numbers_quoted(payload, schema)
-    return F.from_json(payload, schema, _JSON_OPTIONS)
+    return F.from_json(_with_numbers_quoted(_payload(), schema), schema, _JSON_OPTIONS)
 
 
 def _with_numbers_quoted(payload: Column, schema: T.StructType) -> Column:
-    """Put the numbers that Spark would spoil in quotes.
+    """Put the numbers that Spark would spoil beyond repair in quotes.
 
-    It would respell one in a text field. A huge one in a time field would overflow, perhaps into a
-    plausible year; in quotes it is wrongly typed, and so null.
+    A huge one in a time field would overflow, perhaps into a plausible year; in quotes it is
+    wrongly typed, and so null. One in the text member of a nested field would be respelled. Each
+    pattern begins with a whole key, which lets the search skip most of the payload.
     """
     kinds = defaultdict(set)
     for field in _members(schema):
         kinds[field.name].add(field.dataType)
-    texts, times = (
-        "|".join(re.escape(name) for name in kinds if kinds[name] == {kind}) or "(?!)"
-        for kind in (catalog.TEXT, catalog.TIME)
-    )
-    is_numeric = r'(?=[^"]*+"\s*+:\s*+[-\d])'
-    key = rf'"{is_numeric}(?:(?:{texts})"\s*:\s*|(?:{times})"\s*:\s*(?=-?\d{{13}}))'
-    return F.regexp_replace(payload, f"({key})({_JSON_NUMBER})", '$1"$2"')
+    nested = {member.name for field in schema for member in _members(field.dataType)}
+    for name, types in kinds.items():
+        is_time = types == {catalog.TIME}
+        if is_time or (name in nested and types == {catalog.TEXT}):
+            key, huge = re.escape(f'"{name}"'), r"(?=-?\d{13})" if is_time else ""
+            payload = F.regexp_replace(
+                payload, rf"{key}\s*:\s*{huge}({_JSON_NUMBER})", f'{key}:"$1"'
+            )
+    return payload
 
 
 def _members(kind: T.DataType) -> Iterator[T.StructField]:
@@ -67,22 +78,40 @@ def _members(kind: T.DataType) -> Iterator[T.StructField]:
             yield from _members(field.dataType)
 
 
-def _with_emoji_restored(name: str) -> Column:
-    """A text field without the surrogate escapes that Spark writes into an array or an object.
+def _texts_as_sent(parsed: Column, names: Sequence[str]) -> Column:
+    """The text fields in the sender's spelling; null if the ``parsed`` ones already are.
+
+    Spark writes a number, an array or an object in a text field anew. The few payloads for which
+    that may matter are read again, with every number in a box that keeps its digits.
+    """
+    suspicions = (parsed[name].rlike(_RESPELLED) for name in names)
+    boxed = F.regexp_replace(
+        _payload(), rf"\G({_UP_TO_A_NUMBER})({_JSON_NUMBER})", f'$1{{"{_AS_SENT}":"$2"}}'
+    )
+
+    def restored(name: Column, text: Column) -> Column:
+        text = F.regexp_replace(text, rf'\{{"{_AS_SENT}":"({_JSON_NUMBER})"\}}', "$1")
+        is_nested = F.rlike(_payload(), F.concat(F.lit(r'"\Q'), name, F.lit(r'\E"\s*:\s*[\[{]')))
+        return F.when(is_nested, _with_emoji_restored(text)).otherwise(text)
+
+    entries = F.from_json(boxed, _ENTRIES, _JSON_OPTIONS)
+    texts = F.transform_values(F.map_filter(entries, lambda name, _: name.isin(names)), restored)
+    return F.when(reduce(operator.or_, suspicions, F.lit(False)), texts)
+
+
+def _with_emoji_restored(text: Column) -> Column:
+    """JSON text without the surrogate escapes that Spark writes into an array or an object.
 
     All other quotes and backslashes are escaped once more, and the whole is read as a JSON string.
     """
-    protected = rf"""replace(regexp_replace(replace(`{name}`, r'\\', r'\u005c\u005c'),
-        r'\\(?!u005c|uD[89A-F])', r'\\u005c'), '"', r'\u0022')"""
-    return F.expr(rf"""
-        if(contains(`{name}`, r'\uD8') AND string(_payload) RLIKE r'"\Q{name}\E"\s*:\s*[\[{{]',
-           get_json_object(concat('["', {protected}, '"]'), '$[0]'), `{name}`)
-    """)
+    text = F.regexp_replace(text, r"\\\\|\\(?!uD[89A-F])", "$0$0")
+    text = F.replace(text, F.lit('"'), F.lit(r'\"'))
+    return F.get_json_object(F.concat(F.lit('["'), text, F.lit('"]')), "$[0]")
 
 
 def payload_entries() -> Column:
     """The payload's top-level keys and their untyped values; null if it is no JSON object."""
-    return parse_payload(T.MapType(catalog.TEXT, catalog.TEXT))
+    return F.from_json(_payload(), _ENTRIES, _JSON_OPTIONS)
 
 
 def checked(field: T.StructField, parsed: Column) -> Column:
@@ -98,19 +127,18 @@ def with_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
     # Spark reports a payload that breaks off inside a nested value like one with a wrongly typed
     # field, and keeps what came before. The few flawed payloads are read again to tell them apart.
     is_whole = F.col("_parsed")[_FLAW].isNull() | payload_entries().isNotNull()
+    texts = [field.name for field in schema if field.dataType == catalog.TEXT]
+    both = F.col("_parsed").withField(_AS_SENT, _texts_as_sent(F.col("_parsed"), texts))
     # Filters are not pushed through a generator, so a later filter on a field does not parse the
     # payload a second time.
-    fields = F.inline(F.array(F.when(is_whole, F.col("_parsed"))))
+    fields = F.inline(F.array(F.when(is_whole, both)))
     kept = [name for name in messages.columns if name not in schema.names]
-    payload = F.col("value").alias("_payload")
-    events = messages.withColumn("_parsed", parsed).select(*kept, payload, fields)
-    mended = {}
+    events = messages.withColumn("_parsed", parsed).select(*kept, fields)
+    mended = {name: F.coalesce(F.col(_AS_SENT)[name], f"`{name}`") for name in texts}
     for field in schema:
-        if field.dataType == catalog.TEXT:
-            mended[field.name] = _with_emoji_restored(field.name)
-        elif field.dataType == catalog.TIME:
+        if field.dataType == catalog.TIME:
             mended[field.name] = checked(field, F.col(field.name))
-    return events.withColumns(mended).drop(_FLAW, "_payload")
+    return events.withColumns(mended).drop(_FLAW, _AS_SENT)
 
 
 def decode(
