@@ -1,3 +1,5 @@
+import tracemalloc
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,6 +40,16 @@ def test_tiles_match_brute_force(item, text, min_length):
     assert tiles == tiles_by_brute_force(item, text, min_length)
 
 
+def test_one_word_repeated_on_both_sides_is_tiled_in_linear_memory():
+    item, text = (Words.of([b"0 " * count]).hashes() for count in (500, 200_000))
+    tracemalloc.start()
+    try:
+        assert greedy_tiles(item, text, 4) == [(0, 0, 500)]
+        assert tracemalloc.get_traced_memory()[1] < 20 * text.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_reordered_and_partial_items_in_several_blocks(spark):
     texts = {
         1: [prose(30, 1), *ITEM[30:], prose(9, 2), *ITEM[10:30], *ITEM[:10]],

@@ -1,12 +1,12 @@
 """Running Karp-Rabin greedy string tiling of two word sequences (Wise, 1993)."""
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tiffin.llm.words import rolling_hashes, spans
-
-_FIRST_SEARCH_LENGTH = 16
+from tiffin.llm.words import rolling_hashes
 
 
 class Tile(NamedTuple):
@@ -20,31 +20,30 @@ class Tile(NamedTuple):
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
     """Shared runs of at least ``min_length`` words, longest first, that use no word twice.
 
-    Of equally long runs, the earlier in the item and then in the text is laid first. The search
-    begins with long runs, which are few, and halves their length as the long ones run out.
+    Of equally long runs, the earlier in the item and then in the text is laid first. Runs are
+    matched by their hashes and never listed pair by pair, so memory stays linear even where both
+    sides repeat one phrase throughout.
     """
-    item_side, text_side, tiles = _Side(item), _Side(text), []
-    search = max(_FIRST_SEARCH_LENGTH, min_length)
-    while item_side.free.sum() >= min_length:
-        longest = _longest_matches(item_side, text_side, search)
-        if not longest and search == min_length:
-            break
-        for tile in longest:
-            in_item = item_side.free[tile.item_start : tile.item_start + tile.length]
-            in_text = text_side.free[tile.text_start : tile.text_start + tile.length]
-            if in_item.all() and in_text.all():
-                in_item[:] = in_text[:] = False
-                tiles.append(tile)
-        if not longest:
-            search = max(search // 2, min_length)
+    item_seeds, text_seeds = (rolling_hashes(words, min_length) for words in (item, text))
+    item_side = _Side(item, np.isin(item_seeds, text_seeds), min_length)
+    text_side = _Side(text, np.isin(text_seeds, item_seeds), min_length)
+    tiles, most = [], len(item)
+    while length := _longest_shared(item_side, text_side, min_length, most):
+        tiles += _lay(item_side, text_side, length)
+        most = length - 1
     return tiles
 
 
 class _Side:
-    """A word sequence, and which of its words no tile covers yet."""
+    """The stretches of a word sequence that shared seeds touch, and which words are still free."""
 
-    def __init__(self, words: np.ndarray):
-        self.words, self.free = words, np.ones(len(words), bool)
+    def __init__(self, words: np.ndarray, is_shared: np.ndarray, seed_length: int):
+        touched = np.zeros(len(words), bool)
+        for offset in range(seed_length):
+            touched[offset : offset + len(is_shared)] |= is_shared
+        # The word after each stretch stays, never free, to keep the stretches apart.
+        self.positions = np.flatnonzero(touched | np.roll(touched, 1))
+        self.words, self.free = words[self.positions], touched[self.positions]
 
     def free_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of the runs of ``length`` uncovered words."""
@@ -52,24 +51,36 @@ class _Side:
         starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
         return starts, rolling_hashes(self.words, length)[starts]
 
-    def is_free(self, positions: np.ndarray) -> np.ndarray:
-        return np.append(self.free, False)[positions]
-
-
-def _longest_matches(item: _Side, text: _Side, length: int) -> list[Tile]:
-    """The longest uncovered runs that both sides share, if they have at least ``length`` words."""
-    item_starts, item_hashes = item.free_runs(length)
-    if not len(item_starts):
-        return []
-    text_starts, text_hashes = text.free_runs(length)
-    order = np.argsort(item_hashes)
-    first = np.searchsorted(item_hashes[order], text_hashes)
-    counts = np.searchsorted(item_hashes[order], text_hashes, "right") - first
-    in_item, in_text = item_starts[order[spans(first, counts)]], np.repeat(text_starts, counts)
-    while True:
-        next_in_item, next_in_text = in_item + length, in_text + length
-        go_on = np.flatnonzero(item.is_free(next_in_item) & text.is_free(next_in_text))
-        go_on = go_on[item.words[next_in_item[go_on]] == text.words[next_in_text[go_on]]]
-        if not len(go_on):
-            return sorted(Tile(*pair, length) for pair in zip(in_item.tolist(), in_text.tolist()))
-        in_item, in_text, length = in_item[go_on], in_text[go_on], length + 1
+    def is_free(self, start: int, length: int) -> bool:
+        return self.free[start : start + length].all()
+
+    def cover(self, start: int, length: int) -> int:
+        """Mark a run, and give its position in the whole sequence."""
+        self.free[start : start + length] = False
+        return int(self.positions[start])
+
+
+def _longest_shared(item: _Side, text: _Side, least: int, most: int) -> int:
+    """The greatest length within the bounds of a free run that both sides have, or else 0."""
+
+    def is_shared(length: int) -> bool:
+        return np.isin(text.free_runs(length)[1], item.free_runs(length)[1]).any()
+
+    lengths = range(min(most, item.free.sum(), text.free.sum()), least - 1, -1)
+    first = bisect_left(lengths, True, key=is_shared)
+    return lengths[first] if first < len(lengths) else 0
+
+
+def _lay(item: _Side, text: _Side, length: int) -> Iterator[Tile]:
+    """Give each free run of the item, in order, the earliest equal run of the text that is free."""
+    starts, hashes = text.free_runs(length)
+    order = np.argsort(hashes, kind="stable")
+    starts, hashes, untried = starts[order], hashes[order], {}
+    for start, run in zip(*item.free_runs(length)):
+        if not item.is_free(start, length):
+            continue
+        equal = starts[np.searchsorted(hashes, run) : np.searchsorted(hashes, run, "right")]
+        for other in untried.setdefault(run, iter(equal)):
+            if text.is_free(other, length):
+                yield Tile(item.cover(start, length), text.cover(other, length), length)
+                break
