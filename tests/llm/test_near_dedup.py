@@ -1,8 +1,11 @@
 import random
+from unittest.mock import patch
 
 from tests.llm.support import documents, made_up_words, near_groups_by_brute_force, table_rows
 from tests.support import assert_same_rows, frame
+from tiffin.llm import near_dedup
 from tiffin.llm.components import connect
+from tiffin.llm.crowds import within_reach
 from tiffin.llm.jobs import near_duplicates
 from tiffin.llm.near_dedup import ChosenPaths, near_duplicate_groups
 
@@ -27,6 +30,30 @@ def test_thresholds_chains_crowds_and_boilerplate_match_brute_force(spark):
     assert_same_rows(groups, near_groups_by_brute_force(texts))
 
 
+def test_a_crowd_around_boilerplate_is_thinned_out_and_matches_brute_force(spark):
+    notice = made_up_words(124, "notice")
+    texts = [notice + made_up_words(15 + n % 40, f"own {n}") for n in range(600)]
+    texts += [[*words[:-1], "edited"] for words in texts[:80]]
+    texts = {doc_id: " ".join(words) for doc_id, words in enumerate(texts)}
+    with patch.object(near_dedup, "within_reach", wraps=within_reach) as thinning:
+        groups = near_duplicate_groups(documents(spark, texts.items()), ChosenPaths(leaf_size=1))
+    thinning.assert_called_once()
+    assert_same_rows(groups, near_groups_by_brute_force(texts))
+
+
+def test_a_member_stays_in_its_crowd_only_while_a_link_is_possible(spark):
+    # The notice has 120 shingles, so two texts are linked if they add at most 40 words in all.
+    notice, long = made_up_words(124, "notice"), made_up_words(90, "long")
+    endings = [made_up_words(count, count) for count in (10, 30, 31, 200)]
+    endings += [long, long[:-1], long[::-1], long[:0:-1]]
+    texts = [(n, " ".join(notice + ending)) for n, ending in enumerate(endings)]
+    groups = [0, 1, 2, 3, 4, 5, 6, 6]
+    members = [(9, doc_id, group) for doc_id, group in enumerate(groups)]
+    crowd = frame(spark, "node long, doc_id long, group long", members)
+    left = within_reach(crowd, frame(spark, "doc_id long, text string", texts), 75, 5)
+    assert_same_rows(left, [members[n] for n in (0, 1, 4, 5)])
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(200_000, "long"))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Hello  World"), (-5, "hello\tworld"), (6, "É")]

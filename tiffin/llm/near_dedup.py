@@ -8,11 +8,12 @@ link always rests on the full shingle sets.
 Copies never part, so branching alone would not shrink their nodes. Equal sets therefore enter the
 trees once, and each first-level node's most central document is compared with all its others.
 Documents that are connected by then are not compared again, which keeps a large group linear.
+Documents that only share boilerplate do not part either; ``crowds`` takes them out by counting.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from statistics import NormalDist
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connect
+from tiffin.llm.crowds import within_reach
 from tiffin.llm.frames import one_row_per_id, uniform
 from tiffin.llm.shingles import (
     PARITY_BITS,
@@ -38,6 +40,8 @@ from tiffin.operators.joins import lookup, sift
 from tiffin.operators.rows import stack
 from tiffin.storage import as_table
 
+_Pairing = Callable[[DataFrame], DataFrame]
+
 _SIGNATURE = (
     "doc_id long, n_shingles long, digest binary, tokens array<int>, sketch array<long>, "
     "parity array<long>"
@@ -59,7 +63,8 @@ class ChosenPaths:
     threshold whose nodes stay large down to ``max_depth``. Other pairs are far likelier still. A
     node is small if at most ``leaf_size`` of its documents lie outside its largest known group.
     It may be fifty times larger if its documents are so alike that branching has not even halved
-    the pairs. Nodes at ``max_depth`` are compared exhaustively whatever their size.
+    the pairs. A node that is larger still at ``max_depth`` is a crowd: only those of its documents
+    are compared whose own text leaves room for a link.
     """
 
     percent: int = 75
@@ -139,9 +144,7 @@ def _join(sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     members = as_table(lookup(children, sizes, "node", "inner"), "nodes")
 
     known = connect(_confirmed(_pairs_with_centres(members, outlines), texts, paths))
-    members = lookup(members, known.toDF("doc_id", "low"), "doc_id")
-    members = members.select("node", "doc_id", F.coalesce("low", "doc_id").alias("group"))
-    members, leaves = members.withColumn("parent_size", F.lit(math.inf)), []
+    members, leaves = _grouped(members, known).withColumn("parent_size", F.lit(math.inf)), []
     has_stalled = paths.branching() * (F.col("size") / F.col("parent_size")) ** 2 > 1 / 2
     leaf_size = paths.leaf_size * F.when(has_stalled, _STALLED_LEAF).otherwise(1)
     for depth in range(1, paths.max_depth + 1):
@@ -154,8 +157,25 @@ def _join(sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
             break
         needed = sift(tokens, tokens["doc_id"], large.select("doc_id"))
         members = _branch(large.join(needed, "doc_id"), paths).drop("tokens")
-    pairs = _pairs_in_leaves(stack(leaves).join(outlines, "doc_id"))
-    return connect(known.union(_confirmed(pairs, texts, paths)))
+
+    def extended(links: DataFrame, pairs_in: _Pairing, nodes: DataFrame) -> DataFrame:
+        pairs = pairs_in(nodes.join(outlines, "doc_id"))
+        return connect(links.union(_confirmed(pairs, texts, paths)))
+
+    is_crowd = F.col("outsiders") > paths.leaf_size * _STALLED_LEAF
+    known = extended(known, _pairs_in_leaves, stack(leaves).where(~is_crowd))
+    crowds = leaves[-1].where(is_crowd)
+    if crowds.isEmpty():
+        return known
+    known = extended(known, _pairs_with_smallest, crowds)
+    hopeful = within_reach(_grouped(crowds, known), texts, paths.percent, paths.shingle_words)
+    return extended(known, _pairs_in_leaves, as_table(_undecided(hopeful), "nodes"))
+
+
+def _grouped(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Each member with its ``group``: the least set that it is known to be connected with."""
+    members = lookup(members, known.toDF("doc_id", "low"), "doc_id")
+    return members.select("node", "doc_id", F.coalesce("low", "doc_id").alias("group"))
 
 
 def _branch(members: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -189,6 +209,12 @@ def _pairs_with_centres(members: DataFrame, outlines: DataFrame) -> DataFrame:
     return lookup(ranked, ranked.groupBy("node").agg(centre.alias("other")), "node", "inner")
 
 
+def _pairs_with_smallest(crowds: DataFrame) -> DataFrame:
+    """Each member with its node's smallest, which adds the least to what they all share."""
+    smallest = F.min_by("set", F.struct("set.n_shingles", "doc_id"))
+    return lookup(crowds, crowds.groupBy("node").agg(smallest.alias("other")), "node", "inner")
+
+
 def _pairs_in_leaves(leaves: DataFrame) -> DataFrame:
     """Every pair in a leaf that is not yet connected, once."""
     outsiders = leaves.where("group != largest").select("node", "set", "group")
