@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.support import documents, table_rows
 from tests.support import final_plan, rows_of
+from tiffin.llm.frames import read_table
 from tiffin.llm.jobs import shard_manifest
 from tiffin.llm.sharding import assign_shards, write_shards
 
@@ -41,6 +42,13 @@ def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark):
     assert assign_shards(documents(spark, []), 8).count() == 0
 
 
+def test_texts_are_read_and_shuffled_once(spark, sample_tables, as_if_large, capsys):
+    assign_shards(read_table(spark, sample_tables, "documents"), 8).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Scan parquet" in step and "text#" in step for step in steps) == 1
+    assert sum(") Exchange" in step and ("row#" in step or "text#" in step) for step in steps) == 1
+
+
 def test_written_blocks_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), 2), str(tmp_path / "out"), 200)
     blocks = [pq.read_table(tmp_path / f"out/shard=1/block={number}") for number in range(3)]

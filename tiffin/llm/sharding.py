@@ -3,14 +3,19 @@
 Each source is shuffled and ranked on its own. Rank ``r`` of ``n`` becomes the fraction ``r / n``,
 which spaces every source evenly from 0 to 1. Sorting all rows by that fraction interleaves the
 sources in proportion, so wherever the order is cut, each piece matches the mixture.
+
+All of that is worked out on sources and identities alone. The whole rows are shuffled once, to meet
+their seats.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions import record
 from tiffin.llm.frames import Lineup, boxed, unboxed, uniform
+from tiffin.operators.rows import stack
 
 # A prime above any row count. Multiplying ranks by it permutes them and parts neighbours.
 _STRIDE = 3141592653589793239
@@ -40,11 +45,11 @@ def assign_shards(
         place=uniform(seed, *identity),
         weight=F.lit(1),
         identity=F.struct(*identity),
-    )
+    ).withColumn("owner", F.struct("identity", "group"))
     rank = F.pmod(F.col("before").cast("decimal(18, 0)") * _STRIDE, F.col("total")).cast("long")
     # Each source starts at a phase of its own, or all the tiny ones would meet in one shard.
     fractions = Lineup.of(rows).offsets(["identity"]).select(
-        "row",
+        "owner",
         F.col("group").alias("source"),
         rank.alias("rank"),
         ((rank + uniform(seed, "group")) / F.col("total")).alias("place"),
@@ -53,7 +58,19 @@ def assign_shards(
     interleaved = Lineup.of(fractions.withColumn("group", F.lit(0))).offsets(["source", "rank"])
     cut = interleaved.withColumn("shard", F.expr(f"before * {shards} div total"))
     first_of_shard = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return unboxed(cut, shard=F.col("shard").cast("int"), slot=F.col("before") - first_of_shard)
+    seat = record(shard=F.col("shard").cast("int"), slot=F.col("before") - first_of_shard)
+    seated = _seated(rows.select("owner", "row"), cut.select("owner", seat.alias("seat")))
+    return unboxed(seated, shard=F.col("seat.shard"), slot=F.col("seat.slot"))
+
+
+def _seated(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Give an ``owner``'s n-th ``row`` its n-th ``seat``. A join would pair each with all."""
+    owner, is_row = Window.partitionBy("owner"), F.col("seat").isNull()
+    so_far = owner.orderBy("seat").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turn = F.when(is_row, F.count("*").over(so_far)).otherwise(F.count("seat").over(so_far))
+    queue = stack([rows, seats]).withColumn("turn", turn)
+    paired = queue.withColumn("taken", F.lead("seat").over(owner.orderBy("turn", "seat")))
+    return paired.where(is_row).select("row", F.col("taken").alias("seat"))
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_block: int = 100_000) -> None:
