@@ -1,10 +1,14 @@
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from tests.support import assert_matches_sql, assert_same_rows, undo_commit, write_table
 from tiffin.llm.exact_dedup import ExactDeduplicator
 from tiffin.llm.jobs import EXACT_DUPLICATES_SQL, exact_duplicates
+from tiffin.streaming.runtime import running
 
 
 @pytest.fixture
@@ -64,3 +68,14 @@ def test_a_hit_on_a_vanished_witness_is_an_error(spark, inbox):
     deliver(inbox, "second", (2, "text"))
     with pytest.raises(StreamingQueryException, match="has changed"):
         deduplicator(spark, inbox).catch_up()
+
+
+def test_a_small_state_takes_little_local_disk(spark, inbox):
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    of_other_streams = set(local_folder.rglob("MANIFEST-*"))
+    deliver(inbox, "first", (1, "text"))
+    with running([deduplicator(spark, inbox).start("1 second")]) as (query,):
+        query.processAllAvailable()
+        manifests = set(local_folder.rglob("MANIFEST-*")) - of_other_streams
+        taken = [path.stat().st_blocks * 512 for path in manifests]
+    assert taken and max(taken) < 2**20
