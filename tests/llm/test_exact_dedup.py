@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from tests.support import assert_matches_sql, assert_same_rows, undo_commit, write_table
 from tiffin.llm.exact_dedup import ExactDeduplicator
 from tiffin.llm.jobs import EXACT_DUPLICATES_SQL, exact_duplicates
+from tiffin.session import default_settings
 from tiffin.streaming.runtime import running
 
 
@@ -79,3 +80,20 @@ def test_a_small_state_takes_little_local_disk(spark, inbox):
         manifests = set(local_folder.rglob("MANIFEST-*")) - of_other_streams
         taken = [path.stat().st_blocks * 512 for path in manifests]
     assert taken and max(taken) < 2**20
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_copies_is_compared_by_several_tasks(spark, inbox):
+    for start in range(0, 8000, 2000):
+        deliver(inbox, f"from {start}", *((n, "same") for n in range(start, start + 2000)))
+    tiny_partitions = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, tiny_partitions):
+        decisions = deduplicator(spark, inbox).catch_up()
+    assert_same_rows(decisions.drop("digest"), [(n, 0, 8000, n == 0) for n in range(8000)])
+    # Each task writes its verdicts to a file of its own.
+    ledger = spark.read.parquet(str(inbox.parent / "store/ledger/*"))
+    assert ledger.groupBy("_metadata.file_path").count().where("count > 4000").isEmpty()

@@ -147,6 +147,24 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+@contextmanager
+def splitting_hot_keys(batch_session: SparkSession) -> Iterator[None]:
+    """Within the block, let the joins of a micro-batch's session split their hot keys.
+
+    Spark turns adaptive execution off in the session of a stateful stream, also for the batch jobs
+    of its sink. Small partitions stay unmerged, so that no task gets more rows than without it.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with ExitStack() as restores:
+        for key, value in settings.items():
+            restores.callback(batch_session.conf.set, key, batch_session.conf.get(key))
+            batch_session.conf.set(key, value)
+        yield
+
+
 def drop_copies(events: DataFrame, identity: list[str]) -> DataFrame:
     """Pass on the first of the rows that are equal in ``identity``, however far apart they arrive.
 
