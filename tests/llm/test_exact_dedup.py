@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, assert_same_rows, undo_commit, wri
 from tiffin.llm.exact_dedup import ExactDeduplicator
 from tiffin.llm.jobs import EXACT_DUPLICATES_SQL, exact_duplicates
 from tiffin.session import default_settings
-from tiffin.streaming.runtime import running
+from tiffin.streaming.runtime import AVAILABLE_NOW, running
 
 
 @pytest.fixture
@@ -97,3 +97,13 @@ def test_a_flood_of_copies_is_compared_by_several_tasks(spark, inbox):
     # Each task writes its verdicts to a file of its own.
     ledger = spark.read.parquet(str(inbox.parent / "store/ledger/*"))
     assert ledger.groupBy("_metadata.file_path").count().where("count > 4000").isEmpty()
+
+
+def test_the_stream_reads_each_document_once(spark, inbox):
+    deliver(inbox, "first", (1, "a"), (2, "a"), (2, "a"), (3, None), (None, ""))
+    with running([deduplicator(spark, inbox).start(AVAILABLE_NOW)]) as (query,):
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+    assert_same_rows(deduplicator(spark, inbox).decisions().drop("digest"), [
+        (1, 1, 3, True), (2, 1, 3, False), (2, 1, 3, False), (3, 3, 2, True), (None, 3, 2, False),
+    ])
