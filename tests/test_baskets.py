@@ -1,6 +1,7 @@
 """Frequent pairs, against counting every pair."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tiffin.operators.baskets import frequent_pairs
+from tiffin.storage import materialize
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])
@@ -38,3 +40,39 @@ def test_two_baskets_of_everything_are_not_paired_out(spark):
     assert found.groupBy(F.col("item_b") - F.col("item_a"), "pair_count").count().collect() == [
         (1, 3, 50_000)
     ]
+
+
+@pytest.mark.parametrize("block_size", [2, 3, 32])
+def test_nulls_pair_with_nothing_and_repeats_count_once(spark, block_size):
+    baskets = [
+        ("plain", [1, 2]),
+        ("flooded", [1, 2] * 40),
+        ("with null", [1, None, 2]),
+        ("only null", [None]),
+        ("single", [1, 1]),
+        ("", [2, 3]),
+        (None, [2, 3]),
+    ]
+    rows = [(basket, item) for basket, items in baskets for item in items]
+    found = frequent_pairs(frame(spark, "basket string, item int", rows), 2, block_size)
+    columns = ("item_a", "item_b", "pair_count", "count_a", "count_b", "basket_count")
+    assert_same_rows(found.select(*columns), [(1, 2, 3, 4, 5, 7)])
+
+
+def test_no_baskets_give_no_pairs(spark):
+    found = frequent_pairs(frame(spark, "basket string, item int", []), 3)
+    assert found.columns == ["item_a", "item_b", "count_a", "count_b", "pair_count", "basket_count"]
+    assert found.isEmpty()
+
+
+def test_the_rows_of_short_baskets_are_shuffled_once(spark, monkeypatch, capsys):
+    def explained(step):
+        result = materialize(step)
+        step.explain("formatted")
+        return result
+
+    monkeypatch.setattr("tiffin.operators.baskets.materialize", explained)
+    contents = spark.range(0, 20_000, 1, 4).selectExpr("id div 4 AS basket", "id % 20 AS item")
+    assert explained(frequent_pairs(contents, 3)).count() == 30
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 20_000 <= sum(map(float, shuffled)) < 30_000

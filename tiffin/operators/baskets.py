items_ordered_together: shuffle an ordinary order's lines once

Symptom: On 15 MB of orders the query wrote 128 MB of shuffle and read 98 MB.
Evidence: Every order line took the route meant for huge baskets and was shuffled seven times, at 12 to 16 MB each: for the distinct, for lookups of basket sizes and item counts, and on both sides of a self-join.
Fix: Baskets of at most 32 rows are gathered by one shuffle and paired in place, and item counts are joined to the pairs that remain. Longer baskets keep the old route; their 8-byte keys are broadcast up to a million and shuffled beyond that.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 393 -> 335 s, shuffle 1.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 208 MB; at 6 GB of input CPU 1136 -> 682 s, shuffle 8.28 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 397 -> 306 s, shuffle 1.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 208 MB.

@@ -1,12 +1,12 @@
 """Exact counts of the item pairs that share baskets, however large a basket is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, sift
 from tiffin.operators.ranking import top_k
 from tiffin.operators.rows import numbered_copies
-from tiffin.storage import materialize
+from tiffin.storage import as_table, materialize
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 32) -> DataFrame:
@@ -16,30 +16,59 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 32)
     their ``pair_count``, the number of baskets with each (``count_a``, ``count_b``) and the number
     of all baskets (``basket_count``).
 
+    A short basket, of at most ``block_size`` rows, is shuffled once and paired where it lands.
+
     A large basket is not paired out. A pair in m baskets is still found when each item skips its
     m - 1 largest baskets, because neither item skips the smallest of those m (prefix filtering).
     The skipped baskets are then checked only for the pairs that were found.
     """
-    contents = materialize(contents.select("basket", "item").distinct())
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = lookup(contents, sizes.where(F.col("size") > block_size), "basket")
-    in_large = sized.where(F.col("size").isNotNull())
-    items = materialize(_frequent_items(contents, in_large, min_baskets))
+    contents = materialize(contents.select("basket", "item"))
+    lengths = materialize(contents.groupBy("basket").agg(F.count("*").alias("length")))
+    # A short basket whose key collides goes with the long ones, where it is counted just the same.
+    key = F.xxhash64("basket")
+    long_keys = as_table(lengths.where(F.col("length") > block_size).select(key), "long-baskets")
+    in_short = _with_item_sets(sift(contents, key, long_keys, "left_anti"))
+    in_long = _with_sizes(sift(contents, key, long_keys))
+    in_large = in_long.where(F.col("size") > block_size)
+    in_any = in_short.select("item").union(in_long.select("item"))
+    items = materialize(_frequent_items(in_any, in_large, min_baskets))
 
-    pairable = lookup(sized, items, "item", "inner").where(
+    pairable = lookup(in_long, items, "item", "inner").where(
         ~F.array_contains("skipped", F.col("basket"))
     )
-    found = _pairs(pairable, block_size).groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
-    for side in "ab":
-        renamed = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        found = lookup(found, renamed, f"item_{side}", "inner")
+    pairs = _pairs_in_place(in_short).union(_pairs(pairable, block_size))
+    found = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
+    # Only items of large baskets skip any, so the counts can wait until the rare pairs are gone.
+    found = _with_both_items(found, items.where(F.size("skipped") > 0).drop("count"), "left")
+    frequent = _with_skipped_baskets(found, in_large, min_baskets).where(
+        F.col("pair_count") >= min_baskets
+    )
     return (
-        _with_skipped_baskets(found, in_large, min_baskets)
-        .where(F.col("pair_count") >= min_baskets)
-        .withColumn("basket_count", sizes.agg(F.count("*")).scalar())
+        _with_both_items(frequent, items.drop("skipped"), "inner")
+        .select("item_a", "item_b", "count_a", "count_b", "pair_count")
+        .withColumn("basket_count", lengths.agg(F.count("*")).scalar())
     )
 
 
+def _with_item_sets(contents: DataFrame) -> DataFrame:
+    """Each ``item`` of a short ``basket`` once, beside the set of all the basket's ``items``."""
+    # A window sorts the rows once; as an aggregate, collect_set sorts on both sides of the shuffle.
+    in_order = Window.partitionBy("basket").orderBy("item")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = contents.withColumns(
+        {"place": F.row_number().over(in_order), "items": F.collect_set("item").over(whole)}
+    )
+    baskets = materialize(rows.where(F.col("place") == 1).select("basket", "items"))
+    return baskets.withColumn("item", F.explode("items"))
+
+
+def _with_sizes(contents: DataFrame) -> DataFrame:
+    """Each ``item`` of a ``basket`` once, with the basket's ``size``, however large that is."""
+    contents = materialize(contents.select("basket", "item").distinct())
+    sizes = as_table(contents.groupBy("basket").agg(F.count("*").alias("size")), "basket-sizes")
+    return materialize(lookup(contents, sizes, "basket"))
+
+
 def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """The items in enough baskets, with their ``count`` and the large baskets that they skip."""
     counts = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
@@ -49,6 +78,14 @@ def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int)
     return items.withColumn("skipped", F.coalesce("skipped", F.array()))
 
 
+def _pairs_in_place(in_short: DataFrame) -> DataFrame:
+    """Pair each ``item`` with the greater ``items`` of its basket. A null basket pairs nothing."""
+    pairs = in_short.dropna(subset="basket").select(
+        F.col("item").alias("item_a"), F.explode("items").alias("item_b")
+    )
+    return pairs.where(F.col("item_a") < F.col("item_b"))
+
+
 def _pairs(contents: DataFrame, block_size: int) -> DataFrame:
     """Pair what is left of each basket. A large one is paired block by block, in many tasks."""
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
@@ -59,12 +96,20 @@ def _pairs(contents: DataFrame, block_size: int) -> DataFrame:
     seconds = in_all_blocks.select("basket", "block", F.col("item").alias("item_b"))
     # A broadcast join would leave all blocks of a basket to the task that happens to hold them.
     pairs = firsts.join(seconds.hint("merge"), ["basket", "block"])
-    return pairs.where(F.col("item_a") < F.col("item_b"))
+    return pairs.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
+
+
+def _with_both_items(pairs: DataFrame, items: DataFrame, how: str) -> DataFrame:
+    """The pairs with the columns of ``items``, ending in ``_a`` and ``_b`` for their two sides."""
+    for side in "ab":
+        renamed = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = lookup(pairs, renamed, f"item_{side}", how)
+    return pairs
 
 
 def _with_skipped_baskets(found: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """Complete each pair's count with the baskets that one item skipped and the other is in."""
-    skipped = F.array_union("skipped_a", "skipped_b")
+    skipped = F.array_union(*(F.coalesce(f"skipped_{side}", F.array()) for side in "ab"))
     skipped_by_a = F.array_contains("skipped_a", F.col("basket"))
     questions = (
         found.where(F.col("seen") + F.size(skipped) >= min_baskets)
@@ -73,6 +118,6 @@ def _with_skipped_baskets(found: DataFrame, in_large: DataFrame, min_baskets: in
     )
     return (
         lookup(questions, in_large, ["basket", "item"])
-        .groupBy("item_a", "item_b", "count_a", "count_b")
+        .groupBy("item_a", "item_b")
         .agg((F.max("seen") + F.count("size")).alias("pair_count"))
     )
