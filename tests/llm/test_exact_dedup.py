@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.support import assert_matches_sql, assert_same_rows, undo_commit, write_table
@@ -107,3 +108,13 @@ def test_the_stream_reads_each_document_once(spark, inbox):
     assert_same_rows(deduplicator(spark, inbox).decisions().drop("digest"), [
         (1, 1, 3, True), (2, 1, 3, False), (2, 1, 3, False), (3, 3, 2, True), (None, 3, 2, False),
     ])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_decisions_on_a_flood_of_copies_come_from_several_tasks(spark, inbox):
+    assert deduplicator(spark, inbox).decisions().isEmpty()
+    deliver(inbox, "flood", *[(2, "same")] * 19_999, (1, "same"), (None, "other"), (None, "other"))
+    decisions = deduplicator(spark, inbox).catch_up().drop("digest")
+    expected = [(2, 1, 20_000, False)] * 19_999 + [(1, 1, 20_000, True)]
+    assert_same_rows(decisions, expected + [(None, None, 2, True)] * 2)
+    assert decisions.groupBy(F.spark_partition_id()).count().where("count > 15000").isEmpty()
